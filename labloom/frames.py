@@ -1,8 +1,9 @@
-"""Moving small, bounded results between Python and Spark."""
+"""Moving bounded amounts of data between Spark, Arrow and NumPy."""
 
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,3 +22,14 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
     if len(rows) > limit:
         raise ValueError(f"Found more than {limit} {what}")
     return rows
+
+
+def to_matrix(lists: pa.Array) -> np.ndarray:
+    """A column of equally long lists as a matrix with one row per list."""
+    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+
+
+def to_lists(matrix: np.ndarray) -> pa.Array:
+    """A matrix as a column with one list per row."""
+    offsets = pa.array(np.arange(len(matrix) + 1) * matrix.shape[1], pa.int32())
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())

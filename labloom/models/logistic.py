@@ -1,5 +1,6 @@
 """Multinomial logistic regression on unscaled features."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -11,23 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labloom.frames import collect_bounded
-from labloom.functions.columns import all_present, linear_sql, number_sql, quoted, sum_sql, text_sql
+from labloom.functions.columns import linear_sql, quoted, text_sql
 
 MAX_CLASSES = 10_000
+# With fewer rows than this, starting a task costs more than its part of an iteration.
+_MIN_TASK_ROWS = 20_000
 # The intercept of a class without training rows: finite, yet its probability is exactly 0.
 _NEVER = -1e9
 
 
 @dataclass(frozen=True)
 class LogisticParams:
-    """The fit minimises ``c`` times the summed log loss plus the penalty on the weights."""
+    """The fit minimises ``c`` times the summed log loss plus the penalty on the weights.
+
+    Every iteration is a pass over the rows. The solver stops once twenty of them together have
+    gained less than the share ``tol`` of the loss that it started from.
+    """
 
     c: float = 1.0
     penalty: str = "l2"
     l1_ratio: float = 0.5
     fit_intercept: bool = True
     max_iter: int = 100
-    tol: float = 1e-4
+    tol: float = 1e-3
 
     def __post_init__(self):
         if self.penalty not in ("l2", "l1", "elasticnet", "none"):
@@ -55,29 +62,33 @@ class LogisticModel:
         The prediction is the code of the highest score, the lowest of equals. Probabilities are in
         code order. All four are null for a row with a missing feature. Works on streams too.
         """
-        inputs = {f"_x{i}": f"coalesce({number_sql(f)}, 0D)" for i, f in enumerate(self.features)}
+        inputs = [f"double({quoted(name)})" for name in self.features]
         scores = [
-            linear_sql(weights, list(inputs), intercept)
+            linear_sql(weights, inputs, intercept)
             for intercept, weights in zip(self.intercepts, self.weights, strict=True)
         ]
+        # The lambda keeps this projection out of whole-stage code generation, where the long sums
+        # would become one method too large for the JVM to compile. Here Spark splits them up.
+        sums = {
+            "_scores": F.expr(f"array({', '.join(scores)})"),
+            "_complete": F.expr(f"forall(array({', '.join(inputs)}), x -> x != double('nan'))"),
+        }
         # Subtracting the top score keeps the exponentials finite, however extreme the readings.
-        codes = range(len(self.classes))
-        odds = [f"if(_scores[{k}] = _top, 1D, exp(_scores[{k}] - _top))" for k in codes]
+        odds = "transform(_scores, score -> if(score = _top, 1D, exp(score - _top)))"
+        names = ", ".join(map(text_sql, self.classes))
         results = {
             "prediction": "double(array_position(_scores, _top) - 1)",
-            "predicted_class": f"elt(int(array_position(_scores, _top)), "
-            f"{', '.join(map(text_sql, self.classes))})",
-            "probability": f"array({', '.join(f'{share} / _total' for share in odds)})",
+            "predicted_class": f"elt(int(array_position(_scores, _top)), {names})",
+            "probability": "transform(_odds, odds -> odds / _total)",
             "top_probability": "1 / _total",
         }
         return (
-            df.withColumns({name: F.expr(sql) for name, sql in inputs.items()})
-            .withColumn("_complete", all_present(self.features))
-            .withColumn("_scores", F.expr(f"array({', '.join(scores)})"))
+            df.withColumns(sums)
             .withColumn("_top", F.array_max("_scores"))
-            .withColumn("_total", F.expr(sum_sql(odds)))
+            .withColumn("_odds", F.expr(odds))
+            .withColumn("_total", F.expr("aggregate(_odds, 0D, (total, odds) -> total + odds)"))
             .withColumns({k: F.expr(f"if(_complete, {sql}, NULL)") for k, sql in results.items()})
-            .drop(*inputs, "_complete", "_scores", "_top", "_total")
+            .drop(*sums, "_top", "_odds", "_total")
         )
 
 
@@ -130,7 +141,7 @@ class LogisticTrainer:
         self._design = rows.select(
             array_to_vector(F.expr(f"array({inputs})")).alias("features"),
             (F.array_position(F.lit(seen), target) - 1).cast("double").alias("label"),
-        )
+        ).coalesce(math.ceil(self.row_count / _MIN_TASK_ROWS))
 
     def fit(self, params: LogisticParams = LogisticParams()) -> LogisticModel:
         intercepts = np.full(len(self.classes), _NEVER)

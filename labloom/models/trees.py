@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labloom.functions.columns import double_sql, quoted, sum_sql, text_sql, without_noise
+from labloom.functions.columns import double_sql, quoted, text_sql, without_noise
 
-# Beyond this size, nested conditions are too long for the JVM to compile well.
+# Beyond this size, nested conditions take Spark longer to analyse than NumPy takes to walk them.
 MAX_EXPRESSION_NODES = 1_000
 
 
@@ -78,13 +78,16 @@ class Forest:
         return margins
 
     def margin_sql(self, signals: Sequence[str]) -> str:
+        """The margin as SQL. Folding an array keeps the trees out of one oversized method."""
+
         def tree(at: int) -> str:
             if self.left[at] == at:
                 return double_sql(self.value[at])
             test = f"{signals[self.signal[at]]} < {double_sql(self.threshold[at])}"
             return f"if({test}, {tree(self.left[at])}, {tree(self.right[at])})"
 
-        return sum_sql([double_sql(self.intercept), *map(tree, self.roots)])
+        leaves = f"array({', '.join(map(tree, self.roots))})"
+        return f"aggregate({leaves}, {double_sql(self.intercept)}, (margin, leaf) -> margin + leaf)"
 
 
 @dataclass(frozen=True)

@@ -9,9 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labloom.functions.columns import quoted, rows_sql, text_sql
+from labloom.functions.columns import quoted, text_sql
 from labloom.operators.joins import fits_broadcast, lookup
 from labloom.operators.ordering import ROW_NUMBER, running
+from labloom.operators.stacking import stack_cells
 from labloom.workspace import checkpoint
 
 
@@ -48,8 +49,8 @@ def encode_ordinal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The columns share a type. Null gives null. One scan finds the values of all columns.
     """
-    cells = rows_sql({"column_name": text_sql(c), "value": quoted(c)} for c in columns)
-    present = df.selectExpr(cells).where("value IS NOT NULL")
+    cells = [{"column_name": text_sql(name), "value": quoted(name)} for name in columns]
+    present = stack_cells(df, cells).where("value IS NOT NULL")
     counts = checkpoint(present.groupBy("column_name", "value").agg(F.count("*").alias("_rows")))
     small = fits_broadcast(counts)
     ranked = running(counts, {"rank": ROW_NUMBER}, ["value"], ["column_name"])

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from labloom.frames import literal_frame
 from labloom.functions.columns import double_sql, is_floating, quoted, text_sql, value_sql
@@ -50,7 +50,10 @@ def single_value() -> ColumnCheck:
 
     def figures(name: str, data_type: DataType) -> dict[str, str]:
         value = value_sql(name, data_type)
-        return {"present_rows": f"count({value})", "varies": f"min({value}) != max({value})"}
+        # Comparing 64-bit hashes keeps the aggregates at a fixed width, which Spark can compile.
+        mark = f"if({value} IS NULL, NULL, xxhash64({value}))"
+        mark = value if isinstance(data_type, NumericType) else mark
+        return {"present_rows": f"count({value})", "varies": f"min({mark}) != max({mark})"}
 
     return ColumnCheck("single_value", figures, ("present_rows", "varies IS TRUE AS passed"))
 
@@ -59,16 +62,17 @@ def mixed_nulls(texts: Sequence[str] = MISSING_TEXTS) -> ColumnCheck:
     """Fails a column that spells "missing" in several ways: null, NaN or one of ``texts``."""
 
     def figures(name: str, data_type: DataType) -> dict[str, str]:
-        value = quoted(name)
-        tests = [f"{value} IS NULL"]
+        value, listed = quoted(name), "NULL"
         if is_floating(data_type):
-            tests.append(f"isnan({value})")
+            listed = f"if(isnan({value}), 1, NULL)"
         elif isinstance(data_type, StringType):
-            tests += [f"lower(trim({value})) = {text_sql(text)}" for text in texts]
-        flags = " ".join(f"WHEN {test} THEN {2**bit}L" for bit, test in enumerate(tests))
+            numbered = ", ".join(f"{text_sql(text)}, {i}" for i, text in enumerate(texts, 1))
+            short = f"length(trim({value})) <= {max(map(len, texts))}"
+            listed = f"if({short}, map({numbered})[lower(trim({value}))], NULL)"
+        spelling = f"if({value} IS NULL, 0, {listed})"
         return {
-            "spellings": f"coalesce(bit_count(bit_or(CASE {flags} END)), 0)",
-            "missing_rows": f"count(CASE {flags} END)",
+            "spellings": f"coalesce(bit_count(bit_or(shiftleft(1L, {spelling}))), 0)",
+            "missing_rows": f"count({spelling})",
         }
 
     results = ("spellings", "missing_rows", "spellings <= 1 AS passed")

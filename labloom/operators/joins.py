@@ -26,6 +26,18 @@ def _total_bytes(df: DataFrame) -> Column:
     return F.expr(f"coalesce(sum({sum_sql(sizes)}), 0)")
 
 
+def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of each key, for rows with many columns; copies go before the shuffle.
+
+    With text among the columns, keeping the row as one value is twice as fast as ``dropDuplicates``.
+    """
+    others = [quoted(name) for name in df.columns if name not in keys]
+    if not others:
+        return df.distinct()
+    kept = df.groupBy(*keys).agg(F.first(F.struct(*others)).alias("_row"))
+    return kept.select(*keys, "_row.*").select(*map(quoted, df.columns))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and say whether every executor may be given a copy."""
     return df.agg(_total_bytes(df)).first()[0] <= BROADCAST_BYTES
@@ -89,7 +101,7 @@ class KeySet:
 
     def one_row_each(self, df: DataFrame) -> DataFrame:
         """Like :meth:`select`, but keeping one row per key. Copies go before any shuffle."""
-        once = self.narrow(df).dropDuplicates(self.rows.columns)
+        once = one_per_key(self.narrow(df), self.rows.columns)
         if not self.small:
             once = once.join(self.rows.distinct(), self.rows.columns, "left_semi")
         return once.select(*map(quoted, df.columns))

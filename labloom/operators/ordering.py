@@ -2,8 +2,7 @@
 
 A plain window sends a whole group to one task. Here the rows are cut into ranges of about equal
 size, each range runs its own window, and a small table carries the result of earlier ranges into
-the groups that span several. Range bounds are frozen as literals, so a task that is run again
-puts every row where it was before.
+the groups that span several.
 """
 
 import math
@@ -13,15 +12,17 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from labloom.functions.columns import quoted
+from labloom.functions.columns import quoted, struct_sql, text_sql
+from labloom.functions.draws import uniform
 from labloom.session import task_count
 
+RANGE = "_range"
 MIN_RANGE_ROWS = 16_384
 MAX_RANGE_ROWS = 4_000_000
 MAX_RANGES = 65_536
-_SAMPLES_PER_RANGE = 24
+_SAMPLES_PER_RANGE = 100
+_MAX_SAMPLES = 1_000_000
 
 _FRAMES = {
     "through": "UNBOUNDED PRECEDING AND CURRENT ROW",
@@ -35,6 +36,48 @@ _MERGES = {
 }
 
 
+@dataclass(frozen=True)
+class Ranges:
+    """Bounds that cut rows, in the order of some columns, into ranges of about equal size.
+
+    Unlike those of ``repartitionByRange``, the bounds are frozen as literals. Every pass over the
+    data, and every task that is run again, therefore puts a row in the same range.
+    """
+
+    key_sql: str
+    key_type: str
+    bounds: Sequence[str]
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], row_count: int) -> "Ranges":
+        key_sql = struct_sql({f"k{i}": quoted(name) for i, name in enumerate(columns)})
+        keys = df.selectExpr(f"{key_sql} AS key")
+        wanted = max(4 * task_count(df.sparkSession), math.ceil(row_count / MAX_RANGE_ROWS))
+        count = min(math.ceil(row_count / MIN_RANGE_ROWS), wanted, MAX_RANGES)
+        bounds = []
+        if count > 1:
+            share = min(_SAMPLES_PER_RANGE * count, _MAX_SAMPLES) / row_count
+            sample = keys.where(uniform(["key"], 0) < share)
+            in_order = sample.selectExpr("sort_array(collect_set(key)) AS keys")
+            pick = f"i -> to_json(get(keys, int(i * size(keys) DIV {count})))"
+            bounds = in_order.selectExpr(f"transform(sequence(1L, {count - 1}), {pick})").first()[0]
+        return cls(key_sql, keys.dtypes[0][1], [bound for bound in bounds if bound])
+
+    def number(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_range`` by a binary search, with one compiled projection per step."""
+        df = df.withColumns({"_key": F.expr(self.key_sql), RANGE: F.lit(0)})
+        for power in reversed(range(len(self.bounds).bit_length())):
+            level = "[" + ",".join(self.bounds[2**power - 1 :: 2 ** (power + 1)]) + "]"
+            bounds = f"from_json({text_sql(level)}, {text_sql(f'array<{self.key_type}>')})"
+            step = f"2 * {RANGE} + if(get({bounds}, {RANGE}) <= _key, 1, 0)"
+            df = df.withColumn(RANGE, F.expr(step))
+        return df.drop("_key")
+
+    def partition(self, df: DataFrame) -> DataFrame:
+        """Add ``_range`` and give each range a task of its own."""
+        return self.number(df).repartitionById(len(self.bounds) + 1, RANGE)
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate of a SQL expression over a group's rows through this one, before it, or all."""
@@ -64,35 +107,29 @@ def running(
     """
     outline = df if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
-    wanted = max(4 * task_count(df.sparkSession), math.ceil(row_count / MAX_RANGE_ROWS))
-    ranges = min(math.ceil(row_count / MIN_RANGE_ROWS), wanted, MAX_RANGES)
-    range_of = _range_number(outline, [*by, *order_by], row_count, ranges)
+    ranges = Ranges.fit(outline, [*by, *order_by], row_count)
     group, order = [quoted(name) for name in by], [quoted(name) for name in order_by]
 
-    within = df.withColumn("_range", range_of).withColumns(
+    within = ranges.partition(df).withColumns(
         {
-            name: _over(spec.function, spec.value, ["_range", *group], order, spec.span)
+            name: _over(spec.function, spec.value, [RANGE, *group], order, spec.span)
             for name, spec in aggregates.items()
         }
     )
-    if ranges <= 1:
-        return within.drop("_range")
+    if not ranges.bounds:
+        return within.drop(RANGE)
 
     carried = {name: f"_carried_{index}" for index, name in enumerate(aggregates)}
-    carry = _carry(
-        outline.withColumn("_range", range_of),
-        {carried[name]: spec for name, spec in aggregates.items()},
-        group,
-    )
+    carry = _carry(ranges.number(outline), {carried[k]: v for k, v in aggregates.items()}, group)
     merged = {}
     for name, spec in aggregates.items():
         merge = "coalesce({0}, {1})" if spec.span == "all" else _MERGES[spec.function]
         merged[name] = F.expr(merge.format(carried[name], quoted(name)))
     return (
-        within.withColumn("_piece", F.struct("_range", *group))
+        within.withColumn("_piece", F.struct(RANGE, *group))
         .join(F.broadcast(carry), "_piece", "left")
         .withColumns(merged)
-        .drop("_piece", "_range", *carried.values())
+        .drop("_piece", RANGE, *carried.values())
     )
 
 
@@ -112,38 +149,19 @@ def _over(function: str, value: str, group: list[str], order: list[str], span: s
     return F.expr(f"{function}({value}) OVER ({partition} {frame})")
 
 
-def _range_number(df: DataFrame, columns: Sequence[str], row_count: int, ranges: int) -> Column:
-    """An expression that never falls as ``columns`` rise: a binary search in sampled bounds."""
-    key = F.struct(*(F.col(quoted(name)).alias(f"k{i}") for i, name in enumerate(columns)))
-    keys = df.select(key.alias("key"))
-    frozen = "[]"
-    if ranges > 1:
-        sample = keys.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / row_count), seed=0)
-        stride = min(_SAMPLES_PER_RANGE, math.ceil(row_count / ranges))
-        spaced = F.filter(F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % stride == 0)
-        frozen = sample.agg(F.to_json(spaced)).first()[0]
-    bounds = F.from_json(F.lit(frozen), ArrayType(keys.schema["key"].dataType))
-    steps = F.lit([2**power for power in reversed(range(max(ranges, 1).bit_length() + 1))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda at, step: F.when(F.get(bounds, at + step - 1) < key, at + step).otherwise(at),
-    )
-
-
 def _carry(ranged: DataFrame, aggregates: Mapping[str, Running], group: list[str]) -> DataFrame:
     """What each piece of a split group needs from the group's other pieces.
 
     Only a range's first and last group can reach beyond it, so there are at most two rows a range.
     """
-    pieces = ranged.groupBy("_range", *group).agg(
+    pieces = ranged.groupBy(RANGE, *group).agg(
         *(F.expr(f"{spec.function}({spec.value})").alias(name) for name, spec in aggregates.items())
     )
     # A group has at most MAX_RANGES pieces. The first term makes the clause valid without groups.
-    same_group = ["_range >= 0", *group]
-    links = {"_pieces": _over("count", "1", same_group, ["_range"], "all")}
+    same_group = [f"{RANGE} >= 0", *group]
+    links = {"_pieces": _over("count", "1", same_group, [RANGE], "all")}
     for name, spec in aggregates.items():
         span = "all" if spec.span == "all" else "before"
-        links[name] = _over(spec.function, name, same_group, ["_range"], span)
+        links[name] = _over(spec.function, name, same_group, [RANGE], span)
     linked = pieces.withColumns(links).where("_pieces > 1")
-    return linked.select(F.struct("_range", *group).alias("_piece"), *aggregates)
+    return linked.select(F.struct(RANGE, *group).alias("_piece"), *aggregates)

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labloom.functions.columns import all_present, double_sql, number_sql
+from labloom.functions.columns import all_present, double_sql, number_sql, quoted
 from labloom.operators.neighbours import nearest_neighbours
 from labloom.workspace import checkpoint
 
@@ -22,28 +22,21 @@ def outlier_probabilities(
 
     Returns the key, ``neighbours`` (nearest first), ``spread`` (the root mean square of their
     distances) and ``outlier_probability``. Distance is Gower's: the mean over columns of the
-    absolute difference divided by the column's range. Keys must be unique. Rows with a gap are
-    left out, and there is no result unless more than ``k`` remain.
+    absolute difference divided by the column's range. Copies of a row count once. Rows with a gap
+    are left out, and there is no result unless more than ``k`` remain.
     """
     names = [f"x{position}" for position in range(len(columns))]
-    complete = df.where(all_present(columns)).selectExpr(key, *map(number_sql, columns))
-    rows = checkpoint(complete.toDF("key", *names))
-    row_count, *ranges = rows.selectExpr("count(*)", *(f"(min({x}), max({x}))" for x in names)).first()
-    if row_count <= k:
-        empty = ["array(key) AS neighbours", "0D AS spread", "0D AS outlier_probability"]
-        return rows.limit(0).selectExpr("key", *empty).withColumnRenamed("key", key)
-
+    complete = df.where(all_present(columns)).selectExpr(quoted(key), *map(number_sql, columns))
+    rows = complete.toDF("key", *names)
+    ranges = rows.selectExpr(*(f"(min({x}), max({x}))" for x in names)).first()
     scaled = [
-        f"({x} - {double_sql(low)}) / {double_sql(high - low)}" if high > low else "0D"
+        f"({x} - {double_sql(low)}) / {double_sql(high - low)}" if low != high else "0D"
         for x, (low, high) in zip(names, ranges, strict=True)
     ]
-    points = rows.selectExpr("key", f"array({', '.join(scaled)}) AS point")
+    points = rows.dropDuplicates(["key"]).selectExpr("key", f"array({', '.join(scaled)}) AS point")
+    squares = "aggregate(distances, 0D, (total, distance) -> total + distance * distance)"
     spreads = checkpoint(
-        nearest_neighbours(points, row_count, k).selectExpr(
-            "key",
-            "nearest.key AS neighbours",
-            f"sqrt(aggregate(nearest.distance, 0D, (total, d) -> total + d * d) / {k}) AS spread",
-        )
+        nearest_neighbours(points, k).selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread")
     )
 
     # A row can only be chosen by those around it on a curve, so no key of this join is hot.
@@ -55,7 +48,8 @@ def outlier_probabilities(
     )
     factor = F.expr("coalesce(try_divide(spread, around) - 1, 0D)")
     factors = checkpoint(spreads.join(around, "key").withColumn("factor", factor))
-    scale = extent * math.sqrt(2 * factors.selectExpr("avg(factor * factor)").first()[0])
+    mean_square = factors.selectExpr("avg(factor * factor)").first()[0]
+    scale = extent * math.sqrt(2 * (mean_square or 1))
     probability = F.when(F.col("factor") > 0, _erf(F.col("factor") / scale)).otherwise(0.0)
     return factors.select(
         F.col("key").alias(key), "neighbours", "spread", probability.alias("outlier_probability")

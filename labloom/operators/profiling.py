@@ -18,11 +18,11 @@ from labloom.functions.columns import (
     is_floating,
     number_sql,
     quoted,
-    rows_sql,
     struct_sql,
     text_sql,
     value_sql,
 )
+from labloom.operators.stacking import by_column_group, stack_cells
 
 # Maps a column's name and type to named SQL aggregates.
 Figures = Callable[[str, DataType], Mapping[str, str]]
@@ -41,18 +41,21 @@ def fractional_columns(df: DataFrame) -> list[str]:
 
 
 def profile(df: DataFrame, columns: Sequence[str] | None, *figures: Figures) -> DataFrame:
-    """One row per column, with ``column_name`` and all the figures, from a single scan."""
+    """One row per column, with ``column_name`` and all the figures. Each column is read once."""
     columns = df.columns if columns is None else columns
     if not columns:
         return profile(df.selectExpr("'' AS nothing"), ["nothing"], *figures).limit(0)
-    rows = []
-    for name in columns:
-        row = {"column_name": text_sql(name)}
-        for figure in figures:
-            row |= figure(name, df.schema[name].dataType)
-        rows.append(struct_sql(row))
-    whole = df.agg(F.count("*"), F.expr(f"array({', '.join(rows)})").alias("columns"))
-    return whole.select(F.inline("columns"))
+
+    def measure(names: Sequence[str]) -> DataFrame:
+        rows = []
+        for name in names:
+            row = {"column_name": text_sql(name)}
+            for figure in figures:
+                row |= figure(name, df.schema[name].dataType)
+            rows.append(struct_sql(row))
+        return df.selectExpr(f"array({', '.join(rows)}) AS columns").select(F.inline("columns"))
+
+    return by_column_group(columns, measure)
 
 
 def detect_categorical(df: DataFrame, percent: float = 5) -> DataFrame:
@@ -61,11 +64,11 @@ def detect_categorical(df: DataFrame, percent: float = 5) -> DataFrame:
     Missing is one value. Timestamps and columns that hold a fraction are not eligible. An eligible
     column is categorical if its distinct values number at most ``percent`` per cent of the rows.
     """
-    cells = rows_sql(
+    cells = [
         {"position": str(position), **_typed_slots(field.name, field.dataType)}
         for position, field in enumerate(df.schema)
-    )
-    values = df.selectExpr(cells).groupBy("position", "whole", "number", "text").count()
+    ]
+    values = stack_cells(df, cells).groupBy("position", "whole", "number", "text").count()
     counted = values.groupBy("position").agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("distinct_values"),
@@ -111,7 +114,13 @@ def categorical_columns(df: DataFrame, percent: float = 5) -> list[str]:
     candidates = [field.name for field in df.schema if not _is_time(field.dataType)]
     if not candidates:
         return []
-    verdicts = detect_categorical(df.select(*map(quoted, candidates)), percent).collect()
+    # One fraction rules a column out, so all its fractions may as well be the same one.
+    fractions = {
+        name: F.expr("if({0} != rint({0}), 0.5D, {0})".format(number_sql(name)))
+        for name in fractional_columns(df)
+    }
+    reduced = df.withColumns(fractions).select(*map(quoted, candidates))
+    verdicts = detect_categorical(reduced, percent).collect()
     marked = {row.column_name for row in verdicts if row.is_categorical}
     return [name for name in candidates if name in marked]
 

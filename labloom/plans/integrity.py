@@ -52,8 +52,7 @@ def check_integrity(
         if not keys or len(keys) > 1:
             raise ValueError("Scoring outliers needs a key of one column")
         numeric = [name for name in fractional_columns(rows) if name not in categorical]
-        samples = rows.dropDuplicates(list(keys))
-        sections["outliers"] = outlier_probabilities(samples, keys[0], numeric)
+        sections["outliers"] = outlier_probabilities(rows, keys[0], numeric)
     return write_report(spark, f"{report_folder}/{source.name}", sections)
 
 

@@ -102,8 +102,7 @@ def check_mixed_association(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's outlier probability, from its ten nearest neighbours."""
-    samples = lab.samples(spark, data_dir, *lab.MEASURES)
-    return outliers.outlier_probabilities(samples, "sample_id", lab.MEASURES)
+    return outliers.outlier_probabilities(_counts(spark, data_dir), "sample_id", lab.MEASURES)
 
 
 def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:

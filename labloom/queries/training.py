@@ -28,7 +28,7 @@ SPEC = TrainingSpec(
 )
 SEARCH = Search({"c": LogRange(0.01, 10.0), "fit_intercept": (True, False)}, trials=8)
 # For coefficients that are themselves the result, the solver may run until it has converged.
-TO_CONVERGENCE = LogisticParams(max_iter=1_000)
+TO_CONVERGENCE = LogisticParams(max_iter=1_000, tol=1e-4)
 
 
 def _prepared_views(space: Workspace, data_dir: str) -> tuple[str, str]:

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from labloom.functions.columns import quoted
@@ -35,6 +36,13 @@ def scan_path(
     return df.select(*map(quoted, dict.fromkeys(columns)))
 
 
+def scan_event_logs(spark: SparkSession, location: str) -> DataFrame:
+    """``application`` and ``log_line`` of the uncompressed Spark event logs under ``location``."""
+    lines = spark.read.text(location, recursiveFileLookup=True)
+    application = F.regexp_replace("_metadata.file_name", r"^events_\d+_|\.inprogress$", "")
+    return lines.select(application.alias("application"), F.col("value").alias("log_line"))
+
+
 @dataclass(frozen=True)
 class Report:
     """A written report: one folder of Parquet files per section."""

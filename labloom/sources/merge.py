@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labloom.operators.joins import KeySet, latest_per_key
+from labloom.operators.joins import KeySet, latest_per_key, one_per_key
 from labloom.sources.tables import Table
 from labloom.workspace import checkpoint, unique_name
 
@@ -17,7 +17,7 @@ def without_stored_keys(
 
     ``delivered`` saves a pass if the keys, or more than them, have been measured already.
     """
-    once = rows.dropDuplicates(list(keys))
+    once = one_per_key(rows, keys)
     if not table.exists():
         return once
     stored = (delivered or KeySet.of(rows, keys)).narrow(table.read().select(*keys))

@@ -15,25 +15,31 @@ from labloom.session import side_by_side
 from labloom.sources.merge import insert_new
 from labloom.sources.tables import Table
 from labloom.streaming.arrivals import Inbox, Schedule
+from labloom.streaming.scoring import LiveModel
 from labloom.workspace import checkpoint
 
 
 def stream_scores_with_labels(
-    predictions: DataFrame,
-    labels: DataFrame,
+    spark: SparkSession,
+    feature_inbox: Inbox,
+    label_inbox: Inbox,
     target: str,
+    model: LiveModel,
     keys: Sequence[str],
     label: str,
     time: str,
     schedule: Schedule,
+    keep: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a row for each label that meets its ``predicted_class``, and whether it ``agrees``.
 
-    Either stream may come first, by any length of time. Repeats add nothing, and a label revised
-    at another ``time`` adds a row. Both sides are remembered in ``<target>_predictions`` and
-    ``<target>_labels``; a batch looks up only its own keys there.
+    Either side may come first, by any length of time. Repeats add nothing, and a label revised at
+    another ``time`` adds a row. ``keep`` names feature columns to carry along. Both sides are
+    remembered in ``<target>_predictions`` and ``<target>_labels``, where a batch looks up only
+    its own keys.
     """
-    label_keys = [*keys, time]
+    predictions = model.predictions(feature_inbox.read(spark)).select(*keys, *keep, "predicted_class")
+    labels, label_keys = label_inbox.read(spark), [*keys, time]
     both = predictions.withColumn("_is_label", F.lit(False)).unionByName(
         labels.dropna(subset=[*label_keys, label]).withColumn("_is_label", F.lit(True)),
         allowMissingColumns=True,

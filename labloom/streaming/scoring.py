@@ -1,6 +1,7 @@
 """Scoring rows as they arrive."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,35 +14,30 @@ from labloom.sources.tables import Table
 from labloom.streaming.arrivals import Inbox, Schedule
 
 
-def live_predictions(
-    spark: SparkSession,
-    inbox: Inbox,
-    registry: str,
-    model_name: str,
-    statistics_of: Sequence[str],
-    required: Sequence[str] = (),
-) -> DataFrame:
-    """A stream of prepared and scored rows, all by the version that is the latest now.
+@dataclass(frozen=True)
+class LiveModel:
+    """A published model and how raw rows are prepared for it.
 
-    It needs no state and no shuffle. Rows with a gap in a ``required`` column are left out.
+    Rows with a gap in a ``required`` column are left out.
     """
-    version = Registry(spark, registry).latest(model_name)
-    complete = drop_incomplete_rows(drop_system_columns(inbox.read(spark)), required)
-    return predictions_for_review(add_row_statistics(complete, statistics_of), version)
+
+    registry: str
+    name: str
+    statistics_of: Sequence[str]
+    required: Sequence[str] = ()
+
+    def predictions(self, raw: DataFrame) -> DataFrame:
+        """Prepare and score with the version that is the latest now. Needs no state or shuffle."""
+        version = Registry(raw.sparkSession, self.registry).latest(self.name)
+        complete = drop_incomplete_rows(drop_system_columns(raw), self.required)
+        return predictions_for_review(add_row_statistics(complete, self.statistics_of), version)
 
 
 def stream_scores(
-    spark: SparkSession,
-    inbox: Inbox,
-    target: str,
-    registry: str,
-    model_name: str,
-    statistics_of: Sequence[str],
-    schedule: Schedule,
-    required: Sequence[str] = (),
+    spark: SparkSession, inbox: Inbox, target: str, model: LiveModel, schedule: Schedule
 ) -> StreamingQuery:
-    """Append :func:`live_predictions` to ``target``, exactly once per delivered row."""
+    """Append a prediction that awaits review to ``target``, exactly once per delivered row."""
     table = Table(spark, target)
     table.create_database()
-    scored = live_predictions(spark, inbox, registry, model_name, statistics_of, required)
+    scored = model.predictions(inbox.read(spark))
     return schedule.writer(scored).toTable(table.identifier, format="parquet")
