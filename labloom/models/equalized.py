@@ -1,0 +1,40 @@
+"""A model whose predictions pass through equalized-odds rules."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from labloom.models.trees import BoostedModel
+from labloom.operators.equalized_odds import apply_rules, fit_rules
+from labloom.operators.fairness import as_groups
+
+
+@dataclass(frozen=True)
+class EqualizedModel:
+    """A model with a randomised threshold for each combination of sensitive values."""
+
+    model: BoostedModel
+    rules: DataFrame
+    sensitive: Sequence[str]
+
+    @classmethod
+    def fit(
+        cls, model: BoostedModel, train: DataFrame, sensitive: Sequence[str]
+    ) -> "EqualizedModel":
+        """Fit the rules on rows with a 0/1 ``label``."""
+        rules = fit_rules(_scored_by_group(model, train, sensitive), sensitive, "_score")
+        return cls(model, rules, sensitive)
+
+    def predict(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Add ``chance`` and ``prediction``. A group without a rule keeps the model's own answer."""
+        scored = _scored_by_group(self.model, df, self.sensitive)
+        own = scored.withColumnRenamed("prediction", "_own")
+        ruled = apply_rules(own, self.rules, self.sensitive, "_score", keys)
+        decided = ruled.withColumn("prediction", F.coalesce("prediction", "_own"))
+        return decided.drop("_own", "_score")
+
+
+def _scored_by_group(model: BoostedModel, df: DataFrame, sensitive: Sequence[str]) -> DataFrame:
+    return as_groups(model.score(df).withColumn("_score", 1 - F.col("probability")), sensitive)

@@ -4,6 +4,7 @@ Every measure is exact over all rows, and the number of scans does not grow with
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
@@ -23,6 +24,7 @@ from labloom.operators.joins import fits_broadcast, lookup
 from labloom.operators.moments import moments
 from labloom.operators.profiling import profile
 from labloom.operators.quantiles import cumulative, histograms
+from labloom.session import side_by_side
 from labloom.workspace import checkpoint
 
 MAX_ASSOCIATION = 0.9
@@ -181,6 +183,24 @@ def mixed_association(
     return _judged(measured.drop("explained", "squares"), "association", limit)
 
 
+def feature_associations(
+    df: DataFrame, categories: Sequence[str], numbers: Sequence[str], limit: float = MAX_ASSOCIATION
+) -> DataFrame:
+    """Every pair of the columns with the ``method`` that fits it and its ``association``."""
+    methods = {
+        "numeric_correlation": partial(numeric_correlation, df, numbers, limit),
+        "categorical_association": partial(categorical_association, df, categories, limit),
+        "mixed_association": partial(mixed_association, df, categories, numbers, limit),
+    }
+    parts = []
+    for method, pairs in zip(methods, side_by_side(df.sparkSession, list(methods.values()))):
+        first, second, *_, figure, verdict = pairs.columns
+        ordered = F.least(first, second), F.greatest(first, second)
+        parts.append(pairs.select(F.lit(method), *ordered, figure, verdict))
+    names = "method", "column_a", "column_b", "association", "passed"
+    return reduce(DataFrame.union, parts).toDF(*names)
+
+
 def _as_texts(df: DataFrame, columns: Sequence[str]) -> list[str]:
     """The columns as texts named ``c0``, ``c1`` and so on, so that they can be stacked."""
     values = (value_sql(name, df.schema[name].dataType) for name in columns)

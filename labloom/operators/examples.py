@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from labloom.functions.columns import all_present
 from labloom.functions.rowwise import row_mean, row_stddev
 from labloom.operators.joins import latest_per_key
-from labloom.operators.rows import drop_incomplete_rows
 
 
 def row_statistic_names(columns: Sequence[str]) -> tuple[str, str]:
@@ -38,12 +37,12 @@ def training_examples(
     label: str,
     time: str | None = None,
 ) -> DataFrame:
-    """One row for each key that has complete ``features`` and a label.
+    """One row for each key that has ``features`` and a label.
 
     Both sides are reduced to a row per key in the shuffle that the join needs anyway.
     """
-    complete = drop_incomplete_rows(features).dropDuplicates(list(keys))
-    return complete.join(current_labels(labels, keys, label, time), list(keys))
+    once = features.dropDuplicates(list(keys))
+    return once.join(current_labels(labels, keys, label, time), list(keys))
 
 
 def row_losses(

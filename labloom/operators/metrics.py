@@ -28,7 +28,10 @@ def binary_metrics(
     df: DataFrame, label: str = "label", prediction: str = "prediction", by: Sequence[str] = ()
 ) -> DataFrame:
     """Confusion counts, accuracy, and the precision, recall and F1 of class 1, per group."""
-    counts = df.groupBy(*by).agg(*confusion_counts(label, prediction))
+    return _with_binary_metrics(df.groupBy(*by).agg(*confusion_counts(label, prediction)))
+
+
+def _with_binary_metrics(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(
         "*",
         _ratio("tp + tn", "tp + fp + fn + tn") + " AS accuracy",
@@ -38,6 +41,22 @@ def binary_metrics(
     )
 
 
+def binary_scores(predicted: DataFrame, focus_group: str | None = None) -> dict[str, float | None]:
+    """The four metrics of a 0/1 ``label`` and ``prediction``, as numbers.
+
+    ``focus_group`` is a SQL condition. With it, the same pass gives the false positive and false
+    negative rates of the rows that meet it and of the rest.
+    """
+    rates = []
+    if focus_group:
+        for side, membership in {"group": "IS TRUE", "rest": "IS NOT TRUE"}.items():
+            for rate, label in {"fpr": 0, "fnr": 1}.items():
+                rows = f"FILTER (WHERE label = {label} AND ({focus_group}) {membership})"
+                rates.append(F.expr(f"avg(int(prediction != label)) {rows} AS {side}_{rate}"))
+    counts = predicted.agg(*confusion_counts(), *rates)
+    return _with_binary_metrics(counts).drop(*CELLS).first().asDict()
+
+
 def weighted_metrics(
     df: DataFrame,
     label: str = "label",

@@ -120,6 +120,5 @@ def serving_cycle(
     drain = {"batch_size": batch_size, "max_batches": None}
     ingest(spark, layers.raw, layers.ingested, keys, at)
     prepare_features(spark, layers.ingested, layers.prepared, keys, statistics_of, at, **drain)
-    if Table(spark, layers.prepared).exists():
-        tables = layers.prepared, layers.scores
-        score(spark, *tables, keys, layers.registry, model_name, at, required=required, **drain)
+    model = layers.registry, model_name
+    score(spark, layers.prepared, layers.scores, keys, *model, at, required=required, **drain)

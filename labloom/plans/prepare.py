@@ -14,7 +14,6 @@ from labloom.operators.encoding import apply_class_codes, code_column, fit_class
 from labloom.operators.examples import add_row_statistics
 from labloom.operators.joins import fits_broadcast
 from labloom.operators.rows import drop_system_columns, stamp_load_time
-from labloom.session import side_by_side
 from labloom.sources.batches import Batch, process_batches
 from labloom.sources.files import require_columns
 from labloom.sources.lineage import Lineage
@@ -41,7 +40,7 @@ def prepare_features(
     ingested = source_table.read()
     require_columns(ingested, [*keys, *statistics_of, "id"])
 
-    def prepared(rows: DataFrame, _: Batch | None = None) -> DataFrame:
+    def prepared(rows: DataFrame) -> DataFrame:
         rows = drop_system_columns(rows, keep_id=True)
         return stamp_load_time(add_row_statistics(rows, statistics_of), at)
 
@@ -81,31 +80,38 @@ def prepare_labels(
     ingested = source_table.read()
     require_columns(ingested, [*keys, label, "id"])
 
-    if batch_size is None or not class_table.exists():
-        if batch_size is not None and ingested.isEmpty():
-            return False
-        class_table.replace(fit_class_codes(ingested, label))
-    codes = class_table.read()
-    small = fits_broadcast(codes)
+    codes = _class_codes(ingested, label, class_table, refit=batch_size is None)
+    small, code = fits_broadcast(codes), code_column(label)
 
-    def divided(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        coded = apply_class_codes(rows.select(*keys, "id", label), label, codes, small)
-        coded, code = stamp_load_time(coded, at), code_column(label)
-        has_code = F.col(code).isNotNull()
-        return coded.where(has_code).drop(label), coded.where(~has_code).drop(code)
+    def coded(rows: DataFrame) -> DataFrame:
+        rows = rows.select(*keys, "id", label)
+        return stamp_load_time(apply_class_codes(rows, label, codes, small), at)
 
-    def prepared_batch(rows: DataFrame, batch: Batch) -> DataFrame:
-        accepted, set_aside = divided(rows)
-        quarantine.put_partition(set_aside, batch_start=batch.start)
-        return accepted
+    def accepted(rows: DataFrame) -> DataFrame:
+        return coded(rows).where(F.col(code).isNotNull()).drop(label)
+
+    def set_aside(rows: DataFrame) -> DataFrame:
+        return coded(rows).where(F.col(code).isNull()).drop(code)
+
+    def isolate(batch: Batch) -> None:
+        quarantine.put_partition(set_aside(batch.rows_of(ingested)), batch_start=batch.start)
 
     if batch_size is None:
-        accepted, set_aside = divided(ingested)
-        writes = [lambda: target_table.replace(accepted), lambda: quarantine.replace(set_aside)]
-        side_by_side(spark, writes)
-    elif not process_batches(ingested, target_table, prepared_batch, batch_size, max_batches):
+        quarantine.replace(set_aside(ingested))
+        target_table.replace(accepted(ingested))
+    elif not process_batches(ingested, target_table, accepted, batch_size, max_batches, isolate):
         return False
     lineage = lineage or Lineage.beside(target_table)
     inputs = [source_table.name, class_table.name]
     lineage.record(target_table, "prepared_labels", keys, inputs=inputs)
     return True
+
+
+def _class_codes(labels: DataFrame, label: str, saved: Table, refit: bool) -> DataFrame:
+    """The saved codes, fitted first if need be. Lasting codes are not fixed on no labels at all."""
+    if refit or not saved.exists():
+        fitted = fit_class_codes(labels, label)
+        if not refit and labels.dropna(subset=[label]).isEmpty():
+            return fitted
+        saved.replace(fitted)
+    return saved.read()

@@ -13,7 +13,7 @@ from labloom.operators.rows import (
     drop_system_columns,
     stamp_load_time,
 )
-from labloom.sources.batches import DEFAULT_BATCH_SIZE, Batch, process_batches
+from labloom.sources.batches import DEFAULT_BATCH_SIZE, process_batches
 from labloom.sources.lineage import Lineage
 from labloom.sources.registry import ModelVersion, Registry
 from labloom.sources.tables import Table
@@ -54,7 +54,7 @@ def score(
     version = models.latest(model_name)
     at = at or datetime.now(UTC)
 
-    def scored(rows: DataFrame, _: Batch) -> DataFrame:
+    def scored(rows: DataFrame) -> DataFrame:
         rows = drop_incomplete_rows(drop_system_columns(rows, keep_id=True), required)
         return stamp_load_time(predictions_for_review(rows, version), at)
 

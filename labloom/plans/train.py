@@ -13,7 +13,7 @@ from labloom.operators.encoding import code_column
 from labloom.operators.examples import training_examples
 from labloom.operators.metrics import METRICS, weighted_metrics
 from labloom.operators.ordering import assign_row_id
-from labloom.operators.rows import SPLIT_COLUMN, TimeWindow, stamp_load_time
+from labloom.operators.rows import SPLIT_COLUMN, TimeWindow, drop_incomplete_rows, stamp_load_time
 from labloom.plans.prepare import CLASSES
 from labloom.plans.tune import Holdout, report_search, search_logistic
 from labloom.session import side_by_side
@@ -30,13 +30,15 @@ _EXAMPLE_ROWS = 5
 class TrainingSpec:
     """What to learn from. The label table holds ``<label>_code``, as preparation writes it.
 
-    If labels get revised, ``label_time`` names the column that tells the latest.
+    If labels get revised, ``label_time`` names the column that tells the latest. ``keep`` names
+    columns that are no features but belong in the output, such as those to audit it by.
     """
 
     keys: Sequence[str]
     features: Sequence[str]
     label: str
     label_time: str | None = None
+    keep: Sequence[str] = ()
     feature_window: TimeWindow = TimeWindow()
     label_window: TimeWindow = TimeWindow()
     test_size: float = 0.2
@@ -115,7 +117,7 @@ def tune(
     holdout, classes = _examples(Table(spark, features), Table(spark, labels), spec)
     label = code_column(spec.label)
     result = search_logistic(holdout, spec.features, label, search, spec.params, classes)
-    return replace(spec.params, **result.best.params), report_search(holdout, result, report_folder)
+    return replace(spec.params, **result.best.params), report_search(spark, result, report_folder)
 
 
 def _examples(features: Table, labels: Table, spec: TrainingSpec) -> tuple[Holdout, list[str]]:
@@ -125,9 +127,9 @@ def _examples(features: Table, labels: Table, spec: TrainingSpec) -> tuple[Holdo
     require_columns(feature_rows, [*spec.keys, *spec.features, spec.feature_window.column])
     require_columns(label_rows, [*spec.keys, label, spec.label_window.column])
     row_id = ["id"] if "id" in feature_rows.columns else []
-    columns = dict.fromkeys([*spec.keys, *row_id, *spec.features])
+    columns = dict.fromkeys([*spec.keys, *row_id, *spec.features, *spec.keep])
     examples = training_examples(
-        spec.feature_window.apply(feature_rows).select(*columns),
+        drop_incomplete_rows(spec.feature_window.apply(feature_rows), spec.features).select(*columns),
         spec.label_window.apply(label_rows),
         spec.keys,
         label,

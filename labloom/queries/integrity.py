@@ -100,6 +100,12 @@ def check_mixed_association(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.mixed_association(_counts(spark, data_dir), CATEGORIES, lab.MEASURES)
 
 
+def check_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of the scored cases' features, to see which stand in for a sensitive one."""
+    cases = lab.read(spark, data_dir, "scored_cases")
+    return association.feature_associations(cases, lab.AUDITED_ATTRIBUTES, lab.MEASURES)
+
+
 def check_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's outlier probability, from its ten nearest neighbours."""
     return outliers.outlier_probabilities(_counts(spark, data_dir), "sample_id", lab.MEASURES)

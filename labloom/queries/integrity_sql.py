@@ -1,6 +1,9 @@
 """The results of :mod:`labloom.queries.integrity` in DuckDB's SQL."""
 
+from collections.abc import Sequence
+
 from labloom.queries.integrity import CATEGORIES
+from labloom.queries.lab import AUDITED_ATTRIBUTES, MEASURES
 from labloom.queries.lab_sql import (
     DOUBLE_COLUMNS,
     NUMBER,
@@ -11,7 +14,7 @@ from labloom.queries.lab_sql import (
 )
 
 
-def _cells_of(table: str, kind: str, columns: tuple[str, ...]) -> str:
+def _cells_of(table: str, kind: str, columns: Sequence[str]) -> str:
     number = NUMBER if kind == "double" else "NULL::DOUBLE"
     value = f"({NUMBER} + 0)::VARCHAR" if kind == "double" else "@::VARCHAR"
     template = f"""
@@ -182,6 +185,20 @@ NUMERIC_CORRELATION = _of_blood_counts(_numeric_correlation(_IS_MEASURE))
 CATEGORICAL_ASSOCIATION = _of_blood_counts(_categorical_association(_IS_CATEGORY))
 MIXED_ASSOCIATION = _of_blood_counts(_mixed_association(_IS_CATEGORY, _IS_MEASURE))
 
+FEATURE_ASSOCIATIONS = f"""
+WITH numbered_scored_cases AS MATERIALIZED (
+    SELECT *, row_number() OVER () AS row_no FROM scored_cases),
+detected AS MATERIALIZED (
+    {_cells_of("scored_cases", "other", AUDITED_ATTRIBUTES)} UNION ALL
+    {_cells_of("scored_cases", "double", MEASURES)})
+SELECT 'numeric_correlation' AS method, column_a, column_b, correlation AS association, passed
+    FROM ({_numeric_correlation(_IS_MEASURE)})
+UNION ALL SELECT 'categorical_association', column_a, column_b, association, passed
+    FROM ({_categorical_association("kind = 'other'")})
+UNION ALL SELECT 'mixed_association', least(category_column, numeric_column),
+        greatest(category_column, numeric_column), association, passed
+    FROM ({_mixed_association("kind = 'other'", _IS_MEASURE)})"""
+
 DUPLICATE_ROWS = f"""
 SELECT *, {_DUPLICATE_VERDICT} FROM (
     SELECT 'all_columns' AS scope, * FROM ({_duplicates("blood_counts", _WHOLE_COUNTS)})

@@ -10,7 +10,7 @@ from labloom.models.logistic import LogisticModel
 from labloom.models.trees import BoostedModel
 from labloom.operators.examples import add_row_statistics, row_statistic_names, training_examples
 from labloom.operators.outcomes import is_positive
-from labloom.operators.rows import SPLIT_COLUMN
+from labloom.operators.rows import SPLIT_COLUMN, drop_incomplete_rows
 from labloom.sources.files import scan_path
 from labloom.sources.registry import latest_version
 from labloom.workspace import Workspace
@@ -81,8 +81,8 @@ def samples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def examples(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Each complete sample that has a diagnosis: its features, latest diagnosis and ``columns``."""
     counts = read(spark, data_dir, "blood_counts").select(*SAMPLE_KEY, *MEASURES, *columns)
-    diagnoses = read(spark, data_dir, "diagnoses")
-    joined = training_examples(counts, diagnoses, SAMPLE_KEY, "diagnosis", "diagnosed_at")
+    complete, diagnoses = drop_incomplete_rows(counts, MEASURES), read(spark, data_dir, "diagnoses")
+    joined = training_examples(complete, diagnoses, SAMPLE_KEY, "diagnosis", "diagnosed_at")
     return add_row_statistics(joined, CELL_COUNTS)
 
 

@@ -55,26 +55,27 @@ def predictions(models: str = LATEST_CLASSIFIER) -> str:
             unnest([{each("@", FEATURES)}]) AS reading
         FROM {SAMPLES} WHERE {COMPLETE}),
     model_classes AS (
-        SELECT version_no, feature_names, unnest(range(len(classes))) AS code,
+        SELECT version_id, feature_names, unnest(range(len(classes))) AS code,
             unnest(classes) AS class_name, unnest(intercepts) AS intercept, unnest(weights) AS weights
         FROM {models}),
     terms AS (
-        SELECT version_no, code, class_name, intercept,
+        SELECT version_id, code, class_name, intercept,
             unnest(feature_names) AS feature, unnest(weights) AS weight
         FROM model_classes),
     scores AS (
-        SELECT sample_id, version_no, code, class_name, intercept + sum(weight * reading) AS score
+        SELECT sample_id, version_id, code, class_name, intercept + sum(weight * reading) AS score
         FROM readings JOIN terms USING (feature)
-        GROUP BY sample_id, version_no, code, class_name, intercept),
+        GROUP BY sample_id, version_id, code, class_name, intercept),
     odds AS (
-        SELECT *, exp(score - max(score) OVER (PARTITION BY sample_id, version_no)) AS odds
+        SELECT *, exp(score - max(score) OVER (PARTITION BY sample_id, version_id)) AS odds
         FROM scores),
-    shares AS (SELECT *, odds / sum(odds) OVER (PARTITION BY sample_id, version_no) AS share FROM odds)
-    SELECT sample_id, version_no AS model_version,
+    shares AS (SELECT *, odds / sum(odds) OVER (PARTITION BY sample_id, version_id) AS share FROM odds)
+    SELECT sample_id, model_name, version_no AS model_version,
         arg_min(code, (-score, code))::DOUBLE AS prediction,
         arg_min(class_name, (-score, code)) AS predicted_class,
         list(share ORDER BY code) AS probability, max(share) AS top_probability
-    FROM shares GROUP BY sample_id, version_no)"""
+    FROM shares JOIN model_versions USING (version_id)
+    GROUP BY sample_id, model_name, version_no)"""
 
 
 def batch_start(row_count: str, first_id: str = "1") -> str:

@@ -13,18 +13,33 @@ from labloom.operators.rows import REVIEW_COLUMNS, drop_incomplete_rows
 from labloom.plans.score import score
 from labloom.queries import lab
 from labloom.queries.features import ingested
-from labloom.sources.registry import all_versions
+from labloom.sources.registry import all_versions, latest_versions
 from labloom.workspace import Workspace, checkpoint
 
 
+def _complete_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    samples = drop_incomplete_rows(lab.samples(spark, data_dir, *lab.MEASURES))
+    return add_row_statistics(samples, lab.CELL_COUNTS)
+
+
 def predict_with_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete sample's probability of every class, under the latest classifier."""
-    model = lab.classifier(spark, data_dir)
-    samples = drop_incomplete_rows(lab.samples(spark, data_dir, *lab.MEASURES))
-    scored = model.score(add_row_statistics(samples, lab.CELL_COUNTS))
+    scored = lab.classifier(spark, data_dir).score(_complete_samples(spark, data_dir))
     return scored.select(*lab.SAMPLE_KEY, "prediction", "predicted_class", "probability")
 
 
+def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest version of every classifier, and how many samples it puts in each class."""
+    versions = latest_versions(lab.read(spark, data_dir, "model_versions").where("kind = 'logistic'"))
+    said = predicted_classes([version.model for version in versions])
+    predictions = _complete_samples(spark, data_dir).select(F.posexplode(said))
+    return predictions.groupBy(
+        F.lit([version.name for version in versions])[F.col("pos")].alias("model_name"),
+        F.lit([version.number for version in versions])[F.col("pos")].alias("version_no"),
+        F.col("col").alias("predicted_class"),
+    ).agg(F.count("*").alias("samples"))
+
+
 def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample's measures, latest diagnosis and predicted class, where it has them."""
     samples = add_row_statistics(lab.samples(spark, data_dir, *lab.MEASURES), lab.CELL_COUNTS)

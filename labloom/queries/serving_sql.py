@@ -17,6 +17,14 @@ from labloom.queries.lab_sql import (
 CLASS_PROBABILITIES = f"""
 SELECT sample_id, prediction, predicted_class, probability FROM {predictions()}"""
 
+_LATEST_OF_EACH_NAME = """(
+    SELECT * FROM model_versions WHERE kind = 'logistic'
+    QUALIFY version_no = max(version_no) OVER (PARTITION BY model_name))"""
+
+CLASS_SIZES_BY_LATEST_MODEL = f"""
+SELECT model_name, model_version AS version_no, predicted_class, count(*) AS samples
+FROM {predictions(_LATEST_OF_EACH_NAME)} GROUP BY ALL"""
+
 SAMPLES_WITH_PREDICTIONS = f"""
 SELECT sample_id, {MEASURE_LIST}, diagnosis, predicted_class, diagnosis = predicted_class AS agrees
 FROM {SAMPLES} LEFT JOIN {LATEST_DIAGNOSES} USING (sample_id)

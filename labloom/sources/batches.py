@@ -84,16 +84,22 @@ def pending_batches(source: DataFrame, target: Table, batch_size: int) -> Iterat
 def process_batches(
     source: DataFrame,
     target: Table,
-    transform: Callable[[DataFrame, Batch], DataFrame],
+    transform: Callable[[DataFrame], DataFrame],
     batch_size: int = DEFAULT_BATCH_SIZE,
     max_batches: int | None = 1,
+    before_each: Callable[[Batch], None] | None = None,
 ) -> list[Batch]:
     """Transform and append the next batches of ``source``; with ``max_batches=None``, all of them.
 
-    Returns the batches taken. If there is none, nothing is written.
+    Returns the batches taken. If there is none, no data is written. ``before_each`` may write side
+    outputs, and is called again for a batch that a stop has interrupted.
     """
     taken = []
     for batch in islice(pending_batches(source, target, batch_size), max_batches):
-        batch.publish(transform(batch.rows_of(source), batch), target)
+        if before_each:
+            before_each(batch)
+        batch.publish(transform(batch.rows_of(source)), target)
         taken.append(batch)
+    if not target.exists():
+        declare_batched(transform(source.drop(*BATCH_COLUMNS)), target)
     return taken

@@ -63,6 +63,13 @@ def latest_version(versions: DataFrame, name: str, nodes: DataFrame | None = Non
     return _load(row, nodes)
 
 
+def latest_versions(versions: DataFrame, nodes: DataFrame | None = None) -> list[ModelVersion]:
+    """Load the latest version of every name."""
+    row = F.max_by(F.struct("*"), "version_no").alias("latest")
+    latest = versions.groupBy("model_name").agg(row).select("latest.*")
+    return [_load(row, nodes) for row in collect_bounded(latest, MAX_VERSIONS, "models")]
+
+
 def all_versions(
     versions: DataFrame, name: str, nodes: DataFrame | None = None
 ) -> list[ModelVersion]:

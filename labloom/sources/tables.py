@@ -134,7 +134,7 @@ class Table:
     def _home(self) -> str:
         self.create_database()
         database = self.spark.catalog.getDatabase(self._database())
-        return f"{unquote(database.locationUri).rstrip('/')}/{self._short_name.lower()}"
+        return f"{database.locationUri.rstrip('/')}/{self._short_name.lower()}"
 
     def _new_folder(self) -> str:
         return f"{self._home()}/{unique_name()}"

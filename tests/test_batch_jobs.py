@@ -85,7 +85,7 @@ def test_a_short_batch_moves_the_cursor_only_past_what_it_read(spark, space, wit
         wrote = prepare_features(spark, with_ids(last_id), target.name, ["key"], "ab", batch_size=5)
         return wrote, read_cursor(target)
 
-    assert run(0) == (False, 0) and not target.exists()
+    assert run(0) == (False, 0) and target.read().inputFiles() == []
     assert [run(7), run(7), run(7), run(9)] == [(True, 5), (True, 7), (False, 7), (True, 9)]
     batches = target.read().groupBy("batch_start", "batch_end").count()
     assert rows_of(batches) == [(1, 5, 5), (6, 7, 2), (8, 9, 2)]

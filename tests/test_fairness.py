@@ -189,6 +189,7 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
         task="regression",
         file_format="json",
         fixed=BoostingParams(max_trees=2),
+        focus_group="site = 1",
     )
     rates = to_pandas(report.read("groups")).pivot(index="variant", columns="group_value")
     recall_gap = (rates.recall["1"] - rates.recall["0"]).abs()
@@ -207,5 +208,8 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
         ("with_sensitive", 2),
         ("without_sensitive", 2),
     ]
+    compared = to_pandas(experiments.compare_runs(runs))
+    missed = (compared.group_fnr - compared.rest_fnr).abs().groupby(compared.variant).max()
+    assert missed["equalized_odds"] < recall_gap["without_sensitive"] / 2
     blind = runs.where("tags.data_experiment = 'without_sensitive'").first()
     assert load_model(spark, blind.model_location).features == ["signal"]
