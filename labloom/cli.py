@@ -13,7 +13,16 @@ from typing import Any, get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from labloom.plans import audit, chains, clean, ingest, integrity, mitigate, prepare, score, train, usage
+from labloom.plans.audit import audit_fairness
+from labloom.plans.chains import raw_to_model, serving_cycle
+from labloom.plans.clean import clean_features
+from labloom.plans.ingest import ingest
+from labloom.plans.integrity import check_integrity
+from labloom.plans.mitigate import mitigate_bias
+from labloom.plans.prepare import prepare_features, prepare_labels
+from labloom.plans.score import score
+from labloom.plans.train import train, tune
+from labloom.plans.usage import report_usage
 from labloom.session import build_session
 from labloom.sources.files import Report
 from labloom.sources.registry import ModelVersion
@@ -22,19 +31,19 @@ from labloom.streaming.monitoring import stream_group_rates, stream_scores_with_
 from labloom.streaming.scoring import stream_scores
 
 JOBS: Mapping[str, Callable] = {
-    "ingest": ingest.ingest,
-    "check": integrity.check_integrity,
-    "clean": clean.clean_features,
-    "prepare-features": prepare.prepare_features,
-    "prepare-labels": prepare.prepare_labels,
-    "tune": train.tune,
-    "train": train.train,
-    "score": score.score,
-    "audit": audit.audit_fairness,
-    "mitigate": mitigate.mitigate_bias,
-    "usage": usage.report_usage,
-    "raw-to-model": chains.raw_to_model,
-    "serve": chains.serving_cycle,
+    "ingest": ingest,
+    "check": check_integrity,
+    "clean": clean_features,
+    "prepare-features": prepare_features,
+    "prepare-labels": prepare_labels,
+    "tune": tune,
+    "train": train,
+    "score": score,
+    "audit": audit_fairness,
+    "mitigate": mitigate_bias,
+    "usage": report_usage,
+    "raw-to-model": raw_to_model,
+    "serve": serving_cycle,
     "stream-ingest": stream_ingest,
     "stream-labels": stream_upsert_labels,
     "stream-scores": stream_scores,
@@ -74,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
         )
         command.add_argument("--config", type=Path, help="a JSON file with a section per job")
         command.add_argument("--section", help="the section to use (default: the job's name)")
-        command.add_argument("overrides", nargs="*", metavar="name=value", help="JSON or plain text")
+        command.add_argument("overrides", nargs="*", metavar="name=value", help="JSON or text")
     return parser
 
 
@@ -87,7 +96,8 @@ def _listed_settings(job: Callable) -> str:
 def _settings(arguments: argparse.Namespace) -> dict[str, Any]:
     settings = {}
     if arguments.config:
-        sections, section = json.loads(arguments.config.read_text()), arguments.section or arguments.job
+        sections = json.loads(arguments.config.read_text())
+        section = arguments.section or arguments.job
         if section not in sections:
             raise ValueError(f"{arguments.config} has no section {section!r}")
         settings = sections[section]

@@ -28,7 +28,7 @@ class EqualizedModel:
         return cls(model, rules, sensitive)
 
     def predict(self, df: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add ``chance`` and ``prediction``. A group without a rule keeps the model's own answer."""
+        """Add ``chance`` and ``prediction``. A group without a rule keeps the model's own."""
         scored = _scored_by_group(self.model, df, self.sensitive)
         own = scored.withColumnRenamed("prediction", "_own")
         ruled = apply_rules(own, self.rules, self.sensitive, "_score", keys)

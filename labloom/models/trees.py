@@ -105,6 +105,7 @@ class BoostedModel:
 
     def forest(self) -> Forest:
         position = {node.node_id: index for index, node in enumerate(self.nodes)}
+        # Leaves read signal 0 and ignore it, so there must be one even if no tree has a test.
         signals = {Signal("missing", self.features[0]): 0}
 
         def signal_of(node: Node) -> int:
@@ -113,13 +114,14 @@ class BoostedModel:
             signal = Signal(node.node_kind, node.feature, node.category)
             return signals.setdefault(signal, len(signals))
 
-        read = np.array([signal_of(node) for node in self.nodes], dtype=int)
+        read = [signal_of(node) for node in self.nodes]
+        limits = [node.threshold if node.node_kind == "below" else 0.5 for node in self.nodes]
         return Forest(
             signals=list(signals),
             intercept=float(self.intercept),
             roots=[position[node.node_id] for node in self.nodes if node.is_root],
-            signal=read,
-            threshold=np.array([n.threshold if n.node_kind == "below" else 0.5 for n in self.nodes]),
+            signal=np.array(read, dtype=int),
+            threshold=np.array(limits),
             left=np.array([position[node.left_id] for node in self.nodes], dtype=int),
             right=np.array([position[node.right_id] for node in self.nodes], dtype=int),
             value=np.array([node.leaf_value for node in self.nodes]),

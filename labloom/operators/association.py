@@ -1,15 +1,16 @@
 """Checks for pairs of columns that nearly determine each other.
 
-Every measure is exact over all rows, and the number of scans does not grow with the columns.
+Every measure is exact over all rows, and a column is read equally often however many there are.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from labloom.frames import literal_frame
 from labloom.functions.columns import (
@@ -17,6 +18,7 @@ from labloom.functions.columns import (
     double_sql,
     number_sql,
     rows_sql,
+    sum_sql,
     text_sql,
     value_sql,
 )
@@ -48,7 +50,7 @@ def numeric_correlation(
             names = {"column_a": columns[a], "column_b": columns[b]}
             pairs.append({**names, "row_count": summed.rows, "correlation": value})
     schema = "column_a string, column_b string, row_count bigint, correlation double"
-    return _judged(literal_frame(df.sparkSession, pairs, schema), "correlation", limit)
+    return _with_verdict(literal_frame(df.sparkSession, pairs, schema), "correlation", limit)
 
 
 def _centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -59,27 +61,26 @@ def _centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     names = [f"x{position}" for position in range(len(columns))]
     rows = df.selectExpr(*map(number_sql, columns)).toDF(*names)
+    rank = F.expr("max((2 * through - `rows` - total) / total)")
+    by_column = cumulative(histograms(rows, names)).groupBy("value").pivot("column_name", names)
     ranks = checkpoint(
-        cumulative(histograms(rows, names)).selectExpr(
-            "column_name", "value", "`rows`", "(2 * through - `rows` - total) / total AS rank"
+        by_column.agg(rank.alias("rank"), F.sum("rows").alias("rows")).select(
+            "value",
+            F.array(*(f"{name}_rank" for name in names)).alias("ranks"),
+            F.expr(sum_sql([f"coalesce({name}_rows, 0)" for name in names])).alias("cells"),
         )
     )
     if fits_broadcast(ranks):
-        by_value = ranks.groupBy("value").pivot("column_name", names).max("rank")
-        return _broadcast_ranks(rows, by_value)
-    numbered = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
-    cells = numbered.unpivot("row", names, "column_name", "value")
-    ranked = lookup(cells, ranks, ["column_name", "value"], "rows", small=False)
-    return ranked.groupBy("row").pivot("column_name", names).max("rank").select(*names)
-
+        # All these joins share one broadcast.
+        for name in names:
+            rows = rows.join(F.broadcast(ranks.drop("cells").toDF(name, f"{name}_ranks")), name)
+        return rows.selectExpr(*(f"{name}_ranks[{i}] AS {name}" for i, name in enumerate(names)))
 
-def _broadcast_ranks(rows: DataFrame, by_value: DataFrame) -> DataFrame:
-    """Look every column up in one table of value to rank per column, which is shipped once."""
-    names = rows.columns
-    table = checkpoint(by_value.select("value", F.array(*names).alias("ranks")))
-    for name in names:
-        rows = rows.join(F.broadcast(table.toDF(name, f"ranks_{name}")), name)
-    return rows.selectExpr(*(f"ranks_{name}[{i}] AS {name}" for i, name in enumerate(names)))
+    numbered = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
+    cells = numbered.select("row", F.posexplode(F.array(*names)).alias("position", "value"))
+    ranked = lookup(cells, ranks, ["value"], "cells", small=False)
+    rejoined = ranked.groupBy("row").pivot("position", list(range(len(names))))
+    return rejoined.agg(F.expr("max(ranks[position])")).drop("row").toDF(*names)
 
 
 def categorical_association(
@@ -92,15 +93,16 @@ def categorical_association(
     columns = sorted(columns)
     if len(columns) < 2:
         schema = "column_a string, column_b string, association double"
-        return _judged(literal_frame(df.sparkSession, [], schema), "association", limit)
+        return _with_verdict(literal_frame(df.sparkSession, [], schema), "association", limit)
 
     # A column paired with itself gives its own entropy.
     number_of = {
         pair: number
         for number, pair in enumerate(combinations_with_replacement(range(len(columns)), 2))
     }
-    cells = rows_sql({"pair": str(n), "a": f"c{a}", "b": f"c{b}"} for (a, b), n in number_of.items())
-    counts = df.selectExpr(*_as_texts(df, columns)).selectExpr(cells).groupBy("pair", "a", "b").count()
+    cells = [{"pair": str(n), "a": f"c{a}", "b": f"c{b}"} for (a, b), n in number_of.items()]
+    texts = df.selectExpr(*_as_texts(df, columns))
+    counts = texts.selectExpr(rows_sql(cells)).groupBy("pair", "a", "b").count()
     entropy = "if(count(*) = 1, 0D, ln(sum(count)) - sum(count * ln(count)) / sum(count))"
     entropies = (
         counts.groupBy("pair")
@@ -120,7 +122,7 @@ def categorical_association(
     measured = entropies.selectExpr(pairs).selectExpr(
         "column_a", "column_b", f"if({shared} < 1e-9, 0D, {shared}) AS association"
     )
-    return _judged(measured, "association", limit)
+    return _with_verdict(measured, "association", limit)
 
 
 def mixed_association(
@@ -134,53 +136,54 @@ def mixed_association(
     pair_schema = "category_column string, numeric_column string, row_count bigint"
     if not categories or not numbers:
         nothing = literal_frame(df.sparkSession, [], f"{pair_schema}, association double")
-        return _judged(nothing, "association", limit)
-
-    def figures(name: str, _) -> dict[str, str]:
-        x = number_sql(name)
-        usable = f"min({x}) < max({x}) AND var_pop({x}) < double('inf')"
-        return {
-            "row_count": f"count({x})",
-            "mean": f"if({usable}, avg({x}), 0D)",
-            "squares": f"if({usable}, var_pop({x}) * count({x}), NULL)",
-        }
+        return _with_verdict(nothing, "association", limit)
 
-    overall = profile(df, numbers, figures).collect()
-    centred = [
-        f"{number_sql(column.column_name)} - {double_sql(column.mean)} AS x{i}"
-        for i, column in enumerate(overall)
-    ]
-    stacked = rows_sql(
-        {"category_column": text_sql(name), "category": f"c{i}"} for i, name in enumerate(categories)
-    )
-    indices = range(len(overall))
-    between = (
-        df.selectExpr(*_as_texts(df, categories), *centred)
-        .selectExpr(stacked, *(f"x{i}" for i in indices))
-        .groupBy("category_column", "category")
-        .agg(*(F.expr(f"try_divide(pow(sum(x{i}), 2), count(x{i})) AS x{i}") for i in indices))
-        .groupBy("category_column")
-        .agg(*(F.expr(f"sum(x{i}) AS x{i}") for i in indices))
-        .selectExpr(
-            "category_column",
-            rows_sql(
-                {"numeric_column": text_sql(overall[i].column_name), "explained": f"x{i}"}
-                for i in indices
-            ),
-        )
-    )
+    overall = profile(df, numbers, _spread_figures).collect()
     pairs = [
         {"category_column": name, "numeric_column": column.column_name, **column.asDict()}
         for name in categories
         for column in overall
     ]
+    between = _squares_between(df, categories, {row.column_name: row.mean for row in overall})
     ratio = "sqrt(try_divide(explained, squares))"
     measured = (
         literal_frame(df.sparkSession, pairs, f"{pair_schema}, squares double")
         .join(F.broadcast(between), ["category_column", "numeric_column"], "left")
         .withColumn("association", F.expr(f"if({ratio} < 1e-6, 0D, {ratio})"))
     )
-    return _judged(measured.drop("explained", "squares"), "association", limit)
+    return _with_verdict(measured.drop("explained", "squares"), "association", limit)
+
+
+def _spread_figures(name: str, _: DataType) -> dict[str, str]:
+    x = number_sql(name)
+    varies = f"min({x}) < max({x}) AND var_pop({x}) < double('inf')"
+    return {
+        "row_count": f"count({x})",
+        "mean": f"if({varies}, avg({x}), 0D)",
+        "squares": f"if({varies}, var_pop({x}) * count({x}), NULL)",
+    }
+
+
+def _squares_between(
+    df: DataFrame, categories: Sequence[str], means: Mapping[str, float]
+) -> DataFrame:
+    """One row per pair with the sum of squares ``explained`` by the categories' own means."""
+    names = {f"x{position}": name for position, name in enumerate(means)}
+    centred = (f"{number_sql(n)} - {double_sql(means[n])} AS {x}" for x, n in names.items())
+    by_category = rows_sql(
+        {"category_column": text_sql(name), "category": f"c{position}"}
+        for position, name in enumerate(categories)
+    )
+    by_number = rows_sql({"numeric_column": text_sql(n), "explained": x} for x, n in names.items())
+    return (
+        df.selectExpr(*_as_texts(df, categories), *centred)
+        .selectExpr(by_category, *names)
+        .groupBy("category_column", "category")
+        .agg(*(F.expr(f"try_divide(pow(sum({x}), 2), count({x})) AS {x}") for x in names))
+        .groupBy("category_column")
+        .agg(*(F.expr(f"sum({x}) AS {x}") for x in names))
+        .selectExpr("category_column", by_number)
+    )
 
 
 def feature_associations(
@@ -207,5 +210,5 @@ def _as_texts(df: DataFrame, columns: Sequence[str]) -> list[str]:
     return [f"string({value}) AS c{position}" for position, value in enumerate(values)]
 
 
-def _judged(pairs: DataFrame, figure: str, limit: float) -> DataFrame:
+def _with_verdict(pairs: DataFrame, figure: str, limit: float) -> DataFrame:
     return pairs.withColumn("passed", F.expr(f"(abs({figure}) > {double_sql(limit)}) IS NOT TRUE"))

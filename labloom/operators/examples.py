@@ -53,7 +53,7 @@ def row_losses(
     label: str,
     by: Sequence[str],
 ) -> DataFrame:
-    """Per group: ``raw_rows``, split into ``repeated``, ``unlabelled``, ``incomplete``, ``usable``."""
+    """Per group, how many ``raw_rows`` are repeated, unlabelled, incomplete or usable."""
     samples = features.groupBy(*keys).agg(
         *(F.first(name).alias(name) for name in by),
         F.count("*").alias("_copies"),

@@ -83,13 +83,11 @@ def as_groups(df: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def _memberships(df: DataFrame, attributes: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """One row for each row and attribute."""
-    groups = rows_sql(
-        {"attribute": text_sql(name), "group_value": group_value_sql(name, df.schema[name].dataType)}
-        for name in attributes
-    )
     if not attributes:
         return df.limit(0).selectExpr(*map(quoted, keep), "'' AS attribute", "'' AS group_value")
-    return df.selectExpr(*map(quoted, keep), groups)
+    values = {name: group_value_sql(name, df.schema[name].dataType) for name in attributes}
+    groups = ({"attribute": text_sql(name), "group_value": value} for name, value in values.items())
+    return df.selectExpr(*map(quoted, keep), rows_sql(groups))
 
 
 def group_confusion(
@@ -117,7 +115,8 @@ def class_confusion(
     codes = df.select(F.explode(F.array(label, prediction).cast("array<int>"))).dropna().distinct()
     classes = [row[0] for row in collect_bounded(codes, MAX_AUDITED_CLASSES, "classes")]
     matrix = _memberships(df, attributes, [label, prediction]).groupBy(*GROUP, label, prediction)
-    per_class = matrix.count().withColumn("class_code", F.explode(F.lit(classes).cast("array<int>")))
+    each_class = F.explode(F.lit(classes).cast("array<int>"))
+    per_class = matrix.count().withColumn("class_code", each_class)
     truth, said = ((F.col(name) == F.col("class_code")).cast("int") for name in (label, prediction))
     return per_class.groupBy("class_code", *GROUP).agg(
         *(
@@ -145,7 +144,7 @@ def add_rates(confusion: DataFrame, rates: Sequence[str]) -> DataFrame:
 
 
 def _with_summary(confusion: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add what a group is compared with: the ``base`` group, the ``total`` and the ``lowest`` rates.
+    """Add what a group is compared with: the ``base`` group, the ``total``, the ``lowest`` rates.
 
     The base group is the attribute's largest, ties going to the first by text.
     """
@@ -285,7 +284,7 @@ def _rest_share_sql(cell: str) -> str:
 
 
 def confusion_difference(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group and confusion cell: its share of the group, of everyone else, and the difference."""
+    """Per group and confusion cell: its share of the group, of all others, and the difference."""
     cells = rows_sql(
         {
             "label": str(label),
@@ -316,8 +315,9 @@ def metrics_by_group(confusion: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     return (
         confusion.selectExpr(*by, *GROUP, parts)
-        .selectExpr(*by, *GROUP, "control", f"{_count_sql(_ALL)} AS row_count", *_group_metrics_sql())
+        .withColumn("row_count", F.expr(_count_sql(_ALL)))
         .where("row_count > 0")
+        .selectExpr(*by, *GROUP, "control", "row_count", *_group_metrics_sql())
     )
 
 

@@ -38,11 +38,11 @@ class ColumnCheck:
     def columns_of(self, df: DataFrame) -> list[str]:
         return string_columns(df) if self.strings_only else df.columns
 
-    def judge(self, figures: DataFrame) -> DataFrame:
+    def conclude(self, figures: DataFrame) -> DataFrame:
         return figures.selectExpr("column_name", *self.results)
 
     def run(self, df: DataFrame) -> DataFrame:
-        return self.judge(profile(df, self.columns_of(df), self.figures))
+        return self.conclude(profile(df, self.columns_of(df), self.figures))
 
 
 def single_value() -> ColumnCheck:

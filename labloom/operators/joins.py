@@ -9,7 +9,7 @@ from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from labloom.functions.columns import quoted, sum_sql
 
-BROADCAST_BYTES = 64 * 2**20
+BROADCAST_BYTES = 16 * 2**20
 HOT_KEYS = 10_000
 COPIES_PER_CHUNK = 50_000
 
@@ -29,7 +29,7 @@ def _total_bytes(df: DataFrame) -> Column:
 def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of each key, for rows with many columns; copies go before the shuffle.
 
-    With text among the columns, keeping the row as one value is twice as fast as ``dropDuplicates``.
+    With text among the columns, keeping the row as one value is faster than ``dropDuplicates``.
     """
     others = [quoted(name) for name in df.columns if name not in keys]
     if not others:

@@ -70,15 +70,12 @@ def weighted_metrics(
     """
     rows = F.sum(copies) if copies else F.count("*")
     matrix = df.groupBy(*by, F.col(label).alias("_true"), F.col(prediction).alias("_said"))
-    sides = rows_sql(
-        [
-            {"_class": "_true", "actual": "n", "predicted": "0L", "hits": "if(_true = _said, n, 0)"},
-            {"_class": "_said", "actual": "0L", "predicted": "n", "hits": "0L"},
-        ]
-    )
+    hits = "if(_true = _said, n, 0)"
+    as_true = {"_class": "_true", "actual": "n", "predicted": "0L", "hits": hits}
+    as_said = {"_class": "_said", "actual": "0L", "predicted": "n", "hits": "0L"}
     per_class = (
         matrix.agg(rows.alias("n"))
-        .select(*by, F.expr(sides))
+        .select(*by, F.expr(rows_sql([as_true, as_said])))
         .groupBy(*by, "_class")
         .agg(*(F.sum(name).alias(name) for name in ("actual", "predicted", "hits")))
     )

@@ -5,7 +5,6 @@ size, each range runs its own window, and a small table carries the result of ea
 the groups that span several.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -19,7 +18,7 @@ from labloom.session import task_count
 
 RANGE = "_range"
 MIN_RANGE_ROWS = 16_384
-MAX_RANGE_ROWS = 4_000_000
+MAX_RANGE_ROWS = 500_000
 MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 1_000_000
@@ -52,9 +51,8 @@ class Ranges:
     def fit(cls, df: DataFrame, columns: Sequence[str], row_count: int) -> "Ranges":
         key_sql = struct_sql({f"k{i}": quoted(name) for i, name in enumerate(columns)})
         keys = df.selectExpr(f"{key_sql} AS key")
-        wanted = max(4 * task_count(df.sparkSession), math.ceil(row_count / MAX_RANGE_ROWS))
-        count = min(math.ceil(row_count / MIN_RANGE_ROWS), wanted, MAX_RANGES)
-        bounds = []
+        tasks = task_count(df.sparkSession, row_count, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
+        count, bounds = min(tasks, MAX_RANGES), []
         if count > 1:
             share = min(_SAMPLES_PER_RANGE * count, _MAX_SAMPLES) / row_count
             sample = keys.where(uniform(["key"], 0) < share)

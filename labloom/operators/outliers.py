@@ -35,9 +35,8 @@ def outlier_probabilities(
     ]
     points = rows.dropDuplicates(["key"]).selectExpr("key", f"array({', '.join(scaled)}) AS point")
     squares = "aggregate(distances, 0D, (total, distance) -> total + distance * distance)"
-    spreads = checkpoint(
-        nearest_neighbours(points, k).selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread")
-    )
+    found = nearest_neighbours(points, k)
+    spreads = checkpoint(found.selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread"))
 
     # A row can only be chosen by those around it on a curve, so no key of this join is hot.
     around = (

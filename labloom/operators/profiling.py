@@ -92,7 +92,7 @@ def detect_categorical(df: DataFrame, percent: float = 5) -> DataFrame:
 
 
 def detect_categorical_approx(df: DataFrame, percent: float = 5) -> DataFrame:
-    """Like :func:`detect_categorical`, but from a sketched ``distinct_estimate``, with no shuffle."""
+    """Like :func:`detect_categorical`, from a sketched ``distinct_estimate`` and no shuffle."""
 
     def figures(name: str, data_type: DataType) -> dict[str, str]:
         value = value_sql(name, data_type)

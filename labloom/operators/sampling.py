@@ -1,6 +1,7 @@
 """Samples, splits and class weights. Membership depends only on a row's key and the seed."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -14,6 +15,11 @@ from labloom.operators.rows import SPLIT_COLUMN, TEST, TRAIN
 MAX_EXTRACT_ROWS = 100_000
 CELL_BITS = 10
 SORTED_ROWS = 4_096
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def _rows_of_lowest(df: DataFrame, keys: Sequence[str], n: int, *order: Column) -> DataFrame:
@@ -66,34 +72,37 @@ def split_exact(
     if not 0 < test_size < 1:
         raise ValueError("The test size must lie between 0 and 1")
     drawn = ticket(keys, seed)
-    cell, shift, wanted = df, TICKET_BITS, None
-    while shift > 0:
-        shift = max(shift - CELL_BITS, 0)
-        counts = sorted(cell.groupBy(F.shiftright(drawn, shift)).count().collect())
-        if not counts:
-            return df.withColumn(SPLIT_COLUMN, F.lit(TRAIN))
-        if wanted is None:
-            wanted = math.ceil(Fraction(str(test_size)) * sum(rows for _, rows in counts))
-        for number, rows in counts:
-            if wanted <= rows:
-                cell = df.where(F.shiftright(drawn, shift) == number)
-                break
-            wanted -= rows
-        if rows <= SORTED_ROWS:
-            break
-
+    cell, wanted = _cell_at_share(df, drawn, Fraction(str(test_size)))
     place = F.struct(drawn.alias("_ticket"), *keys)
     lowest = cell.select(place.alias("place")).orderBy("place").limit(wanted)
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    exact_times["timestampNTZFormat"] = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-    frozen = lowest.agg(F.to_json(F.max("place"), exact_times)).first()[0]
-    last = F.from_json(F.lit(frozen), lowest.schema["place"].dataType, exact_times)
+    frozen = lowest.agg(F.to_json(F.max("place"), _EXACT_TIMES)).first()[0]
+    last = F.from_json(F.lit(frozen), lowest.schema["place"].dataType, _EXACT_TIMES)
     return df.withColumn(SPLIT_COLUMN, F.when(place <= last, TEST).otherwise(TRAIN))
 
 
+def _cell_at_share(df: DataFrame, drawn: Column, share: Fraction) -> tuple[DataFrame, int]:
+    """A few rows with adjacent tickets in which the lowest ``share`` ends, and after how many."""
+    cell, wanted = df, None
+    for shift in range(TICKET_BITS - CELL_BITS, -1, -CELL_BITS):
+        sizes = sorted(cell.groupBy(F.shiftright(drawn, shift)).count().collect())
+        ends = list(accumulate(size for _, size in sizes))
+        if not ends:
+            return cell, 0
+        wanted = wanted or math.ceil(share * ends[-1])
+        index = bisect_left(ends, wanted)
+        number, size = sizes[index]
+        cell, wanted = df.where(F.shiftright(drawn, shift) == number), wanted - (ends[index] - size)
+        if size <= SORTED_ROWS:
+            break
+    return cell, wanted
+
+
+def balancing_weight(rows: int, positives: int, label: str = "label") -> Column:
+    """The weight that gives the rows labelled 1 the same total as those labelled 0."""
+    return F.when(F.col(label) == 1, rows / positives - 1 if positives else 1.0).otherwise(1.0)
+
+
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
-    """Add a ``weight`` that gives the rows labelled 1 the same total as those labelled 0."""
-    positive = F.col(label) == 1
-    rows, positives = df.agg(F.count("*"), F.count_if(positive)).first()
-    weight = rows / positives - 1 if positives else 1.0
-    return df.withColumn("weight", F.when(positive, weight).otherwise(1.0))
+    """Add the :func:`balancing_weight` of these rows as ``weight``."""
+    rows, positives = df.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
+    return df.withColumn("weight", balancing_weight(rows, positives, label))

@@ -17,7 +17,9 @@ T = TypeVar("T")
 COLUMNS_AT_ONCE = 7
 
 
-def by_column_group(columns: Sequence[T], result_of: Callable[[Sequence[T]], DataFrame]) -> DataFrame:
+def by_column_group(
+    columns: Sequence[T], result_of: Callable[[Sequence[T]], DataFrame]
+) -> DataFrame:
     """The stacked results for small groups of ``columns``."""
     starts = range(0, len(columns), COLUMNS_AT_ONCE)
     return reduce(DataFrame.union, (result_of(columns[i : i + COLUMNS_AT_ONCE]) for i in starts))

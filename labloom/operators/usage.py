@@ -16,7 +16,9 @@ _TASK_END = "SparkListenerTaskEnd"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def compute_usage(logs: DataFrame, run: str = "job_run_id", line: str | None = "line_no") -> DataFrame:
+def compute_usage(
+    logs: DataFrame, run: str = "job_run_id", line: str | None = "line_no"
+) -> DataFrame:
     """Per run: its tasks, CPU seconds, peak memory and spilled bytes, from the column ``log_line``.
 
     Lines that are not one whole JSON object are counted as ``bad_lines``. A figure that is absent
@@ -42,13 +44,12 @@ def compute_usage(logs: DataFrame, run: str = "job_run_id", line: str | None = "
 
     # A long run on a large cluster can use more CPU nanoseconds than 64 bits hold.
     nanoseconds = total("sum(CAST(`Executor CPU Time` AS DECIMAL(28, 0)))").cast("double")
+    peak_bytes = total("max(coalesce(`Peak Execution Memory`, 0)) FILTER (WHERE is_task)")
     return figures.groupBy(run).agg(
         F.count_if("is_task").alias("tasks"),
         F.count_if("is_bad").alias("bad_lines"),
         (nanoseconds / 1e9).alias("cpu_seconds"),
-        (total("max(if(is_task, coalesce(`Peak Execution Memory`, 0), NULL))") / 2**20).alias(
-            "peak_memory_mib"
-        ),
+        (peak_bytes / 2**20).alias("peak_memory_mib"),
         total("sum(`Memory Bytes Spilled`)").alias("memory_spilled"),
         total("sum(`Disk Bytes Spilled`)").alias("disk_spilled"),
     )

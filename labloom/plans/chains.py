@@ -15,7 +15,6 @@ from labloom.plans.train import TRAIN_OUTPUT_ROLE, TrainingSpec, train
 from labloom.session import side_by_side
 from labloom.sources.batches import DEFAULT_BATCH_SIZE
 from labloom.sources.lineage import Lineage, summarize
-from labloom.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -89,7 +88,8 @@ def raw_to_model(
         if role not in finished:
             report = check_integrity(spark, raw, report_folder)
             verdicts, key = report.read("verdicts"), ["check_name", "subject"]
-            lineage.append(summarize(verdicts, role, role, key, location=report.location, inputs=[raw]))
+            summary = summarize(verdicts, role, role, key, location=report.location, inputs=[raw])
+            lineage.append(summary)
 
     checks = [
         partial(check, "feature_integrity", layers.raw_features),

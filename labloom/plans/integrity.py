@@ -64,21 +64,18 @@ def integrity_verdicts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     """
     numeric = [name for name in fractional_columns(df) if name not in categorical]
     free_text = [name for name in string_columns(df) if name not in categorical]
-    column, pair = F.col("column_name"), _pair("column_a", "column_b")
+    column = F.col("column_name")
+
+    def associations() -> DataFrame:
+        pairs = association.feature_associations(df, categorical, numeric)
+        return _verdicts(F.col("method"), F.concat_ws("|", "column_a", "column_b"), pairs)
+
     checks = [
         lambda: _column_checks(df),
         lambda: _verdicts("string_variants", column, _variant_counts(df)),
         lambda: _verdicts("string_length", column, integrity.string_length(df, free_text)),
         lambda: _verdicts("duplicate_rows", F.lit("*"), integrity.duplicate_rows(df)),
-        lambda: _verdicts("numeric_correlation", pair, association.numeric_correlation(df, numeric)),
-        lambda: _verdicts(
-            "categorical_association", pair, association.categorical_association(df, categorical)
-        ),
-        lambda: _verdicts(
-            "mixed_association",
-            _pair("category_column", "numeric_column"),
-            association.mixed_association(df, categorical, numeric),
-        ),
+        associations,
     ]
     found = side_by_side(df.sparkSession, [lambda c=check: c().collect() for check in checks])
     rows = [row.asDict() for verdicts in found for row in verdicts]
@@ -96,11 +93,11 @@ def _column_checks(df: DataFrame) -> DataFrame:
     measured = profile(df, None, *(check.figures for check in checks))
     figures = df.sparkSession.createDataFrame(measured.toArrow())
     column = F.col("column_name")
-    judged = (
-        _verdicts(check.name, column, check.judge(figures.where(column.isin(check.columns_of(df)))))
-        for check in checks
-    )
-    return reduce(DataFrame.unionByName, judged)
+    parts = []
+    for check in checks:
+        own = figures.where(column.isin(check.columns_of(df)))
+        parts.append(_verdicts(check.name, column, check.conclude(own)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _variant_counts(df: DataFrame) -> DataFrame:
@@ -114,11 +111,7 @@ def _variant_counts(df: DataFrame) -> DataFrame:
     return counted.withColumn("passed", F.col("variant_sets") == 0)
 
 
-def _pair(first: str, second: str) -> Column:
-    return F.concat_ws("|", F.least(first, second), F.greatest(first, second))
-
-
-def _verdicts(check_name: str, subject: Column, result: DataFrame) -> DataFrame:
+def _verdicts(check_name: str | Column, subject: Column, result: DataFrame) -> DataFrame:
     numbers = [field.name for field in result.schema if isinstance(field.dataType, NumericType)]
     figures = ", ".join(f"{text_sql(name)}, double({quoted(name)})" for name in numbers)
     return result.select(

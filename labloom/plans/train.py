@@ -128,13 +128,10 @@ def _examples(features: Table, labels: Table, spec: TrainingSpec) -> tuple[Holdo
     require_columns(label_rows, [*spec.keys, label, spec.label_window.column])
     row_id = ["id"] if "id" in feature_rows.columns else []
     columns = dict.fromkeys([*spec.keys, *row_id, *spec.features, *spec.keep])
-    examples = training_examples(
-        drop_incomplete_rows(spec.feature_window.apply(feature_rows), spec.features).select(*columns),
-        spec.label_window.apply(label_rows),
-        spec.keys,
-        label,
-        spec.label_time,
-    )
+    in_window = spec.feature_window.apply(feature_rows).select(*columns)
+    complete = drop_incomplete_rows(in_window, spec.features)
+    given = spec.label_window.apply(label_rows)
+    examples = training_examples(complete, given, spec.keys, label, spec.label_time)
     codes = labels.companion(CLASSES).read().select("code", "class_name")
     classes = [name for _, name in sorted(collect_bounded(codes, MAX_CLASSES, "classes"))]
     return Holdout.of(examples, spec.keys, spec.test_size, spec.seed), classes

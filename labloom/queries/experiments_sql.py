@@ -15,10 +15,12 @@ SELECT trial_id, search_id, trial, status, CASE WHEN isinf(loss) THEN 0 ELSE los
 FROM {_TRIALS}"""
 
 EARLY_STOP_POINTS = f"""
-WITH usable AS (SELECT search_id, trial, CASE WHEN isfinite(loss) THEN loss END AS loss FROM {_TRIALS}),
+WITH usable AS (
+    SELECT search_id, trial, CASE WHEN isfinite(loss) THEN loss END AS loss FROM {_TRIALS}),
 compared AS (
     SELECT *, min(loss) OVER (
-        PARTITION BY search_id ORDER BY trial ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+        PARTITION BY search_id ORDER BY trial
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
     FROM usable),
 streaks AS (
     SELECT *, sum((NOT coalesce(loss < best + 0.0001 * abs(best), false))::INT) OVER (
@@ -43,7 +45,8 @@ BEST_RUNS = """
 SELECT experiment_id, tags['data_experiment'] AS variant, run_id, metrics['f1_score'] AS f1_score,
     count(*) OVER (PARTITION BY experiment_id, variant) AS runs
 FROM experiment_runs WHERE variant IS NOT NULL AND NOT isnan(f1_score)
-QUALIFY row_number() OVER (PARTITION BY experiment_id, variant ORDER BY f1_score DESC, run_id) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY experiment_id, variant ORDER BY f1_score DESC, run_id) = 1"""
 
 RUN_COMPARISON = """
 SELECT run_id, experiment_id,
@@ -64,7 +67,8 @@ COMPUTE_USAGE = f"""
 WITH events AS MATERIALIZED (
     SELECT job_run_id, CASE WHEN try(json_type(log_line)) = 'OBJECT' THEN log_line END AS event
     FROM (SELECT DISTINCT * FROM task_logs)),
-typed AS (SELECT *, json_extract_string(event, '$.Event') = 'SparkListenerTaskEnd' AS is_task FROM events)
+typed AS (
+    SELECT *, json_extract_string(event, '$.Event') = 'SparkListenerTaskEnd' AS is_task FROM events)
 SELECT job_run_id, count(*) FILTER (is_task) AS tasks, count(*) FILTER (event IS NULL) AS bad_lines,
     sum({_figure("Executor CPU Time")}) / 1e9 AS cpu_seconds,
     max({_figure("Peak Execution Memory")}) / 1048576 AS peak_memory_mib,

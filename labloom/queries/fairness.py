@@ -78,7 +78,9 @@ def audit_detected_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which diagnoses each group misses or wrongly gets: every class against the rest."""
     cases = lab.read(spark, data_dir, "scored_cases")
-    confusion = fairness.class_confusion(cases, lab.AUDITED_ATTRIBUTES, "true_code", "predicted_code")
+    confusion = fairness.class_confusion(
+        cases, lab.AUDITED_ATTRIBUTES, label="true_code", prediction="predicted_code"
+    )
     compared = fairness.rates_vs_majority(confusion, ["tpr", "fpr"], by=["class_code"])
     return compared.drop("group_size", "base_group")
 
@@ -92,9 +94,8 @@ def _audited(spark: SparkSession, data_dir: str, target: str, **settings) -> Dat
 
 def classification_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disparities from the audit of the predicted diagnoses."""
-    return _audited(
-        spark, data_dir, "true_code", prediction="predicted_code", positive_classes=lab.FINDING_CODES
-    )
+    settings = {"prediction": "predicted_code", "positive_classes": lab.FINDING_CODES}
+    return _audited(spark, data_dir, "true_code", **settings)
 
 
 def regression_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ def _confusion(members: str, condition: str = "true") -> str:
 def _rates(confusion: str) -> str:
     """One row per group and metric, with its hits and trials and those of the base group."""
     return f"""(
-    WITH counts AS (SELECT *, sum(tp + fp) OVER (PARTITION BY attribute) AS flagged FROM {confusion}),
+    WITH counts AS (
+        SELECT *, sum(tp + fp) OVER (PARTITION BY attribute) AS flagged FROM {confusion}),
     spread AS (
         SELECT attribute, group_value, group_size,
             unnest(['tpr', 'fnr', 'tnr', 'fpr', 'precision', 'fdr', 'npv', 'for', 'pprev', 'ppr'])
@@ -136,7 +137,8 @@ WINDOW peers AS (PARTITION BY attribute {_LARGEST_FIRST})
 QUALIFY 100 * count(*) OVER (PARTITION BY attribute) <= 5 * (SELECT count(*) FROM scored_cases)"""
 
 PER_CLASS_AUDIT = f"""
-WITH classes AS (SELECT true_code AS code FROM scored_cases UNION SELECT predicted_code FROM scored_cases),
+WITH classes AS (
+    SELECT true_code AS code FROM scored_cases UNION SELECT predicted_code FROM scored_cases),
 judged AS (
     SELECT attribute, group_value, code::INT AS class_code,
         true_code = code AS truth, predicted_code = code AS said

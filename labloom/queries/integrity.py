@@ -116,7 +116,7 @@ def integrity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace.create(spark, "integrity")
 
     def verdicts(name: str) -> DataFrame:
-        report = check_integrity(spark, lab.register(space, data_dir, name), space.folder("reports"))
+        report = check_integrity(spark, lab.register(space, data_dir, name), space.root)
         return report.read("verdicts").select("check_name", "subject", "passed")
 
     return _for_raw_tables(spark, verdicts)

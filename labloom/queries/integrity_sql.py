@@ -122,7 +122,8 @@ def _numeric_correlation(numeric: str) -> str:
 
 def _categorical_association(categorical: str) -> str:
     return f"""
-    WITH chosen AS (SELECT table_name, column_name, row_no, value FROM detected WHERE {categorical}),
+    WITH chosen AS (
+        SELECT table_name, column_name, row_no, value FROM detected WHERE {categorical}),
     joint AS (
         SELECT table_name, a.column_name AS column_a, b.column_name AS column_b,
             a.value AS x, b.value AS y, count(*) AS n
@@ -167,7 +168,8 @@ def _mixed_association(categorical: str, numeric: str) -> str:
 
 
 def _of_blood_counts(check: str) -> str:
-    return f"WITH {_CELLS} SELECT * EXCLUDE (table_name) FROM ({check}) WHERE table_name <> 'diagnoses'"
+    return f"""
+    WITH {_CELLS} SELECT * EXCLUDE (table_name) FROM ({check}) WHERE table_name = 'blood_counts'"""
 
 
 _IS_MEASURE = f"""column_name IN ({each("'@'")})"""
@@ -206,7 +208,8 @@ SELECT *, {_DUPLICATE_VERDICT} FROM (
 
 INTEGRITY_VERDICTS = f"""
 WITH {_CELLS}
-SELECT table_name, 'single_value' AS check_name, column_name AS subject, passed FROM ({_SINGLE_VALUE})
+SELECT table_name, 'single_value' AS check_name, column_name AS subject, passed
+    FROM ({_SINGLE_VALUE})
 UNION ALL SELECT table_name, 'special_characters', column_name, passed FROM ({_SPECIAL_CHARACTERS})
 UNION ALL SELECT table_name, 'mixed_nulls', column_name, passed FROM ({_MIXED_NULLS})
 UNION ALL SELECT table_name, 'mixed_types', column_name, passed FROM ({_MIXED_TYPES})
@@ -223,5 +226,6 @@ UNION ALL SELECT table_name, 'numeric_correlation', column_a || '|' || column_b,
 UNION ALL SELECT table_name, 'categorical_association', column_a || '|' || column_b, passed
     FROM ({_categorical_association("is_categorical")})
 UNION ALL SELECT table_name, 'mixed_association',
-    least(category_column, numeric_column) || '|' || greatest(category_column, numeric_column), passed
+        least(category_column, numeric_column) || '|' || greatest(category_column, numeric_column),
+        passed
     FROM ({_mixed_association("is_categorical", _IS_NUMERIC)})"""

@@ -56,7 +56,8 @@ def predictions(models: str = LATEST_CLASSIFIER) -> str:
         FROM {SAMPLES} WHERE {COMPLETE}),
     model_classes AS (
         SELECT version_id, feature_names, unnest(range(len(classes))) AS code,
-            unnest(classes) AS class_name, unnest(intercepts) AS intercept, unnest(weights) AS weights
+            unnest(classes) AS class_name, unnest(intercepts) AS intercept,
+            unnest(weights) AS weights
         FROM {models}),
     terms AS (
         SELECT version_id, code, class_name, intercept,
@@ -69,7 +70,8 @@ def predictions(models: str = LATEST_CLASSIFIER) -> str:
     odds AS (
         SELECT *, exp(score - max(score) OVER (PARTITION BY sample_id, version_id)) AS odds
         FROM scores),
-    shares AS (SELECT *, odds / sum(odds) OVER (PARTITION BY sample_id, version_id) AS share FROM odds)
+    shares AS (
+        SELECT *, odds / sum(odds) OVER (PARTITION BY sample_id, version_id) AS share FROM odds)
     SELECT sample_id, model_name, version_no AS model_version,
         arg_min(code, (-score, code))::DOUBLE AS prediction,
         arg_min(class_name, (-score, code)) AS predicted_class,
@@ -103,7 +105,8 @@ def memberships(attributes: Iterable[str] = AUDITED_ATTRIBUTES) -> str:
     """Every scored case once per attribute, with its group and its yes-or-no outcomes."""
     template = """
         SELECT '@' AS attribute, coalesce(@::VARCHAR, '(missing)') AS group_value, dataset_type,
-            scored_at, true_code, predicted_code, true_code <> 0 AS truth, predicted_code <> 0 AS said
+            scored_at, true_code, predicted_code,
+            true_code <> 0 AS truth, predicted_code <> 0 AS said
         FROM scored_cases"""
     return f"({stacked(template, attributes)})"
 

@@ -10,4 +10,5 @@ SELECT DISTINCT sex, age_band, cutoff,
     tp / nullif(sum(positive) OVER whole, 0) AS tpr,
     fp / nullif(sum(1 - positive) OVER whole, 0) AS fpr
 FROM cases
-WINDOW whole AS (PARTITION BY sex, age_band), flagged AS (PARTITION BY sex, age_band ORDER BY cutoff)"""
+WINDOW whole AS (PARTITION BY sex, age_band),
+    flagged AS (PARTITION BY sex, age_band ORDER BY cutoff)"""

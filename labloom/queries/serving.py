@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labloom.frames import literal_frame
+from labloom.functions.columns import all_present
 from labloom.functions.dates import month_start
 from labloom.models.logistic import predicted_classes
 from labloom.operators import joins
@@ -30,7 +31,8 @@ def predict_with_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest version of every classifier, and how many samples it puts in each class."""
-    versions = latest_versions(lab.read(spark, data_dir, "model_versions").where("kind = 'logistic'"))
+    registry = lab.read(spark, data_dir, "model_versions")
+    versions = latest_versions(registry.where("kind = 'logistic'"))
     said = predicted_classes([version.model for version in versions])
     predictions = _complete_samples(spark, data_dir).select(F.posexplode(said))
     return predictions.groupBy(
@@ -46,8 +48,13 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     diagnoses = lab.read(spark, data_dir, "diagnoses")
     labels = current_labels(diagnoses, lab.SAMPLE_KEY, "diagnosis", "diagnosed_at")
     scored = lab.classifier(spark, data_dir).score(joins.attach(samples, labels, lab.SAMPLE_KEY))
-    agrees = (F.col("diagnosis") == F.col("predicted_class")).alias("agrees")
-    return scored.select(*lab.SAMPLE_KEY, *lab.MEASURES, "diagnosis", "predicted_class", agrees)
+    # A sample with any gap gets no prediction, even from a version that uses only some measures.
+    predicted = F.when(all_present(lab.MEASURES), F.col("predicted_class"))
+    return scored.select(
+        *(*lab.SAMPLE_KEY, *lab.MEASURES, "diagnosis"),
+        predicted.alias("predicted_class"),
+        (predicted == F.col("diagnosis")).alias("agrees"),
+    )
 
 
 def score_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +72,7 @@ def serving_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each classifier version's quality on all examples, and how often it differs from the latest."""
+    """Each version's quality on all examples, and how often it differs from the latest."""
     versions = all_versions(lab.read(spark, data_dir, "model_versions"), lab.CLASSIFIER)
     numbers = [version.number for version in versions]
     said = predicted_classes([version.model for version in versions])

@@ -71,7 +71,8 @@ SELECT part AS version_no, coalesce(row_count, 0) AS examples, accuracy, f1,
     coalesce(changed, 0) AS changed
 FROM (SELECT version_no AS part FROM {CLASSIFIERS})
 LEFT JOIN {weighted_metrics("SELECT * FROM judged")} USING (part)
-LEFT JOIN (SELECT part, count(*) FILTER (differs) AS changed FROM judged GROUP BY part) USING (part)"""
+LEFT JOIN (SELECT part, count(*) FILTER (differs) AS changed FROM judged GROUP BY part)
+    USING (part)"""
 
 SCORED_BATCHES = f"""
 SELECT sample_id, id, {batch_start("n")} AS batch_start, mean_wbc_rbc, std_wbc_rbc,

@@ -62,7 +62,7 @@ def holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_trials(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trials of a search for the classifier's penalty and intercept, read from its report."""
     space = Workspace.create(spark, "tune")
-    _, report = tune(spark, *_prepared_views(space, data_dir), space.folder("reports"), SPEC, SEARCH)
+    _, report = tune(spark, *_prepared_views(space, data_dir), space.root, SPEC, SEARCH)
     return report.read("summary").withColumnRenamed("holdout_rows", "test_rows")
 
 

@@ -1,5 +1,6 @@
 """Session defaults, and running independent Spark jobs side by side."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -33,14 +34,20 @@ def on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks to spread work over when it is heavy on CPU rather than on bytes."""
+def slot_count(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy, also one that has yet to grow."""
     cores = spark.sparkContext.defaultParallelism
     if on_one_machine(spark):
         return cores
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def task_count(spark: SparkSession, rows: int, min_task_rows: int, max_task_rows: int) -> int:
+    """One task per slot, unless that would make tasks too small to pay or too large to fit."""
+    wanted = max(slot_count(spark), math.ceil(rows / max_task_rows))
+    return max(1, min(wanted, math.ceil(rows / min_task_rows)))
+
+
 def side_by_side(
     spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int | None = None
 ) -> list[T]:

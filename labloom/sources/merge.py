@@ -48,5 +48,6 @@ def upsert(rows: DataFrame, table: Table, keys: Sequence[str], time: str, period
     rows = checkpoint(rows)
     touched = rows.agg(F.collect_set(period)).first()[0]
     if stored is not None:
-        rows = latest_per_key(rows.unionByName(stored.where(F.col(period).isin(touched))), keys, time)
+        neighbours = stored.where(F.col(period).isin(touched))
+        rows = latest_per_key(rows.unionByName(neighbours), keys, time)
     table.put_partitions(rows, period, touched)

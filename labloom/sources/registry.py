@@ -112,7 +112,9 @@ class Registry:
             self.nodes.put_partition(nodes.to(StructType.fromDDL(NODE_SCHEMA)), upload=0)
         self.versions.add_partition(versions.to(StructType.fromDDL(VERSION_SCHEMA)), publication=0)
 
-    def publish(self, name: str, model: Model, provenance: Provenance = Provenance()) -> ModelVersion:
+    def publish(
+        self, name: str, model: Model, provenance: Provenance = Provenance()
+    ) -> ModelVersion:
         """Add the next version of ``name``, unless the same run has added one already.
 
         The version's row appears last and at once, so a half-written version is never found. Of
@@ -125,8 +127,9 @@ class Registry:
             last_number, repeated = stored.agg(F.max("version_no"), F.bool_or(same_run)).first()
             if repeated:
                 return latest_version(stored.where(same_run), name, self._node_rows())
+        version = ModelVersion(name, (last_number or 0) + 1, model)
         # A random id keeps the nodes of a publisher that stopped or lost from being adopted.
-        version, version_id = ModelVersion(name, (last_number or 0) + 1, model), secrets.randbits(63)
+        version_id = secrets.randbits(63)
         if isinstance(model, BoostedModel):
             self.nodes.add_partition(_node_frame(self.spark, model, version_id), upload=version_id)
         row = _version_frame(self.spark, version, version_id, provenance)

@@ -38,7 +38,8 @@ def stream_scores_with_labels(
     remembered in ``<target>_predictions`` and ``<target>_labels``, where a batch looks up only
     its own keys.
     """
-    predictions = model.predictions(feature_inbox.read(spark)).select(*keys, *keep, "predicted_class")
+    scored = model.predictions(feature_inbox.read(spark))
+    predictions = scored.select(*keys, *keep, "predicted_class")
     labels, label_keys = label_inbox.read(spark), [*keys, time]
     both = predictions.withColumn("_is_label", F.lit(False)).unionByName(
         labels.dropna(subset=[*label_keys, label]).withColumn("_is_label", F.lit(True)),

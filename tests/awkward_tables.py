@@ -77,9 +77,9 @@ def _blood_counts(first: dict) -> list[dict]:
 def _diagnoses(_: dict) -> list[dict]:
     histories = {0: ["iron_low", "", None], 1: [None], 5: ["Zebra"], 8: ["～"], 9: ["\U0001f9ea"]}
     return [
-        {"sample_id": sample, "diagnosis": text, "diagnosed_at": MAY + timedelta(microseconds=order)}
+        {"sample_id": sample, "diagnosis": text, "diagnosed_at": MAY + timedelta(microseconds=n)}
         for sample, texts in histories.items()
-        for order, text in enumerate(texts)
+        for n, text in enumerate(texts)
     ]
 
 

@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from labloom import session
 from labloom.frames import literal_frame
 from labloom.operators import joins, ordering, sampling
-from labloom.session import build_session
 from labloom.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 from tests.support import data_dir
@@ -26,9 +26,9 @@ def spark(tmp_path_factory) -> SparkSession:
         # No result may depend on the session's time zone, so it is far from UTC.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("tests", settings)
-    session.sparkContext.setLogLevel("OFF")
-    return session
+    spark = session.build_session("tests", settings)
+    spark.sparkContext.setLogLevel("OFF")
+    return spark
 
 
 @pytest.fixture(scope="session")
@@ -68,6 +68,7 @@ def space(spark) -> Workspace:
 def as_if_large(monkeypatch) -> None:
     """Lower the size limits, so that a few hundred rows take the paths meant for billions."""
     monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 60)
+    monkeypatch.setattr(session, "slot_count", lambda _: 12)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 7)

@@ -21,6 +21,7 @@ from labloom.sources.registry import Registry
 from labloom.sources.tables import Table
 from tests.support import rows_of, to_pandas
 
+PAIR = ["a", "b"]
 SPEC = TrainingSpec(["key"], ["a", "mean_a_b"], "grade", label_time="at")
 
 
@@ -44,8 +45,8 @@ def with_ids(spark, space):
     """Makes the source hold the ids from 1 up to a given one."""
 
     def grow(last_id: int) -> str:
-        rows = spark.range(1, last_id + 1).selectExpr("id", "10 * id AS key", "id - 4D AS a", "1D AS b")
-        return space.view("source", rows)
+        columns = "id", "10 * id AS key", "id - 4D AS a", "1D AS b"
+        return space.view("source", spark.range(1, last_id + 1).selectExpr(*columns))
 
     return grow
 
@@ -54,7 +55,9 @@ def with_ids(spark, space):
 def test_ingestion_loads_each_key_once_across_stops_and_reruns(spark, space, request, large):
     if large:
         request.getfixturevalue("as_if_large")
-    raw = spark.range(400).selectExpr("id DIV 2 AS key", "7 AS id", "'x' AS date", "string(key) AS text")
+    raw = spark.range(400).selectExpr(
+        "id DIV 2 AS key", "7 AS id", "'x' AS date", "string(key) AS text"
+    )
     target, july = space.table("ingested"), datetime(2024, 7, 1, tzinfo=UTC)
     assert ingest(spark, space.view("raw", raw.where("key % 2 = 1")), target, ["key"], july) == 100
     whole = space.view("raw", raw)
@@ -82,7 +85,7 @@ def test_a_short_batch_moves_the_cursor_only_past_what_it_read(spark, space, wit
     target = Table(spark, space.table("prepared"))
 
     def run(last_id: int) -> tuple[bool, int]:
-        wrote = prepare_features(spark, with_ids(last_id), target.name, ["key"], "ab", batch_size=5)
+        wrote = prepare_features(spark, with_ids(last_id), target.name, ["key"], PAIR, batch_size=5)
         return wrote, read_cursor(target)
 
     assert run(0) == (False, 0) and target.read().inputFiles() == []
@@ -93,7 +96,7 @@ def test_a_short_batch_moves_the_cursor_only_past_what_it_read(spark, space, wit
 
 
 def test_a_table_without_a_readable_cursor_is_an_error(spark, space, with_ids):
-    run = partial(prepare_features, spark, with_ids(3), space.table("prepared"), ["key"], "ab")
+    run = partial(prepare_features, spark, with_ids(3), space.table("prepared"), ["key"], PAIR)
     run()
     with pytest.raises(CursorError):
         run(batch_size=5)
@@ -109,7 +112,8 @@ def test_label_batches_keep_their_codes_and_repeat_nothing_after_a_stop(spark, s
     with stopping_before_publishing(target):
         run(source(first))
     run(source([*first, "a", "a", "unseen"]), max_batches=None)
-    assert rows_of(spark.table(target), "id", "grade_code") == [(1, 0), (2, 0), (4, 1), (5, 1), (6, 1)]
+    codes = rows_of(spark.table(target), "id", "grade_code")
+    assert codes == [(1, 0), (2, 0), (4, 1), (5, 1), (6, 1)]
     assert rows_of(spark.table(f"{target}_quarantine"), "id", "grade") == [(3, None), (7, "unseen")]
 
 
@@ -135,14 +139,16 @@ def test_a_new_model_scores_only_new_rows(spark, space, with_ids):
 @pytest.fixture
 def layers(spark, space) -> chains.TrainingLayers:
     features = spark.range(120).selectExpr("id % 100 AS key", "double(key) AS a", "sin(key) AS b")
-    labels = spark.range(90).selectExpr("id AS key", "if(id < 60, 'low', 'high') AS grade", "id AS at")
+    grade = "if(id < 60, 'low', 'high') AS grade"
+    labels = spark.range(90).selectExpr("id AS key", grade, "id AS at")
     names = {name: space.table(name) for name in chains.TrainingLayers.__annotations__}
-    raw = {"raw_features": space.view("features", features), "raw_labels": space.view("labels", labels)}
-    return chains.TrainingLayers(**names | raw)
+    names["raw_features"] = space.view("features", features)
+    names["raw_labels"] = space.view("labels", labels)
+    return chains.TrainingLayers(**names)
 
 
 def test_a_restarted_chain_repeats_no_stage_and_publishes_once(spark, space, layers):
-    run = partial(chains.raw_to_model, spark, layers, "model", SPEC, "ab", space.folder("reports"), "june")
+    run = partial(chains.raw_to_model, spark, layers, "model", SPEC, PAIR, space.root, "june")
     run(stop_before_training=True)
     assert not Table(spark, layers.registry).exists()
     with stopping_before_publishing(layers.lineage):
@@ -164,11 +170,11 @@ def test_a_restarted_chain_repeats_no_stage_and_publishes_once(spark, space, lay
 def test_training_records_its_window_and_search_and_reloads_the_same(spark, space, layers):
     ingest(spark, layers.raw_features, layers.ingested_features, ["key"])
     ingest(spark, layers.raw_labels, layers.ingested_labels, ["key", "at"])
-    prepare_features(spark, layers.ingested_features, layers.prepared_features, ["key"], "ab")
+    prepare_features(spark, layers.ingested_features, layers.prepared_features, ["key"], PAIR)
     prepare_labels(spark, layers.ingested_labels, layers.prepared_labels, ["key", "at"], "grade")
-    spec, search = replace(SPEC, label_window=TimeWindow("at", 10, 79)), Search({"c": [2.0, 3.0]}, 2)
+    spec = replace(SPEC, label_window=TimeWindow("at", 10, 79))
     tables = layers.prepared_features, layers.prepared_labels, layers.train_output, layers.registry
-    train(spark, *tables, "model", spec, search=search)
+    train(spark, *tables, "model", spec, search=Search({"c": [2.0, 3.0]}, trials=2))
 
     version, output = spark.table(layers.registry).first(), spark.table(layers.train_output)
     details = json.loads(version.details)
@@ -192,17 +198,19 @@ def test_the_classifier_predicts_diagnoses_that_it_has_not_seen(spark, small_dir
 
 def test_a_retrained_version_scores_labelled_and_unlabelled_samples(spark, small_dir):
     scored = to_pandas(training.retrain_publish_score(spark, small_dir))
-    versions = lab.read(spark, small_dir, "model_versions").where(f"model_name = '{lab.CLASSIFIER}'")
-    assert set(scored.model_version) == {versions.selectExpr("max(version_no) + 1").first()[0]}
+    versions = to_pandas(lab.read(spark, small_dir, "model_versions")).set_index("model_name")
+    assert set(scored.model_version) == {versions.version_no[lab.CLASSIFIER].max() + 1}
     assert len(scored) == lab.samples(spark, small_dir, *lab.MEASURES).dropna().count()
     labelled = scored.dropna()
-    assert len(labelled) < len(scored) and (labelled.predicted_class == labelled.diagnosis).mean() > 0.8
+    assert len(labelled) < len(scored)
+    assert (labelled.predicted_class == labelled.diagnosis).mean() > 0.8
 
 
 def test_the_laboratorys_chain_accounts_for_every_row(spark, small_dir):
     sizes = to_pandas(training.raw_to_model(spark, small_dir)).set_index("layer")
     diagnoses = lab.read(spark, small_dir, "diagnoses").distinct()
-    samples, examples = lab.samples(spark, small_dir).count(), lab.examples(spark, small_dir).count()
+    samples = lab.samples(spark, small_dir).count()
+    examples = lab.examples(spark, small_dir).count()
     assert sizes.row_count.to_dict() == {
         "ingested_features": samples,
         "prepared_features": samples,

@@ -29,7 +29,7 @@ def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space,
     assert run("train", f"search={json.dumps(one_trial)}") == "count_classifier version 1"
     run("serve")
     assert spark.table("lab.scores").count() == samples.dropna().count()
-    assert rows_of(spark.table("lab.ingested_counts").select("load_ms").distinct()) == [(1748736000000,)]
+    assert set(rows_of(spark.table("lab.ingested_counts"), "load_ms")) == {(1748736000000,)}
 
     output = Table(spark, "lab.train_output").location()
     report = run("audit", f"location={output}", f"report_folder={space.root}", "sensitive=lab_id")

@@ -104,7 +104,7 @@ def matrix(explained) -> pd.DataFrame:
     return explained.pivot(index="case_id", columns="feature", values="attribution")
 
 
-def test_attributions_lead_from_the_base_value_to_the_probability(spark, medium_dir, explained, matrix):
+def test_attributions_lead_from_base_value_to_probability(spark, medium_dir, explained, matrix):
     scored = to_pandas(serving.score_boosted_trees(spark, medium_dir)).groupby("case_id").first()
     background = to_pandas(lab.cases(spark, medium_dir, "train")).case_id.nsmallest(100)
     base_value = scored.probability[background].mean()

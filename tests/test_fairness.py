@@ -1,7 +1,6 @@
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from labloom.models.boosting import BoostingParams
 from labloom.operators import equalized_odds, experiments, fairness
@@ -56,7 +55,10 @@ def test_numbers_name_their_groups_without_decimals(frame):
 
 def test_an_audit_reads_any_format_and_detects_its_attributes(spark, space):
     scored = spark.range(200).selectExpr(
-        "id / 7 AS dose", "id % 2 AS site", "int(id % 3 = 0) AS ill", "int(id % 4 = 0) AS prediction"
+        "id / 7 AS dose",
+        "id % 2 AS site",
+        "int(id % 3 = 0) AS ill",
+        "int(id % 4 = 0) AS prediction",
     )
     scored.write.csv(space.folder("scored"), header=True)
     report = audit_fairness(
@@ -87,7 +89,7 @@ def test_an_audit_rejects_absent_columns_and_unnamed_positives(spark, space, sma
 def _train_cases(spark, folder: str) -> pd.DataFrame:
     """The train cases of the groups that have both labels."""
     rows = lab.outcomes(spark, folder).where("dataset_type = 'train'")
-    cases = to_pandas(rows.select("case_id", *GROUP, "label", F.col("probability")[0].alias("score")))
+    cases = to_pandas(rows.selectExpr("case_id", *GROUP, "label", "probability[0] AS score"))
     cases = cases.drop_duplicates().fillna("(missing)")
     return cases[cases.groupby(GROUP).label.transform("nunique") == 2]
 
@@ -118,12 +120,14 @@ def _assert_equal_odds_at_best_accuracy(cases: pd.DataFrame) -> None:
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_rules_give_all_groups_the_same_rates(spark, request, as_if_large, folder):
     folder = request.getfixturevalue(folder)
-    rules, cases = to_pandas(mitigation.equalized_odds_fit(spark, folder)), _train_cases(spark, folder)
+    rules = to_pandas(mitigation.equalized_odds_fit(spark, folder))
+    cases = _train_cases(spark, folder)
     assert rules.cases.sum() == len(cases) and rules.positives.sum() == cases.label.sum()
     assert rules[["mix", "ignore_share", "coin"]].stack().between(0, 1).all()
     assert (rules.cutoff_low <= rules.cutoff_high).all()
     ruled = cases.merge(rules, on=GROUP)
-    by_score = np.select([ruled.score <= ruled.cutoff_low, ruled.score <= ruled.cutoff_high], [1, ruled.mix])
+    bands = [ruled.score <= ruled.cutoff_low, ruled.score <= ruled.cutoff_high]
+    by_score = np.select(bands, [1, ruled.mix])
     ruled["chance"] = ruled.ignore_share * ruled.coin + (1 - ruled.ignore_share) * by_score
     _assert_equal_odds_at_best_accuracy(ruled)
     np.testing.assert_allclose(ruled.groupby("label").chance.mean(), [rules.fpr[0], rules.tpr[0]])
@@ -142,7 +146,8 @@ def test_predictions_are_drawn_with_the_fitted_chances(spark, awkward_dir):
 
 def test_a_useless_score_leaves_only_the_majority_guess(frame):
     rows = [(group, 0.5, label) for group in "ab" for label in (0, 1, 1)]
-    rules = equalized_odds.fit_rules(frame("g string, score double, label int", rows), ["g"], "score")
+    df = frame("g string, score double, label int", rows)
+    rules = equalized_odds.fit_rules(df, ["g"], "score")
     assert rows_of(rules, "g", "tpr", "fpr") == [("a", 1.0, 1.0), ("b", 1.0, 1.0)]
 
 

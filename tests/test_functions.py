@@ -59,7 +59,7 @@ def test_doubles_and_names_survive_as_sql(spark):
 
 def test_draws_are_uniform_and_independent_between_seeds(spark):
     draws = spark.range(20_000).select(uniform(["id"], 1).alias("a"), uniform(["id"], 2).alias("b"))
-    low, high, mean, correlation = draws.selectExpr("min(a)", "max(a)", "avg(a)", "corr(a, b)").first()
+    low, high, mean = draws.selectExpr("min(a)", "max(a)", "avg(a)").first()
     assert 0 <= low < 0.001 and 0.999 < high < 1
     assert mean == pytest.approx(0.5, abs=0.01)
-    assert abs(correlation) < 0.03
+    assert abs(draws.corr("a", "b")) < 0.03

@@ -16,8 +16,8 @@ from tests.support import rows_of, run_sql, to_pandas
 def test_a_column_is_categorical_up_to_five_per_cent_distinct_values(frame):
     at, day = datetime(2024, 1, 1, tzinfo=UTC), date(2024, 1, 1)
     rows = [
-        (str(i % 5), str(i % 5) if i else None, float(i % 2), i % 2 / 2, Decimal(i % 2) / 2, at, day)
-        for i in range(100)
+        (str(i % 5), str(i % 5) if i else None, float(odd), odd / 2, Decimal(odd) / 2, at, day)
+        for i, odd in enumerate([0, 1] * 50)
     ]
     schema = """five string, six string, whole double, halves double, cents decimal(3, 2),
         at timestamp, day date"""
@@ -41,7 +41,8 @@ def test_constant_and_empty_columns_have_no_association(frame):
         ("cubed", "x", 9, pytest.approx(-1), False),
         ("one", "x", 9, None, True),
     ]
-    assert rows_of(association.numeric_correlation(df, ["x", "gaps"])) == [("gaps", "x", 0, None, True)]
+    without_rows = association.numeric_correlation(df, ["x", "gaps"])
+    assert rows_of(without_rows) == [("gaps", "x", 0, None, True)]
     assert rows_of(association.categorical_association(df, ["b", "a"])) == [("a", "b", None, True)]
     assert rows_of(association.mixed_association(df, ["a"], ["x", "one", "gaps"])) == [
         ("a", "gaps", 0, None, True),
@@ -114,11 +115,12 @@ def test_the_suite_runs_on_an_empty_table(spark, space, flawed):
     assert set(rows_of(failed, "check_name")) == {("single_value",)}
 
 
-def test_outlier_probabilities_follow_from_nearly_nearest_neighbours(spark, medium_dir, as_if_large):
+def test_outlier_scores_follow_from_nearly_nearest_neighbours(spark, medium_dir, as_if_large):
     found = to_pandas(queries.check_outlier_rows(spark, medium_dir)).set_index("sample_id")
-    samples = to_pandas(lab.samples(spark, medium_dir, *lab.MEASURES)).dropna().set_index("sample_id")
+    complete = lab.samples(spark, medium_dir, *lab.MEASURES).dropna()
+    samples = to_pandas(complete).set_index("sample_id")
     assert sorted(found.index) == sorted(samples.index)
-    points = ((samples - samples.min()) / (samples.max() - samples.min())).loc[found.index].to_numpy()
+    points = (samples.loc[found.index] / (samples.max() - samples.min())).to_numpy()
     listed = found.index.get_indexer(np.concatenate(found.neighbours.tolist())).reshape(-1, 10)
     assert all(len({own, *others}) == 11 for own, others in enumerate(listed))
 
@@ -139,7 +141,8 @@ def test_outlier_probabilities_follow_from_nearly_nearest_neighbours(spark, medi
 def test_a_planted_outlier_scores_highest_among_many_identical_rows(frame, as_if_large):
     rng = np.random.default_rng(0)
     rows = [(f"same {i}", 0.5, 0.5, 1.0) for i in range(200)]
-    rows += [(f"near {i}", *rng.random(2).tolist(), 1.0) for i in range(200)] + [("far", 9.0, 9.0, 1.0)]
+    rows += [(f"near {i}", *rng.random(2).tolist(), 1.0) for i in range(200)]
+    rows += [("far", 9.0, 9.0, 1.0)]
     df = frame("name string, x double, y double, constant double", rows)
     found = to_pandas(outlier_probabilities(df, "name", ["x", "y", "constant"])).set_index("name")
     assert found.outlier_probability.idxmax() == "far"

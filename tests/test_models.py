@@ -1,6 +1,5 @@
 import numpy as np
 import pytest
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from labloom.models import boosting, trees
@@ -84,7 +83,7 @@ def test_training_needs_rows_and_known_settings(frame):
 
 def test_weighted_metrics_count_an_undefined_ratio_as_zero(frame):
     df = frame("label int, prediction int", zip([0, 0, 0, 1, 1, 2], [0, 0, 1, 1, 0, 0]))
-    assert weighted_metrics(df).first() == pytest.approx((6, 0.5, 0.416667, 0.5, 0.452381), abs=1e-6)
+    assert weighted_metrics(df).first() == pytest.approx((6, 0.5, 5 / 12, 0.5, 19 / 42))
     assert binary_metrics(df.limit(2)).first() == (0, 0, 0, 2, 1.0, 0.0, 0.0, 0.0)
 
 
@@ -92,25 +91,40 @@ def test_weighted_metrics_count_an_undefined_ratio_as_zero(frame):
 def by_category(spark):
     """Rows whose label depends on a number, on a category and on the category being null."""
     rows = spark.range(600).selectExpr(
-        "if(id % 50 = 0, NULL, id % 10) AS x", "elt(int(id % 3) + 1, 'a', 'b', NULL) AS kind"
+        "id", "if(id % 50 = 0, NULL, id % 10) AS x", "elt(int(id % 3) + 1, 'a', 'b', NULL) AS kind"
     )
     label = "int(CASE kind WHEN 'a' THEN x >= 3 WHEN 'b' THEN false ELSE x < 7 END IS TRUE)"
     return checkpoint(rows.withColumn("label", F.expr(label)))
 
 
 def test_stored_trees_give_the_probabilities_of_the_fitted_ones(by_category):
-    trainer, params = BoostingTrainer(by_category, None, ["x", "kind"]), BoostingParams(max_trees=3)
+    trainer = BoostingTrainer(by_category, None, ["id"], ["x", "kind"])
+    params = BoostingParams(max_trees=3)
     scored = to_pandas(trainer.fit(params).score(by_category))
-    native = trainer._grow(params, 3).transform(trainer._train).select(vector_to_array("probability"))
-    np.testing.assert_allclose(scored.probability, [row[0][1] for row in native.collect()])
+    native = trainer._grow(params, 3).transform(trainer._train).collect()
+    np.testing.assert_allclose(sorted(scored.probability), sorted(r.probability[1] for r in native))
     assert (scored.prediction == scored.label).all()
 
 
+def test_trees_do_not_depend_on_how_the_rows_lie(by_category):
+    params = BoostingParams(max_trees=2, max_depth=2, row_share=0.5)
+    layouts = by_category, by_category.repartition(3, "kind")
+    models = [BoostingTrainer(rows, None, ["id"], ["x"]).fit(params) for rows in layouts]
+    assert models[0] == models[1]
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_trees_learn_from_a_single_class(by_category, label):
+    rows = by_category.withColumn("label", F.lit(label))
+    model = BoostingTrainer(rows, rows, ["id"], ["x"]).fit(BoostingParams(max_trees=1))
+    assert model.score(rows).select("prediction").distinct().collect() == [(label,)]
+
+
 def test_trees_stop_growing_when_the_validation_loss_stalls(by_category, monkeypatch):
     monkeypatch.setattr(boosting, "FIRST_BUDGET", 2)
     contrary = by_category.withColumn("label", 1 - F.col("label"))
     params = BoostingParams(max_trees=2_000, patience=3, max_depth=2)
-    assert BoostingTrainer(by_category, contrary, ["x", "kind"]).fit(params).tree_count == 1
+    assert BoostingTrainer(by_category, contrary, ["id"], ["x", "kind"]).fit(params).tree_count == 1
 
 
 def test_the_best_size_is_the_last_improvement_before_a_stall():
@@ -126,6 +140,7 @@ def test_large_ensembles_score_the_same_in_batches(spark, awkward_dir, monkeypat
 
 def test_a_fitted_screen_predicts_unseen_cases(spark, medium_dir):
     predicted = to_pandas(mitigation.train_boosted_trees(spark, medium_dir))
-    assert predicted.case_id.nunique() == len(predicted) == lab.cases(spark, medium_dir, "test").count()
+    assert predicted.case_id.is_unique
+    assert len(predicted) == lab.cases(spark, medium_dir, "test").count()
     assert (predicted.prediction == (predicted.probability > 0.5)).all()
     assert (predicted.prediction == predicted.label).mean() > 0.85

@@ -31,7 +31,8 @@ def test_a_draw_depends_on_the_seed_and_not_on_the_layout(spark, draw):
 def test_an_exact_split_has_exact_sizes(spark, as_if_large, rows, test_size, test_rows):
     df = spark.range(rows).selectExpr("string(id DIV 2) AS name", "timestamp_micros(id) AS at")
     tagged = sampling.split_exact(df, ["name", "at"], test_size)
-    assert tagged.selectExpr("count(*)", "count_if(dataset_type = 'test')").first() == (rows, test_rows)
+    sizes = tagged.selectExpr("count(*)", "count_if(dataset_type = 'test')")
+    assert sizes.first() == (rows, test_rows)
 
 
 def test_a_random_split_takes_any_weights(spark):
@@ -59,12 +60,14 @@ def test_drawn_cases_are_distinct_test_cases_from_the_whole_range(spark, medium_
     test = to_pandas(lab.cases(spark, medium_dir, "test")).case_id
     assert drawn.nunique() == len(drawn) == 500 and drawn.isin(test).all()
     assert abs((drawn < test.median()).sum() - 250) < 50
-    assert queries.sample_n(spark, awkward_dir).count() == lab.cases(spark, awkward_dir, "test").count()
+    fewer = lab.cases(spark, awkward_dir, "test").count()
+    assert queries.sample_n(spark, awkward_dir).count() == fewer < 500
 
 
 def test_both_splits_tag_each_sample_once(spark, awkward_dir):
     count = lab.samples(spark, awkward_dir).count()
-    loose, exact = (to_pandas(q(spark, awkward_dir)) for q in (queries.split_random, queries.split_exact))
+    loose = to_pandas(queries.split_random(spark, awkward_dir))
+    exact = to_pandas(queries.split_exact(spark, awkward_dir))
     for tagged in (loose, exact):
         assert tagged.sample_id.nunique() == len(tagged) == count
     assert abs((loose.dataset_type == "test").sum() - count / 5) <= 2 * math.sqrt(count)

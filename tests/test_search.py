@@ -4,8 +4,8 @@ import pytest
 
 from labloom.models.search import LogRange, Search, SearchResult, run_trials, stop_trial
 from labloom.operators import experiments
-from labloom.operators.metrics import METRICS
-from labloom.plans.tune import Holdout, binary_scores, search_logistic
+from labloom.operators.metrics import METRICS, binary_scores
+from labloom.plans.tune import Holdout, search_logistic
 from labloom.queries import lab, mitigation, training
 from labloom.sources.tracking import trial_records
 from tests.support import rows_of, to_pandas
@@ -60,15 +60,18 @@ def test_recorded_trials_give_the_same_answers_as_the_live_search(spark):
 
 def test_the_stopping_rule_on_tables_equals_the_live_one(frame):
     rng = random.Random(0)
-    searches = [[-rng.choice([0.5, 0.49999, rng.random() / 2] * 2 + [0.1] * 20) for _ in range(25)] for _ in range(40)]
-    rows = [(s, 100 * s + t, t, loss) for s, losses in enumerate(searches) for t, loss in enumerate(losses)]
+    scores = [0.5, 0.49999, 0.4999, 0.3, 0.2, *[0.1] * 10]
+    searches = [[-score for score in rng.choices(scores, k=25)] for _ in range(40)]
+    rows = [(s, 100 * s + t, t, searches[s][t]) for s in range(40) for t in range(25)]
     trials = frame("search_id int, trial_id int, started_at int, loss double", rows)
     stops = rows_of(experiments.early_stop_point(trials), "search_id", "stop_trial")
     assert stops == [(s, stop_trial(losses)) for s, losses in enumerate(searches)]
 
 
 def test_with_two_classes_a_search_judges_by_the_positive_one(spark):
-    rows = spark.range(300).selectExpr("id", "id % 30 + 9 * sin(id) AS x", "int(id % 30 > 22) AS label")
+    rows = spark.range(300).selectExpr(
+        "id", "id % 30 + 9 * sin(id) AS x", "int(id % 30 > 22) AS label"
+    )
     holdout = Holdout.of(rows, ["id"])
     best = search_logistic(holdout, ["x"], "label", Search({"c": [0.5, 2.0]}, trials=1)).best
     assert best.metrics == binary_scores(best.model.score(holdout.held_out))

@@ -65,12 +65,14 @@ def test_a_partition_is_published_whole_once_and_by_column_name(spark, space, fr
 
 def test_an_upsert_rewrites_only_the_periods_of_its_keys(spark, space, frame):
     table, schema = Table(spark, space.table("t")), "key int, at int, value string, period int"
-    upsert(frame(schema, [(1, 5, "a", 1), (2, 5, "b", 2), (3, 5, "c", 2)]), table, ["key"], "at", "period")
+    first = frame(schema, [(1, 5, "a", 1), (2, 5, "b", 2), (3, 5, "c", 2)])
+    upsert(first, table, ["key"], "at", "period")
     untouched = {name for name in table.read().inputFiles() if "period=1" in name}
     delivery = frame(schema, [(2, 9, "newer", 3), (3, 1, "older", 0), (4, 9, "new", 3)])
     for _ in range(2):
         upsert(delivery, table, ["key"], "at", "period")
-    assert rows_of(table.read()) == [(1, 5, "a", 1), (2, 9, "newer", 2), (3, 5, "c", 2), (4, 9, "new", 3)]
+    current = rows_of(table.read())
+    assert current == [(1, 5, "a", 1), (2, 9, "newer", 2), (3, 5, "c", 2), (4, 9, "new", 3)]
     assert untouched and untouched <= set(table.read().inputFiles())
 
 

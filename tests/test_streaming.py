@@ -114,7 +114,8 @@ def test_predictions_meet_labels_whichever_comes_first(spark, space, inbox, deli
 
 def test_late_rows_update_the_rates_of_their_own_month(spark, space, inbox, deliver, run):
     source = inbox("scored", "site string, ill int, said int, at timestamp")
-    start = partial(stream_group_rates, spark, source, space.table("result"), ["site"], "ill", "said", "at")
+    columns = ["site"], "ill", "said", "at"
+    start = partial(stream_group_rates, spark, source, space.table("result"), *columns)
     deliver(source, [("x", 0, 1, JANUARY), (None, 1, 0, DECEMBER)])
     run(start)
     deliver(source, [("x", 0, 0, JANUARY)])
