@@ -70,21 +70,24 @@ class KeySet:
 
     rows: DataFrame
     row_count: int
+    most_copies: int
     has_null: bool
     small: bool
     in_range: Column
 
     @classmethod
-    def of(cls, df: DataFrame, keys: Sequence[str]) -> "KeySet":
+    def of(cls, df: DataFrame, keys: Sequence[str], copies: str | None = None) -> "KeySet":
+        """Measure the keys of ``df``. If its rows are counted already, ``copies`` has the count."""
         rows = df.select(*keys)
         first = F.col(keys[0])
         any_null = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
-        count, nulls, size, low, high = rows.agg(
-            F.count("*"), F.count_if(any_null), _total_bytes(rows), F.min(first), F.max(first)
+        most = F.max(copies or F.lit(1))
+        count, most_copies, nulls, size, low, high = df.agg(
+            F.count("*"), most, F.count_if(any_null), _total_bytes(rows), F.min(first), F.max(first)
         ).first()
         prunable = isinstance(rows.schema[0].dataType, IntegralType | StringType)
         in_range = first.between(low, high) if prunable else F.lit(True)
-        return cls(rows, count, nulls > 0, size <= BROADCAST_BYTES, in_range)
+        return cls(rows, count, most_copies or 0, nulls > 0, size <= BROADCAST_BYTES, in_range)
 
     def narrow(self, df: DataFrame) -> DataFrame:
         """All rows of ``df`` with one of the keys, and perhaps others. Never shuffles ``df``.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from labloom.functions.columns import quoted, struct_sql, text_sql
 from labloom.functions.draws import uniform
+from labloom.operators.joins import one_per_key
 from labloom.session import task_count
 
 RANGE = "_range"
@@ -96,19 +97,24 @@ def running(
     *,
     outline: DataFrame | None = None,
     row_count: int | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add ``aggregates`` within each ``by`` group, in ascending ``order_by`` order, nulls first.
 
     ``by`` and ``order_by`` together should identify a row. The columns involved are read three
     more times to size and link the ranges. If that is costly, pass a checkpoint as ``df``, or one
-    of just those columns as ``outline``, and ``row_count`` if it is known.
+    of just those columns as ``outline``, and ``row_count`` if it is known. With ``drop_copies``,
+    ``df`` may repeat the rows of ``outline``, and keeps one of each at no further shuffle.
     """
     outline = df if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
     ranges = Ranges.fit(outline, [*by, *order_by], row_count)
     group, order = [quoted(name) for name in by], [quoted(name) for name in order_by]
 
-    within = ranges.partition(df).withColumns(
+    ranged = ranges.partition(df)
+    if drop_copies:
+        ranged = one_per_key(ranged, [RANGE, *by, *order_by])
+    within = ranged.withColumns(
         {
             name: _over(spec.function, spec.value, [RANGE, *group], order, spec.span)
             for name, spec in aggregates.items()

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labloom.functions.columns import all_present, double_sql, number_sql, quoted
-from labloom.operators.neighbours import nearest_neighbours
+from labloom.operators.neighbours import curves_for, nearest_neighbours
 from labloom.workspace import checkpoint
 
 # Abramowitz and Stegun's approximation 7.1.26 of the error function, good to 1.5e-7.
@@ -28,14 +28,15 @@ def outlier_probabilities(
     names = [f"x{position}" for position in range(len(columns))]
     complete = df.where(all_present(columns)).selectExpr(quoted(key), *map(number_sql, columns))
     rows = complete.toDF("key", *names)
-    ranges = rows.selectExpr(*(f"(min({x}), max({x}))" for x in names)).first()
+    extremes = (f"(min({x}), max({x}))" for x in names)
+    row_count, *ranges = rows.selectExpr("count(*)", *extremes).first()
     scaled = [
         f"({x} - {double_sql(low)}) / {double_sql(high - low)}" if low != high else "0D"
         for x, (low, high) in zip(names, ranges, strict=True)
     ]
     points = rows.dropDuplicates(["key"]).selectExpr("key", f"array({', '.join(scaled)}) AS point")
     squares = "aggregate(distances, 0D, (total, distance) -> total + distance * distance)"
-    found = nearest_neighbours(points, k)
+    found = nearest_neighbours(points, k, curves_for(row_count))
     spreads = checkpoint(found.selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread"))
 
     # A row can only be chosen by those around it on a curve, so no key of this join is hot.

@@ -9,6 +9,7 @@ from labloom.functions.dates import date_parts, utc_date
 from labloom.functions.rowwise import row_sum
 from labloom.operators.cleaning import clip_upper, split_at_threshold
 from labloom.operators.encoding import encode_ordinal, recode_values
+from labloom.sources.files import open_source
 from labloom.sources.lineage import Lineage
 from labloom.sources.tables import Table
 
@@ -57,7 +58,7 @@ def clean_features(
     lineage: Lineage | None = None,
 ) -> None:
     """Write the cleaned ``source`` as ``target``, in place of any earlier output."""
-    source_table, target_table = Table(spark, source), Table(spark, target)
+    source_table, target_table = open_source(spark, source), Table(spark, target)
     target_table.replace(cleaned(source_table.read(), keys, spec))
     lineage = lineage or Lineage.beside(target_table)
     lineage.record(target_table, "cleaned_features", keys, inputs=[source_table.name])

@@ -4,17 +4,20 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from labloom.operators.joins import KeySet
 from labloom.operators.ordering import assign_row_id
 from labloom.operators.rows import drop_system_columns, stamp_load_time
 from labloom.sources.batches import Batch, declare_batched, read_cursor
-from labloom.sources.files import require_columns
+from labloom.sources.files import open_source, require_columns
 from labloom.sources.lineage import Lineage
-from labloom.sources.merge import without_stored_keys
 from labloom.sources.tables import Table
 from labloom.workspace import checkpoint
 
+# Ranges are sized by their keys, so this also bounds how many times too large one can get.
+FEW_COPIES = 16
+
 
 def ingest(
     spark: SparkSession,
@@ -31,7 +34,7 @@ def ingest(
     The target and its database are created if absent. Running again, also after a stop, loses and
     repeats nothing. ``at`` is the load instant, by default now.
     """
-    source_table, target_table = Table(spark, source), Table(spark, target)
+    source_table, target_table = open_source(spark, source), Table(spark, target)
     added = ingest_rows(source_table.read(), target_table, keys, at)
     lineage = lineage or Lineage.beside(target_table)
     lineage.record(target_table, role, keys, inputs=[source_table.name], details={"added": added})
@@ -47,12 +50,22 @@ def ingest_rows(rows: DataFrame, target: Table, keys: Sequence[str], at: datetim
     rows = drop_system_columns(rows)
     require_columns(rows, keys)
     cursor = read_cursor(target)
-    new = KeySet.of(checkpoint(without_stored_keys(rows.select(*keys), target, keys)), keys)
+    copies = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    if cursor:
+        stored = KeySet.of(rows, keys).narrow(target.read().select(*keys))
+        copies = copies.join(stored, list(keys), "left_anti")
+    new = KeySet.of(checkpoint(copies), keys, copies="_copies")
     if new.has_null:
         raise ValueError(f"Some rows have a null in the key {list(keys)}")
 
-    fresh = stamp_load_time(new.one_row_each(rows), at)
-    numbered = assign_row_id(fresh, keys, cursor, outline=new.rows, row_count=new.row_count)
+    # Numbering shuffles the rows anyway and can drop copies as it goes. Only a key with many
+    # copies, or too many keys to filter by broadcast, calls for a shuffle before that.
+    if new.most_copies > FEW_COPIES or (cursor and not new.small):
+        rows = new.one_row_each(rows)
+    elif cursor:
+        rows = new.narrow(rows)
+    hints = {"outline": new.rows, "row_count": new.row_count, "drop_copies": True}
+    numbered = assign_row_id(stamp_load_time(rows, at), keys, cursor, **hints)
     if new.row_count:
         Batch(cursor + 1, cursor + new.row_count).publish(numbered, target)
     else:

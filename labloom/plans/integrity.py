@@ -19,8 +19,7 @@ from labloom.operators.profiling import (
 )
 from labloom.operators.sampling import sample_fraction
 from labloom.session import side_by_side
-from labloom.sources.files import Report, write_report
-from labloom.sources.tables import Table
+from labloom.sources.files import Report, open_source, write_report
 
 _VERDICT_SCHEMA = "check_name string, subject string, passed boolean, figures map<string, double>"
 
@@ -41,7 +40,7 @@ def check_integrity(
     else by whole rows. Which columns are categorical is always decided on the whole table.
     ``score_outliers`` adds the section ``outliers``, for which ``keys`` must be one column.
     """
-    source = Table(spark, table)
+    source = open_source(spark, table)
     rows = source.read()
     categorical = categorical_columns(rows)
     if share is not None:
@@ -53,7 +52,7 @@ def check_integrity(
             raise ValueError("Scoring outliers needs a key of one column")
         numeric = [name for name in fractional_columns(rows) if name not in categorical]
         sections["outliers"] = outlier_probabilities(rows, keys[0], numeric)
-    return write_report(spark, f"{report_folder}/{source.name}", sections)
+    return write_report(spark, report_folder, sections)
 
 
 def integrity_verdicts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from labloom.functions.columns import quoted
 from labloom.session import side_by_side
+from labloom.sources.tables import Table
 from labloom.workspace import unique_name
 
 
@@ -36,6 +37,22 @@ def scan_path(
     return df.select(*map(quoted, dict.fromkeys(columns)))
 
 
+@dataclass(frozen=True)
+class ParquetFiles:
+    """Parquet files that stand in for a table as a job's source."""
+
+    spark: SparkSession
+    name: str
+
+    def read(self) -> DataFrame:
+        return scan_path(self.spark, self.name)
+
+
+def open_source(spark: SparkSession, source: str) -> Table | ParquetFiles:
+    """Raw data by its catalog name or, if that has a slash in it, by its location."""
+    return ParquetFiles(spark, source) if "/" in source else Table(spark, source)
+
+
 def scan_event_logs(spark: SparkSession, location: str) -> DataFrame:
     """``application`` and ``log_line`` of the uncompressed Spark event logs under ``location``."""
     lines = spark.read.text(location, recursiveFileLookup=True)

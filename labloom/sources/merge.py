@@ -10,25 +10,15 @@ from labloom.sources.tables import Table
 from labloom.workspace import checkpoint, unique_name
 
 
-def without_stored_keys(
-    rows: DataFrame, table: Table, keys: Sequence[str], delivered: KeySet | None = None
-) -> DataFrame:
-    """One row for each key of ``rows`` that the table lacks.
+def insert_new(rows: DataFrame, table: Table, keys: Sequence[str], delivered: KeySet) -> None:
+    """Append one row for each key that the table lacks, as a partition ``delivery``.
 
-    ``delivered`` saves a pass if the keys, or more than them, have been measured already.
+    ``delivered`` covers the keys of ``rows``, or their leading columns.
     """
-    once = one_per_key(rows, keys)
-    if not table.exists():
-        return once
-    stored = (delivered or KeySet.of(rows, keys)).narrow(table.read().select(*keys))
-    return once.join(stored, list(keys), "left_anti")
-
-
-def insert_new(
-    rows: DataFrame, table: Table, keys: Sequence[str], delivered: KeySet | None = None
-) -> None:
-    """Append the rows of :func:`without_stored_keys` as a partition ``delivery``."""
-    table.add_partition(without_stored_keys(rows, table, keys, delivered), delivery=unique_name())
+    rows = one_per_key(rows, keys)
+    if table.exists():
+        rows = rows.join(delivered.narrow(table.read().select(*keys)), list(keys), "left_anti")
+    table.add_partition(rows, delivery=unique_name())
 
 
 def upsert(rows: DataFrame, table: Table, keys: Sequence[str], time: str, period: str) -> None:

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from labloom.functions.dates import month_start
 from labloom.operators.fairness import add_rates, group_confusion
-from labloom.operators.joins import KeySet
+from labloom.operators.joins import KeySet, lookup
 from labloom.operators.outcomes import is_positive
-from labloom.session import side_by_side
+from labloom.session import setting, side_by_side
 from labloom.sources.merge import insert_new
 from labloom.sources.tables import Table
 from labloom.streaming.arrivals import Inbox, Schedule
@@ -59,15 +59,24 @@ def stream_scores_with_labels(
             partial(insert_new, new_labels, known_labels, label_keys, delivered),
         ]
         side_by_side(rows.sparkSession, remember)
-        met = delivered.narrow(known_labels.read().drop("delivery")).join(
-            delivered.select(known_predictions.read().drop("delivery")), list(keys)
+        met = _paired(
+            delivered.narrow(known_labels.read().drop("delivery")),
+            delivered.select(known_predictions.read().drop("delivery")),
+            keys,
         )
-        judged = met.withColumn("agrees", F.col(label) == F.col("predicted_class"))
-        insert_new(judged, pairs, label_keys, delivered)
+        compared = met.withColumn("agrees", F.col(label) == F.col("predicted_class"))
+        insert_new(compared, pairs, label_keys, delivered)
 
     return schedule.for_each_batch(both, pair)
 
 
+def _paired(labels: DataFrame, predictions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The labels that have a prediction, with it. One key may hold any share of the labels."""
+    counts = labels.groupBy(*keys).agg(F.count("*").alias("_labels"))
+    partners = checkpoint(predictions.join(counts, list(keys)))
+    return lookup(labels, partners, keys, "_labels").dropna(subset=["predicted_class"])
+
+
 def stream_group_rates(
     spark: SparkSession,
     inbox: Inbox,
@@ -78,10 +87,12 @@ def stream_group_rates(
     time: str,
     schedule: Schedule,
     positive_classes: Sequence = (1,),
+    state_partitions: int = 4,
 ) -> StreamingQuery:
     """Keep ``target`` at each group's confusion counts, ``fpr`` and ``fnr`` per UTC month.
 
-    The state is four counts per month and group, however many rows arrive.
+    The state is four counts per month and group, however many rows arrive. Rows are counted
+    before the shuffle, so a few ``state_partitions`` do, and each costs a commit per batch.
     """
     outcomes = inbox.read(spark).withColumns(
         {
@@ -95,4 +106,5 @@ def stream_group_rates(
     def publish(current: DataFrame, _: int) -> None:
         Table(current.sparkSession, target).replace(add_rates(current, ["fpr", "fnr"]))
 
-    return schedule.for_each_batch(counts, publish, mode="complete")
+    with setting(spark, "spark.sql.shuffle.partitions", state_partitions):
+        return schedule.for_each_batch(counts, publish, mode="complete")

@@ -19,8 +19,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[4, 2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        # Thousands of short queries run faster without the JVM's optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(root / "shared"),
         "spark.sql.warehouse.dir": str(root / "warehouse"),
         # No result may depend on the session's time zone, so it is far from UTC.

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from labloom.plans.ingest import ingest_rows
 from labloom.queries import fairness, features, integrity, sampling, serving, tables
+from labloom.session import setting
 from labloom.sources.batches import Batch
 from labloom.sources.tables import Table
 from tests.support import final_plan
@@ -12,9 +14,8 @@ from tests.support import final_plan
 
 @pytest.fixture(autouse=True)
 def unabridged_scans(spark):
-    spark.conf.set("spark.sql.maxMetadataStringLength", 5_000)
-    yield
-    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    with setting(spark, "spark.sql.maxMetadataStringLength", 5_000):
+        yield
 
 
 @pytest.mark.parametrize(
@@ -78,3 +79,14 @@ def test_a_batch_reads_only_the_partitions_that_hold_its_ids(spark, space):
     plan = final_plan(Batch(12, 14).rows_of(table.read()))
     assert re.search(r"PartitionFilters: \[.*batch_end.* >= 12", plan)
     assert "GreaterThanOrEqual(id,12)" in plan
+
+
+@pytest.mark.parametrize(("hot_copies", "shuffles"), [(2, 1), (500, 2)])
+def test_ingestion_shuffles_whole_rows_once_unless_a_key_is_hot(
+    spark, space, monkeypatch, hot_copies, shuffles
+):
+    plans = []
+    monkeypatch.setattr(Batch, "publish", lambda _, rows, __: plans.append(final_plan(rows)))
+    raw = spark.range(1_000).selectExpr(f"greatest(id, {hot_copies}) AS key", "'x' AS text")
+    ingest_rows(raw, Table(spark, space.table("ingested")), ["key"], None)
+    assert plans[0].count("Exchange") == shuffles
