@@ -67,7 +67,7 @@ def ingest_rows(rows: DataFrame, target: Table, keys: Sequence[str], at: datetim
     hints = {"outline": new.rows, "row_count": new.row_count, "drop_copies": True}
     numbered = assign_row_id(stamp_load_time(rows, at), keys, cursor, **hints)
     if new.row_count:
-        Batch(cursor + 1, cursor + new.row_count).publish(numbered, target)
+        Batch(cursor + 1, cursor + new.row_count).publish(numbered, target, every_id=True)
     else:
         declare_batched(numbered, target)
     return new.row_count

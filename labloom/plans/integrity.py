@@ -40,6 +40,8 @@ def check_integrity(
     else by whole rows. Which columns are categorical is always decided on the whole table.
     ``score_outliers`` adds the section ``outliers``, for which ``keys`` must be one column.
     """
+    if score_outliers and len(keys or []) != 1:
+        raise ValueError("Scoring outliers needs a key of one column")
     source = open_source(spark, table)
     rows = source.read()
     categorical = categorical_columns(rows)
@@ -48,8 +50,6 @@ def check_integrity(
     verdicts = integrity_verdicts(rows, categorical)
     sections = {"verdicts": verdicts.select(F.lit(source.name).alias("table_name"), "*")}
     if score_outliers:
-        if not keys or len(keys) > 1:
-            raise ValueError("Scoring outliers needs a key of one column")
         numeric = [name for name in fractional_columns(rows) if name not in categorical]
         sections["outliers"] = outlier_probabilities(rows, keys[0], numeric)
     return write_report(spark, report_folder, sections)
@@ -82,7 +82,7 @@ def integrity_verdicts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
 
 
 def _column_checks(df: DataFrame) -> DataFrame:
-    """The checks that need only per-column aggregates, from one scan."""
+    """The checks that need only per-column aggregates, which they gather together."""
     checks = [
         integrity.single_value(),
         integrity.mixed_nulls(),

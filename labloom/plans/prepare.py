@@ -94,7 +94,7 @@ def prepare_labels(
         return coded(rows).where(F.col(code).isNull()).drop(code)
 
     def isolate(batch: Batch) -> None:
-        quarantine.put_partition(set_aside(batch.rows_of(ingested)), batch_start=batch.start)
+        quarantine.put_partition(set_aside(batch.rows_of(ingested)), {"batch_start": batch.start})
 
     if batch_size is None:
         quarantine.replace(set_aside(ingested))

@@ -1,12 +1,9 @@
 """Explaining the published screen's predictions for the test cases."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from labloom.functions.columns import without_noise
 from labloom.models import shapley
 from labloom.operators import attributions
-from labloom.operators.embedding import neighbour_map
 from labloom.operators.rows import TEST, TRAIN, filter_split
 from labloom.operators.sampling import first_rows, sample_fraction
 from labloom.queries import lab
@@ -28,11 +25,6 @@ def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
     return _explain(lab.cases(spark, data_dir, TEST), data_dir)
 
 
-def _sensitive_attributions() -> list[Column]:
-    values = F.col("attributions")
-    return [without_noise(values[name]).alias(f"{name}_attribution") for name in lab.SENSITIVE]
-
-
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One attribution per test case and feature."""
     spread = attributions.by_feature(_explained(spark, data_dir))
@@ -53,18 +45,12 @@ def shap_corrected_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def shap_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every test case on the two main axes of the attributions."""
     placed = attributions.principal_projection(checkpoint(_explained(spark, data_dir)))
-    return placed.select(*lab.CASE_KEY, "axis_1", "axis_2", *_sensitive_attributions())
+    sensitive = attributions.attribution_columns(lab.SENSITIVE)
+    return placed.select(*lab.CASE_KEY, "axis_1", "axis_2", *sensitive)
 
 
 def shap_neighbour_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the test cases on a map where cases with similar attributions lie together."""
     sample = sample_fraction(lab.cases(spark, data_dir, TEST), lab.CASE_KEY)
-    placed = attributions.principal_projection(checkpoint(_explain(sample, data_dir)))
-    points = placed.dropna(subset=["base_value"]).select(
-        *lab.CASE_KEY,
-        *("axis_1", "axis_2"),
-        F.array("attributions.*").alias("vector"),
-        *_sensitive_attributions(),
-    )
-    mapped = neighbour_map(points, lab.CASE_KEY, "vector", start=("axis_1", "axis_2"))
-    return mapped.select(*lab.CASE_KEY, "map_x", "map_y", *points.columns[-len(lab.SENSITIVE) :])
+    explained = checkpoint(_explain(sample, data_dir))
+    return attributions.attribution_map(explained, lab.CASE_KEY, lab.SENSITIVE)

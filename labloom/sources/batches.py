@@ -36,9 +36,13 @@ class Batch:
             source = source.where(f"batch_end >= {self.start} AND batch_start <= {self.end}")
         return filter_id_range(source, self.start, self.end).drop(*BATCH_COLUMNS)
 
-    def publish(self, rows: DataFrame, target: Table) -> None:
-        """Append ``rows``, which may be empty, and move the cursor to the end of this batch."""
-        target.add_partition(rows, batch_start=self.start, batch_end=self.end)
+    def publish(self, rows: DataFrame, target: Table, every_id: bool = False) -> None:
+        """Append ``rows`` and move the cursor to the end of this batch.
+
+        There may be fewer rows than ids, or none, unless ``every_id`` must have one.
+        """
+        bounds = {"batch_start": self.start, "batch_end": self.end}
+        target.add_partition(rows, bounds, self.end - self.start + 1 if every_id else None)
 
 
 def declare_batched(rows: DataFrame, target: Table) -> None:

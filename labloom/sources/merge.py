@@ -18,7 +18,7 @@ def insert_new(rows: DataFrame, table: Table, keys: Sequence[str], delivered: Ke
     rows = one_per_key(rows, keys)
     if table.exists():
         rows = rows.join(delivered.narrow(table.read().select(*keys)), list(keys), "left_anti")
-    table.add_partition(rows, delivery=unique_name())
+    table.add_partition(rows, {"delivery": unique_name()})
 
 
 def upsert(rows: DataFrame, table: Table, keys: Sequence[str], time: str, period: str) -> None:

@@ -109,8 +109,9 @@ class Registry:
         if self._next_publication() > 0:
             raise ValueError(f"{self.versions.name} already holds versions")
         if nodes is not None:
-            self.nodes.put_partition(nodes.to(StructType.fromDDL(NODE_SCHEMA)), upload=0)
-        self.versions.add_partition(versions.to(StructType.fromDDL(VERSION_SCHEMA)), publication=0)
+            self.nodes.put_partition(nodes.to(StructType.fromDDL(NODE_SCHEMA)), {"upload": 0})
+        rows = versions.to(StructType.fromDDL(VERSION_SCHEMA))
+        self.versions.add_partition(rows, {"publication": 0})
 
     def publish(
         self, name: str, model: Model, provenance: Provenance = Provenance()
@@ -131,9 +132,10 @@ class Registry:
         # A random id keeps the nodes of a publisher that stopped or lost from being adopted.
         version_id = secrets.randbits(63)
         if isinstance(model, BoostedModel):
-            self.nodes.add_partition(_node_frame(self.spark, model, version_id), upload=version_id)
+            nodes = _node_frame(self.spark, model, version_id)
+            self.nodes.add_partition(nodes, {"upload": version_id})
         row = _version_frame(self.spark, version, version_id, provenance)
-        self.versions.add_partition(row, publication=publication)
+        self.versions.add_partition(row, {"publication": publication})
         return version
 
     def _node_rows(self) -> DataFrame | None:

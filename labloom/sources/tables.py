@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from labloom.functions.columns import quoted, text_sql
 from labloom.workspace import unique_name
 
-PartitionValue = int | str
+Partition = Mapping[str, int | str]
 
 
 def table_name(schema: str, table: str, catalog: str | None = None) -> str:
@@ -109,11 +109,24 @@ class Table:
             f"LOCATION {text_sql(self._home())}"
         )
 
-    def add_partition(self, rows: DataFrame, **partition: PartitionValue) -> None:
-        """Publish ``rows`` as a new partition. Fails if another writer has published it first."""
-        self._add([(partition, self._write_partition(rows, partition))])
+    def add_partition(
+        self, rows: DataFrame, partition: Partition, expected_rows: int | None = None
+    ) -> None:
+        """Publish ``rows`` as a new partition.
 
-    def put_partition(self, rows: DataFrame, **partition: PartitionValue) -> None:
+        Fails if another writer has published it first, or unless it has the ``expected_rows``.
+        """
+        folder = self._write_partition(rows, partition)
+        if expected_rows is not None:
+            written = self.spark.read.schema(rows.schema).parquet(folder).count()
+            if written != expected_rows:
+                raise RuntimeError(
+                    f"Wrote {written} rows for {self.name} instead of {expected_rows}, so the "
+                    "source has changed during the run. Nothing was published."
+                )
+        self._add([(partition, folder)])
+
+    def put_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Publish ``rows`` as a partition, in place of any earlier content of it."""
         self._point([(partition, self._write_partition(rows, partition))])
 
@@ -146,18 +159,18 @@ class Table:
         if description.get("partition_columns", []) != partition_columns:
             raise ValueError(f"{self.name} exists and is not partitioned by {partition_columns}")
 
-    def _write_partition(self, rows: DataFrame, partition: Mapping[str, PartitionValue]) -> str:
+    def _write_partition(self, rows: DataFrame, partition: Partition) -> str:
         types = {k: "STRING" if isinstance(v, str) else "BIGINT" for k, v in partition.items()}
         self.prepare_partitioned(rows, types)
         folder = self._new_folder()
         rows.write.parquet(folder)
         return folder
 
-    def _add(self, folders: list[tuple[Mapping[str, PartitionValue], str]]) -> None:
+    def _add(self, folders: list[tuple[Partition, str]]) -> None:
         clauses = [f"{_clause(part)} LOCATION {text_sql(folder)}" for part, folder in folders]
         self.spark.sql(f"ALTER TABLE {self.identifier} ADD {' '.join(clauses)}")
 
-    def _point(self, folders: list[tuple[Mapping[str, PartitionValue], str]]) -> None:
+    def _point(self, folders: list[tuple[Partition, str]]) -> None:
         published = {_clause(partition) for partition in self.partitions()}
         new = []
         for partition, folder in folders:
@@ -170,6 +183,6 @@ class Table:
             self._add(new)
 
 
-def _clause(partition: Mapping[str, PartitionValue]) -> str:
+def _clause(partition: Partition) -> str:
     fields = ", ".join(f"{quoted(k)} = {text_sql(str(v))}" for k, v in partition.items())
     return f"PARTITION ({fields})"

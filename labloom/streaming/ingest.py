@@ -64,7 +64,7 @@ def stream_upsert_labels(
     def merge(rows: DataFrame, batch_id: int) -> None:
         table = Table(rows.sparkSession, target)
         usable = F.col(label).isNotNull() & F.col(time).isNotNull()
-        table.companion(QUARANTINE).put_partition(rows.where(~usable), micro_batch=batch_id)
+        table.companion(QUARANTINE).put_partition(rows.where(~usable), {"micro_batch": batch_id})
         upsert(rows.where(usable).withColumns(derived), table, keys, time, "first_quarter")
 
     return schedule.for_each_batch(inbox.read(spark), merge)

@@ -1,5 +1,8 @@
 """One Spark session for all tests, and the tables that they share."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -16,7 +19,7 @@ def spark(tmp_path_factory) -> SparkSession:
     root = tmp_path_factory.mktemp("spark")
     settings = {
         # A second attempt for each task lets tests make tasks fail.
-        "spark.master": "local[4, 2]",
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(root / "shared"),
@@ -46,6 +49,25 @@ def awkward_dir(tmp_path_factory, small_dir) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def query_runs(request, spark, small_dir, medium_dir, awkward_dir) -> dict[tuple, Future]:
+    """Runs the queries that the selected tests ask for. On tables this small, several at once."""
+    folders = {"small": small_dir, "medium": medium_dir, "awkward": awkward_dir}
+    marks = (mark for item in request.session.items for mark in item.iter_markers("result_of"))
+
+    def run(query, tables: str) -> pa.Table:
+        return query(spark, folders[tables]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {asked: pool.submit(run, *asked) for asked in dict.fromkeys(m.args for m in marks)}
+
+
+@pytest.fixture
+def result(request, query_runs) -> pa.Table:
+    """The result of the query that the test's ``result_of`` mark names."""
+    return query_runs[request.node.get_closest_marker("result_of").args].result()
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema and rows given as tuples."""

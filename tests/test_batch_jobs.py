@@ -19,6 +19,7 @@ from labloom.queries import lab, training
 from labloom.sources.batches import CursorError, read_cursor
 from labloom.sources.registry import Registry
 from labloom.sources.tables import Table
+from labloom.workspace import checkpoint
 from tests.support import rows_of, to_pandas
 
 PAIR = ["a", "b"]
@@ -81,6 +82,22 @@ def test_ingestion_rejects_null_keys_and_accepts_no_rows(spark, space, frame):
     assert spark.table(target).count() == 0
 
 
+def test_ingestion_publishes_nothing_if_its_source_changes_meanwhile(spark, space, monkeypatch):
+    raw, target = Table(spark, space.table("raw")), Table(spark, space.table("ingested"))
+    raw.add_partition(spark.range(5).toDF("key"), {"day": 1})
+
+    def settle_keys_then_deliver(keys):
+        settled = checkpoint(keys)
+        raw.add_partition(spark.range(5, 8).toDF("key"), {"day": 2})
+        return settled
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="has changed"):
+        patch.setattr("labloom.plans.ingest.checkpoint", settle_keys_then_deliver)
+        ingest(spark, raw.name, target.name, ["key"])
+    assert read_cursor(target) == 0
+    assert ingest(spark, raw.name, target.name, ["key"]) == 8
+
+
 def test_a_short_batch_moves_the_cursor_only_past_what_it_read(spark, space, with_ids):
     target = Table(spark, space.table("prepared"))
 
@@ -187,8 +204,9 @@ def test_training_records_its_window_and_search_and_reloads_the_same(spark, spac
     assert rows_of(rescored, "key", "probability") == rows_of(output, "key", "probability")
 
 
-def test_the_classifier_predicts_diagnoses_that_it_has_not_seen(spark, small_dir):
-    output = to_pandas(training.training_output(spark, small_dir))
+@pytest.mark.result_of(training.training_output, "small")
+def test_the_classifier_predicts_diagnoses_that_it_has_not_seen(result, spark, small_dir):
+    output = result.to_pandas()
     test, chances = output[output.dataset_type == "test"], np.stack(output.probability)
     assert output.sample_id.nunique() == len(output) == lab.examples(spark, small_dir).count()
     assert len(test) == -(-len(output) // 5) and (test.prediction == test.label).mean() > 0.8
@@ -196,8 +214,9 @@ def test_the_classifier_predicts_diagnoses_that_it_has_not_seen(spark, small_dir
     assert (chances.argmax(axis=1) == output.prediction).all()
 
 
-def test_a_retrained_version_scores_labelled_and_unlabelled_samples(spark, small_dir):
-    scored = to_pandas(training.retrain_publish_score(spark, small_dir))
+@pytest.mark.result_of(training.retrain_publish_score, "small")
+def test_a_retrained_version_scores_labelled_and_unlabelled_samples(result, spark, small_dir):
+    scored = result.to_pandas()
     versions = to_pandas(lab.read(spark, small_dir, "model_versions")).set_index("model_name")
     assert set(scored.model_version) == {versions.version_no[lab.CLASSIFIER].max() + 1}
     assert len(scored) == lab.samples(spark, small_dir, *lab.MEASURES).dropna().count()
@@ -206,8 +225,9 @@ def test_a_retrained_version_scores_labelled_and_unlabelled_samples(spark, small
     assert (labelled.predicted_class == labelled.diagnosis).mean() > 0.8
 
 
-def test_the_laboratorys_chain_accounts_for_every_row(spark, small_dir):
-    sizes = to_pandas(training.raw_to_model(spark, small_dir)).set_index("layer")
+@pytest.mark.result_of(training.raw_to_model, "small")
+def test_the_laboratorys_chain_accounts_for_every_row(result, spark, small_dir):
+    sizes = result.to_pandas().set_index("layer")
     diagnoses = lab.read(spark, small_dir, "diagnoses").distinct()
     samples = lab.samples(spark, small_dir).count()
     examples = lab.examples(spark, small_dir).count()

@@ -113,21 +113,24 @@ def test_attributions_lead_from_base_value_to_probability(spark, medium_dir, exp
     np.testing.assert_allclose(base_value + matrix.sum(axis=1), scored.probability[matrix.index])
 
 
-def test_importance_is_the_mean_magnitude(spark, medium_dir, matrix):
-    ranked = to_pandas(explanations.shap_importance(spark, medium_dir)).sort_values("position")
+@pytest.mark.result_of(explanations.shap_importance, "medium")
+def test_importance_is_the_mean_magnitude(result, matrix):
+    ranked = result.to_pandas().sort_values("position")
     expected = matrix.abs().mean().nlargest(10)
     assert ranked.feature.tolist() == expected.index.tolist()
     np.testing.assert_allclose(ranked.importance, expected)
 
 
-def test_the_correction_removes_the_sensitive_attributions(spark, medium_dir, matrix):
-    found = to_pandas(explanations.shap_corrected_predict(spark, medium_dir)).sort_values("case_id")
+@pytest.mark.result_of(explanations.shap_corrected_predict, "medium")
+def test_the_correction_removes_the_sensitive_attributions(result, matrix):
+    found = result.to_pandas().sort_values("case_id")
     removed = found.probability - found.corrected
     np.testing.assert_allclose(removed, matrix.sex + matrix.age_band, atol=1e-8)
 
 
-def test_the_projection_is_on_the_signed_principal_axes(spark, medium_dir, matrix):
-    placed = to_pandas(explanations.shap_projection(spark, medium_dir)).sort_values("case_id")
+@pytest.mark.result_of(explanations.shap_projection, "medium")
+def test_the_projection_is_on_the_signed_principal_axes(result, matrix):
+    placed = result.to_pandas().sort_values("case_id")
     centred = (matrix - matrix.mean()).to_numpy()
     for name, axis in zip(["axis_1", "axis_2"], np.linalg.svd(centred, full_matrices=False)[2]):
         signed = axis * np.sign(axis[np.abs(axis).argmax()])
@@ -143,8 +146,9 @@ def _neighbours_kept(original: np.ndarray, layout: np.ndarray) -> float:
     return np.mean([len(set(a) & set(b)) / 10 for a, b in zip(*nearest, strict=True)])
 
 
-def test_the_map_keeps_more_neighbours_than_the_principal_axes(spark, medium_dir, matrix):
-    mapped = to_pandas(explanations.shap_neighbour_map(spark, medium_dir))
+@pytest.mark.result_of(explanations.shap_neighbour_map, "medium")
+def test_the_map_keeps_more_neighbours_than_the_principal_axes(result, matrix):
+    mapped = result.to_pandas()
     assert mapped.case_id.is_unique and 0.07 < len(mapped) / len(matrix) < 0.13
     vectors = matrix.loc[mapped.case_id].to_numpy()
     centred = vectors - vectors.mean(axis=0)

@@ -133,8 +133,9 @@ def test_rules_give_all_groups_the_same_rates(spark, request, as_if_large, folde
     np.testing.assert_allclose(ruled.groupby("label").chance.mean(), [rules.fpr[0], rules.tpr[0]])
 
 
-def test_predictions_are_drawn_with_the_fitted_chances(spark, awkward_dir):
-    predicted = to_pandas(mitigation.equalized_odds_predict(spark, awkward_dir))
+@pytest.mark.result_of(mitigation.equalized_odds_predict, "awkward")
+def test_predictions_are_drawn_with_the_fitted_chances(result, spark, awkward_dir):
+    predicted = result.to_pandas()
     cases = _train_cases(spark, awkward_dir)
     _assert_equal_odds_at_best_accuracy(cases.merge(predicted[["case_id", "chance"]]))
     has_rule = predicted.set_index(GROUP).index.isin(cases.set_index(GROUP).index)
@@ -156,8 +157,9 @@ def test_without_a_group_that_has_both_labels_there_are_no_rules(frame):
     assert equalized_odds.fit_rules(df, ["g"], "score").count() == 0
 
 
-def test_both_ablation_variants_predict_unseen_cases(spark, medium_dir):
-    predicted = to_pandas(mitigation.sensitive_ablation(spark, medium_dir))
+@pytest.mark.result_of(mitigation.sensitive_ablation, "medium")
+def test_both_ablation_variants_predict_unseen_cases(result, spark, medium_dir):
+    predicted = result.to_pandas()
     by_variant = (predicted.prediction == predicted.label).groupby(predicted.variant)
     assert by_variant.size().to_dict() == dict.fromkeys(
         ["with_sensitive", "without_sensitive"], lab.cases(spark, medium_dir, "test").count()
@@ -165,8 +167,9 @@ def test_both_ablation_variants_predict_unseen_cases(spark, medium_dir):
     assert (by_variant.mean() > 0.8).all()
 
 
-def test_every_variant_of_the_report_covers_all_test_cases(spark, awkward_dir):
-    report = to_pandas(mitigation.mitigation_report(spark, awkward_dir))
+@pytest.mark.result_of(mitigation.mitigation_report, "awkward")
+def test_every_variant_of_the_report_covers_all_test_cases(result, spark, awkward_dir):
+    report = result.to_pandas()
     totals = report.groupby(["variant", "attribute"])[["group_size", "tp", "fp", "fn", "tn"]].sum()
     assert len(totals) == 8 and (totals.groupby("variant").nunique() == 1).all(axis=None)
     assert set(totals.group_size) == {lab.cases(spark, awkward_dir, "test").count()}
@@ -195,6 +198,7 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
         file_format="json",
         fixed=BoostingParams(max_trees=2),
         focus_group="site = 1",
+        map_share=0.05,
     )
     rates = to_pandas(report.read("groups")).pivot(index="variant", columns="group_value")
     recall_gap = (rates.recall["1"] - rates.recall["0"]).abs()
@@ -205,6 +209,7 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
     magnitudes = to_pandas(report.read("attributions").select("attributions.*")).abs().mean()
     importance = to_pandas(report.read("importance")).set_index("feature").sort_values("position")
     pd.testing.assert_series_equal(importance.importance, magnitudes.nlargest(2), check_names=False)
+    assert 80 < report.read("map").dropna().count() < 160
 
     runs = spark.table(space.table("runs"))
     assert rows_of(experiments.best_run(runs), "variant", "runs") == [

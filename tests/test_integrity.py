@@ -24,9 +24,10 @@ def test_a_column_is_categorical_up_to_five_per_cent_distinct_values(frame):
     assert profiling.categorical_columns(frame(schema, rows)) == ["five", "whole", "day"]
 
 
-def test_sketched_distinct_counts_are_close(spark, medium_dir):
+@pytest.mark.result_of(queries.detect_categorical_approx, "medium")
+def test_sketched_distinct_counts_are_close(result, medium_dir):
     exact = run_sql(integrity_sql.CATEGORICAL_COLUMNS, medium_dir).to_pandas()
-    sketched = to_pandas(queries.detect_categorical_approx(spark, medium_dir))
+    sketched = result.to_pandas()
     both = exact.merge(sketched, on=["table_name", "column_name", "row_count", "eligible"])
     assert len(both) == len(exact) == len(sketched)
     allowed = np.maximum(2, 0.05 * both.distinct_values)

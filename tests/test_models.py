@@ -36,8 +36,9 @@ def _minimum(weights: np.ndarray, inputs: np.ndarray, truth: np.ndarray) -> floa
     raise AssertionError("Newton's method did not converge")
 
 
-def test_the_logistic_fit_is_within_a_per_cent_of_the_minimum(spark, small_dir):
-    fitted = to_pandas(training.train_logistic(spark, small_dir))
+@pytest.mark.result_of(training.train_logistic, "small")
+def test_the_logistic_fit_is_within_a_per_cent_of_the_minimum(result, spark, small_dir):
+    fitted = result.to_pandas()
     table = fitted.pivot(index="diagnosis", columns="term", values="weight")
     weights = table[["intercept", *lab.FEATURES]].to_numpy()
     examples = to_pandas(lab.examples(spark, small_dir))
@@ -138,8 +139,9 @@ def test_large_ensembles_score_the_same_in_batches(spark, awkward_dir, monkeypat
     assert_matches_sql(scored, serving_sql.BOOSTED_SCORES, awkward_dir)
 
 
-def test_a_fitted_screen_predicts_unseen_cases(spark, medium_dir):
-    predicted = to_pandas(mitigation.train_boosted_trees(spark, medium_dir))
+@pytest.mark.result_of(mitigation.train_boosted_trees, "medium")
+def test_a_fitted_screen_predicts_unseen_cases(result, spark, medium_dir):
+    predicted = result.to_pandas()
     assert predicted.case_id.is_unique
     assert len(predicted) == lab.cases(spark, medium_dir, "test").count()
     assert (predicted.prediction == (predicted.probability > 0.5)).all()

@@ -86,7 +86,7 @@ def test_ingestion_shuffles_whole_rows_once_unless_a_key_is_hot(
     spark, space, monkeypatch, hot_copies, shuffles
 ):
     plans = []
-    monkeypatch.setattr(Batch, "publish", lambda _, rows, __: plans.append(final_plan(rows)))
+    monkeypatch.setattr(Batch, "publish", lambda _, rows, *a, **k: plans.append(final_plan(rows)))
     raw = spark.range(1_000).selectExpr(f"greatest(id, {hot_copies}) AS key", "'x' AS text")
     ingest_rows(raw, Table(spark, space.table("ingested")), ["key"], None)
-    assert plans[0].count("Exchange") == shuffles
+    assert len(re.findall(r"\bExchange", plans[0])) == shuffles

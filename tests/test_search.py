@@ -8,7 +8,7 @@ from labloom.operators.metrics import METRICS, binary_scores
 from labloom.plans.tune import Holdout, search_logistic
 from labloom.queries import lab, mitigation, training
 from labloom.sources.tracking import trial_records
-from tests.support import rows_of, to_pandas
+from tests.support import rows_of
 
 SPACE = {
     "flag": [True, False],
@@ -78,8 +78,9 @@ def test_with_two_classes_a_search_judges_by_the_positive_one(spark):
     assert best.metrics["recall"] < best.metrics["accuracy"]
 
 
-def test_the_classifiers_search_marks_its_best_trial(spark, small_dir):
-    trials = to_pandas(training.logistic_trials(spark, small_dir)).sort_values("trial")
+@pytest.mark.result_of(training.logistic_trials, "small")
+def test_the_classifiers_search_marks_its_best_trial(result, spark, small_dir):
+    trials = result.to_pandas().sort_values("trial")
     examples = lab.examples(spark, small_dir).count()
     assert trials.trial.tolist() == list(range(1, 9)) and trials.c.is_unique
     assert trials.c.between(0.01, 10).all() and (trials.duration_s > 0).all()
@@ -90,8 +91,9 @@ def test_the_classifiers_search_marks_its_best_trial(spark, small_dir):
     assert trials.f1.max() > 0.8
 
 
-def test_the_screens_search_marks_its_best_trial(spark, small_dir):
-    trials = to_pandas(mitigation.tune_boosted_trees(spark, small_dir)).sort_values("trial")
+@pytest.mark.result_of(mitigation.tune_boosted_trees, "small")
+def test_the_screens_search_marks_its_best_trial(result, spark, small_dir):
+    trials = result.to_pandas().sort_values("trial")
     assert set(trials.validation_rows) == {-(-lab.cases(spark, small_dir, "train").count() // 5)}
     assert trials.max_depth.between(2, 10).all() and trials.learning_rate.between(1e-4, 0.1).all()
     assert trials.index[trials.is_best].tolist() == [trials.f1.idxmax()]

@@ -54,12 +54,12 @@ def test_a_table_whose_data_the_catalog_owns_is_never_replaced(spark, space, fra
 def test_a_partition_is_published_whole_once_and_by_column_name(spark, space, frame):
     table, rows = Table(spark, space.table("t")), frame("key int, x int", [(1, 10), (2, 20)])
     with pytest.raises(Exception, match="not true"):
-        table.add_partition(failing(rows), part=1)
-    table.add_partition(rows.select("x", "key"), part=1)
+        table.add_partition(failing(rows), {"part": 1})
+    table.add_partition(rows.select("x", "key"), {"part": 1})
     with pytest.raises(AnalysisException, match="already exist"):
-        table.add_partition(rows, part=1)
+        table.add_partition(rows, {"part": 1})
     with pytest.raises(ValueError, match="differ"):
-        table.add_partition(rows.drop("x"), part=2)
+        table.add_partition(rows.drop("x"), {"part": 2})
     assert rows_of(table.read()) == [(1, 10, 1), (2, 20, 1)]
 
 
