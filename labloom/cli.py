@@ -25,6 +25,7 @@ from labloom.plans.train import train, tune
 from labloom.plans.usage import report_usage
 from labloom.session import build_session
 from labloom.sources.files import Report
+from labloom.sources.lineage import Lineage
 from labloom.sources.registry import ModelVersion
 from labloom.streaming.ingest import stream_ingest, stream_upsert_labels
 from labloom.streaming.monitoring import stream_group_rates, stream_scores_with_labels
@@ -62,6 +63,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"{arguments.job}: {error}")
     spark = SparkSession.getActiveSession() or build_session(f"labloom {arguments.job}")
+    if "lineage" in settings:
+        settings["lineage"] = Lineage(spark, settings["lineage"])
     result = job(spark, **settings)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
@@ -73,10 +76,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="labloom", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        manual = inspect.getdoc(job)
+        manual = inspect.getdoc(job).replace("``", "")
         command = jobs.add_parser(
             name,
-            help=manual.splitlines()[0],
+            help=manual.split(". ")[0].splitlines()[0].rstrip("."),
             description=manual,
             epilog=_listed_settings(job),
             formatter_class=argparse.RawDescriptionHelpFormatter,

@@ -11,9 +11,11 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType
 
-from labloom.functions.columns import quoted, struct_sql, text_sql
+from labloom.functions.columns import quoted, struct_sql
 from labloom.functions.draws import uniform
+from labloom.functions.frozen import freeze, thaw
 from labloom.operators.joins import one_per_key
 from labloom.session import task_count
 
@@ -23,6 +25,8 @@ MAX_RANGE_ROWS = 500_000
 MAX_RANGES = 65_536
 _SAMPLES_PER_RANGE = 100
 _MAX_SAMPLES = 1_000_000
+# Rows that are themselves a draw by key must not have been drawn under this seed.
+_SAMPLE_SEED = -1
 
 _FRAMES = {
     "through": "UNBOUNDED PRECEDING AND CURRENT ROW",
@@ -44,32 +48,36 @@ class Ranges:
     data, and every task that is run again, therefore puts a row in the same range.
     """
 
-    key_sql: str
-    key_type: str
+    key: Column
+    key_type: DataType
     bounds: Sequence[str]
 
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], row_count: int) -> "Ranges":
-        key_sql = struct_sql({f"k{i}": quoted(name) for i, name in enumerate(columns)})
-        keys = df.selectExpr(f"{key_sql} AS key")
+        """Take evenly spaced bounds from a sample of bounded size."""
+        key = F.expr(struct_sql({f"k{i}": quoted(name) for i, name in enumerate(columns)}))
+        keys = df.select(key.alias("key"))
         tasks = task_count(df.sparkSession, row_count, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
         count, bounds = min(tasks, MAX_RANGES), []
         if count > 1:
             share = min(_SAMPLES_PER_RANGE * count, _MAX_SAMPLES) / row_count
-            sample = keys.where(uniform(["key"], 0) < share)
+            sample = keys.where(uniform(["key"], _SAMPLE_SEED) < share)
             in_order = sample.selectExpr("sort_array(collect_set(key)) AS keys")
-            pick = f"i -> to_json(get(keys, int(i * size(keys) DIV {count})))"
-            bounds = in_order.selectExpr(f"transform(sequence(1L, {count - 1}), {pick})").first()[0]
-        return cls(key_sql, keys.dtypes[0][1], [bound for bound in bounds if bound])
+            spaced = F.transform(
+                F.expr(f"sequence(1L, {count - 1})"),
+                lambda i: freeze(F.get("keys", (i * F.size("keys") / count).cast("int"))),
+            )
+            bounds = in_order.select(spaced).first()[0]
+        return cls(key, keys.schema["key"].dataType, [bound for bound in bounds if bound])
 
     def number(self, df: DataFrame) -> DataFrame:
         """Add each row's ``_range`` by a binary search, with one compiled projection per step."""
-        df = df.withColumns({"_key": F.expr(self.key_sql), RANGE: F.lit(0)})
+        df = df.withColumns({"_key": self.key, RANGE: F.lit(0)})
         for power in reversed(range(len(self.bounds).bit_length())):
-            level = "[" + ",".join(self.bounds[2**power - 1 :: 2 ** (power + 1)]) + "]"
-            bounds = f"from_json({text_sql(level)}, {text_sql(f'array<{self.key_type}>')})"
-            step = f"2 * {RANGE} + if(get({bounds}, {RANGE}) <= _key, 1, 0)"
-            df = df.withColumn(RANGE, F.expr(step))
+            middles = self.bounds[2**power - 1 :: 2 ** (power + 1)]
+            middle = F.get(thaw(f"[{','.join(middles)}]", ArrayType(self.key_type)), RANGE)
+            upper_half = F.when(middle <= F.col("_key"), 1).otherwise(0)
+            df = df.withColumn(RANGE, 2 * F.col(RANGE) + upper_half)
         return df.drop("_key")
 
     def partition(self, df: DataFrame) -> DataFrame:

@@ -10,16 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labloom.functions.draws import TICKET_BITS, ticket, uniform
+from labloom.functions.frozen import freeze, thaw
 from labloom.operators.rows import SPLIT_COLUMN, TEST, TRAIN
 
 MAX_EXTRACT_ROWS = 100_000
 CELL_BITS = 10
 SORTED_ROWS = 4_096
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
 
 
 def _rows_of_lowest(df: DataFrame, keys: Sequence[str], n: int, *order: Column) -> DataFrame:
@@ -75,8 +71,7 @@ def split_exact(
     cell, wanted = _cell_at_share(df, drawn, Fraction(str(test_size)))
     place = F.struct(drawn.alias("_ticket"), *keys)
     lowest = cell.select(place.alias("place")).orderBy("place").limit(wanted)
-    frozen = lowest.agg(F.to_json(F.max("place"), _EXACT_TIMES)).first()[0]
-    last = F.from_json(F.lit(frozen), lowest.schema["place"].dataType, _EXACT_TIMES)
+    last = thaw(lowest.agg(freeze(F.max("place"))).first()[0], lowest.schema["place"].dataType)
     return df.withColumn(SPLIT_COLUMN, F.when(place <= last, TEST).otherwise(TRAIN))
 
 

@@ -46,7 +46,8 @@ def check_integrity(
     rows = source.read()
     categorical = categorical_columns(rows)
     if share is not None:
-        rows = sample_fraction(rows, keys or rows.columns, share, seed)
+        whole_row = rows.withColumn("_row", F.to_json(F.struct("*")))
+        rows = sample_fraction(whole_row, keys or ["_row"], share, seed).drop("_row")
     verdicts = integrity_verdicts(rows, categorical)
     sections = {"verdicts": verdicts.select(F.lit(source.name).alias("table_name"), "*")}
     if score_outliers:

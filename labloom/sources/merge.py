@@ -25,19 +25,18 @@ def upsert(rows: DataFrame, table: Table, keys: Sequence[str], time: str, period
     """Keep each key's row with the highest ``time``, whatever the order of arrival.
 
     ``period`` is a whole-number column with few values, such as a month, that partitions the table.
-    A key stays in the period in which it was first stored, and only periods that hold a delivered
-    key are written again.
+    A key stays in the period in which it was first stored, and only the periods in which something
+    changes are written again.
     """
-    rows = latest_per_key(rows.withColumn(period, F.col(period).cast("long")), keys, time)
-    stored = table.read() if table.exists() else None
-    if stored is not None:
-        rows = checkpoint(rows)
-        homes = KeySet.of(rows, keys).narrow(stored.select(*keys, F.col(period).alias("_home")))
-        placed = rows.join(homes, list(keys), "left")
-        rows = placed.withColumn(period, F.coalesce("_home", period)).drop("_home")
-    rows = checkpoint(rows)
-    touched = rows.agg(F.collect_set(period)).first()[0]
-    if stored is not None:
-        neighbours = stored.where(F.col(period).isin(touched))
-        rows = latest_per_key(rows.unionByName(neighbours), keys, time)
-    table.put_partitions(rows, period, touched)
+    changes = latest_per_key(rows.withColumn(period, F.col(period).cast("long")), keys, time)
+    stored = table.read() if table.exists() else changes.limit(0)
+    known = stored.select(*keys, F.col(time).alias("_stored_at"), F.col(period).alias("_home"))
+    changes = checkpoint(
+        changes.join(KeySet.of(rows, keys).narrow(known), list(keys), "left")
+        .where(F.col("_home").isNull() | (F.col(time) > F.col("_stored_at")))
+        .withColumn(period, F.coalesce("_home", period))
+        .drop("_stored_at", "_home")
+    )
+    touched = changes.agg(F.collect_set(period)).first()[0]
+    merged = changes.unionByName(stored.where(F.col(period).isin(touched)))
+    table.put_partitions(latest_per_key(merged, keys, time), period, touched)

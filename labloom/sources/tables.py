@@ -9,6 +9,7 @@ import json
 from collections.abc import Iterable, Mapping
 from urllib.parse import unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from labloom.functions.columns import quoted, text_sql
@@ -69,7 +70,8 @@ class Table:
 
     def create_database(self) -> None:
         """Create the table's database unless it exists."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database()}")
+        if not self.spark.catalog.databaseExists(self._database()):
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database()}")
 
     def append(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, or append them by column name, in the catalog's format.
@@ -80,10 +82,13 @@ class Table:
         rows.write.saveAsTable(self.identifier, mode="append")
 
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. They may be derived from the table itself."""
+        """Make ``rows`` the table's whole content. They may be derived from the table itself.
+
+        The table is external, so that giving it other columns by dropping it removes no file.
+        """
         exists = self.exists()
-        if exists:
-            self._require_layout([])
+        if exists and self._parquet_layout([]).get("type") != "EXTERNAL":
+            raise ValueError(f"{self.name} exists and is not an external table")
         folder = self._new_folder()
         rows.write.parquet(folder)
         if exists and self.read().dtypes == rows.dtypes:
@@ -94,20 +99,29 @@ class Table:
         self.spark.catalog.createTable(self.identifier, folder, "parquet", rows.schema)
 
     def prepare_partitioned(self, rows: DataFrame, partition_types: Mapping[str, str]) -> None:
-        """Create the table, or check that ``rows`` have its columns, in any order."""
+        """Create the table, or check that ``rows`` have its columns, in any order.
+
+        Spark refuses to create it over existing files. A catalog that has forgotten the table thus
+        causes an error, and not a silent new start.
+        """
         if self.exists():
-            self._require_layout(list(partition_types))
+            self._parquet_layout(list(partition_types))
             stored = self.spark.table(self.identifier).drop(*partition_types)
             if differences := set(stored.dtypes) ^ set(rows.dtypes):
                 raise ValueError(f"The rows and {self.name} differ in {sorted(differences)}")
             return
         columns = [rows.schema.toNullable().toDDL()]
         columns += [f"{quoted(name)} {kind}" for name, kind in partition_types.items()]
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.identifier} ({', '.join(columns)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(quoted, partition_types))}) "
-            f"LOCATION {text_sql(self._home())}"
-        )
+        self.create_database()
+        try:
+            self.spark.sql(
+                f"CREATE TABLE {self.identifier} ({', '.join(columns)}) USING parquet "
+                f"PARTITIONED BY ({', '.join(map(quoted, partition_types))})"
+            )
+        except PySparkException:
+            # Another job may have been faster, which even IF NOT EXISTS does not always allow for.
+            if not self.exists():
+                raise
 
     def add_partition(
         self, rows: DataFrame, partition: Partition, expected_rows: int | None = None
@@ -144,20 +158,19 @@ class Table:
     def _database(self) -> str:
         return ".".join(map(quoted, self._namespace or [self.spark.catalog.currentDatabase()]))
 
-    def _home(self) -> str:
+    def _new_folder(self) -> str:
         self.create_database()
         database = self.spark.catalog.getDatabase(self._database())
-        return f"{database.locationUri.rstrip('/')}/{self._short_name.lower()}"
-
-    def _new_folder(self) -> str:
-        return f"{self._home()}/{unique_name()}"
+        return f"{database.locationUri.rstrip('/')}/{self._short_name.lower()}/{unique_name()}"
 
-    def _require_layout(self, partition_columns: list[str]) -> None:
+    def _parquet_layout(self, partition_columns: list[str]) -> dict:
+        """The table's description, provided that it is Parquet and partitioned like this."""
         description = self._description()
-        if description.get("type") != "EXTERNAL" or description.get("provider") != "parquet":
-            raise ValueError(f"{self.name} exists and is not an external Parquet table")
+        if description.get("provider", "").lower() != "parquet":
+            raise ValueError(f"{self.name} exists and is not a Parquet table")
         if description.get("partition_columns", []) != partition_columns:
             raise ValueError(f"{self.name} exists and is not partitioned by {partition_columns}")
+        return description
 
     def _write_partition(self, rows: DataFrame, partition: Partition) -> str:
         types = {k: "STRING" if isinstance(v, str) else "BIGINT" for k, v in partition.items()}

@@ -51,20 +51,20 @@ def stream_upsert_labels(
     """Keep each key's latest label by ``time``, even if an older one arrives after it.
 
     ``<label>_code`` is the label's position in ``classes``, or null. Rows without a label replace
-    nothing and go to ``<target>_quarantine``. The table is partitioned by the quarter of a key's
-    first label, so a delivery rewrites only the quarters that it touches.
+    nothing and go to ``<target>_quarantine``. The table is partitioned by the month of a key's
+    first label, so a delivery rewrites only the months that it changes.
     """
     position = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label))
     day = utc_date(time)
     derived = {
         code_column(label): F.when(position > 0, position - 1.0),
-        "first_quarter": F.year(day) * 10 + F.quarter(day),
+        "first_month": F.year(day) * 100 + F.month(day),
     }
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         table = Table(rows.sparkSession, target)
         usable = F.col(label).isNotNull() & F.col(time).isNotNull()
         table.companion(QUARANTINE).put_partition(rows.where(~usable), {"micro_batch": batch_id})
-        upsert(rows.where(usable).withColumns(derived), table, keys, time, "first_quarter")
+        upsert(rows.where(usable).withColumns(derived), table, keys, time, "first_month")
 
     return schedule.for_each_batch(inbox.read(spark), merge)

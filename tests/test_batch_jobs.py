@@ -119,6 +119,14 @@ def test_a_table_without_a_readable_cursor_is_an_error(spark, space, with_ids):
         run(batch_size=5)
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_not_started_again(spark, space, with_ids):
+    prepare_features(spark, with_ids(3), space.table("prepared"), ["key"], PAIR, batch_size=5)
+    forgetful = f"{space.database}_again"
+    spark.sql(f"CREATE DATABASE {forgetful} LOCATION '{space.root}'")
+    with pytest.raises(Exception, match="LOCATION_ALREADY_EXISTS"):
+        prepare_features(spark, with_ids(3), f"{forgetful}.prepared", ["key"], PAIR, batch_size=5)
+
+
 def test_label_batches_keep_their_codes_and_repeat_nothing_after_a_stop(spark, space, frame):
     def source(grades: list) -> str:
         rows = [(i, i, grade) for i, grade in enumerate(grades, 1)]

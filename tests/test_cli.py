@@ -24,7 +24,8 @@ def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space,
     assert run("ingest", "at=2025-06-01") == str(samples.count())
     run("ingest", "--section", "ingest diagnoses")
     run("prepare-features")
-    run("prepare-labels")
+    run("prepare-labels", "lineage=lab.label_lineage")
+    assert rows_of(spark.table("lab.label_lineage"), "table_name") == [("lab.labels",)]
     one_trial = {**json.loads(Path(EXAMPLE).read_text())["train"]["search"], "trials": 1}
     assert run("train", f"search={json.dumps(one_trial)}") == "count_classifier version 1"
     run("serve")

@@ -110,6 +110,13 @@ def test_the_suite_can_check_a_seeded_share_and_score_outliers(spark, space, fla
     assert report.read("outliers").count() == figures["distinct_rows"]
 
 
+def test_files_with_nested_columns_and_no_key_can_be_checked_in_part(spark, space, small_dir):
+    location = lab.location(small_dir, "experiment_runs")
+    verdicts = check_integrity(spark, location, space.root, share=0.5).read("verdicts")
+    checked = verdicts.where("check_name = 'duplicate_rows'").first().figures["row_count"]
+    assert 0 < checked < spark.read.parquet(location).count()
+
+
 def test_the_suite_runs_on_an_empty_table(spark, space, flawed):
     report = check_integrity(spark, space.view("empty", flawed.limit(0)), space.folder("reports"))
     failed = report.read("verdicts").where("NOT passed")

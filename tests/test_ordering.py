@@ -56,6 +56,23 @@ def test_row_ids_have_no_gaps_whatever_the_layout(skewed, partitions):
     assert rows_of(numbered, "key", "id") == [(key, key + 1_001) for key in range(600)]
 
 
+@pytest.mark.parametrize(
+    "key",
+    [
+        "lpad(id, 3, '0') || '\\'${x}'",
+        "binary(lpad(id, 3, '0'))",
+        "CAST(id / 8 AS DECIMAL(20, 3))",
+        "float(id / 3)",
+        "date_add(DATE '1500-01-01', int(id * 999))",
+        "timestamp_micros(id * 400)",
+        "CAST(timestamp_micros(id * 400) AS TIMESTAMP_NTZ)",
+    ],
+)
+def test_keys_of_any_type_are_numbered_in_order(spark, key):
+    numbered = assign_row_id(spark.range(300).selectExpr(f"{key} AS key", "id AS n"), ["key"])
+    assert rows_of(numbered, "n", "id") == [(n, n + 1) for n in range(300)]
+
+
 def test_row_ids_survive_failing_tasks(skewed):
     def fail_first_attempt(batches):
         yield from batches

@@ -1,4 +1,5 @@
 import json
+from functools import partial
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from labloom.models.logistic import LogisticModel
 from labloom.plans.usage import report_usage
 from labloom.queries import lab
+from labloom.session import side_by_side
+from labloom.sources.lineage import Lineage, summarize
 from labloom.sources.merge import upsert
 from labloom.sources.registry import Provenance, Registry, load_model, save_model
 from labloom.sources.tables import Table, table_name
@@ -63,12 +66,12 @@ def test_a_partition_is_published_whole_once_and_by_column_name(spark, space, fr
     assert rows_of(table.read()) == [(1, 10, 1), (2, 20, 1)]
 
 
-def test_an_upsert_rewrites_only_the_periods_of_its_keys(spark, space, frame):
+def test_an_upsert_rewrites_only_the_periods_that_change(spark, space, frame):
     table, schema = Table(spark, space.table("t")), "key int, at int, value string, period int"
     first = frame(schema, [(1, 5, "a", 1), (2, 5, "b", 2), (3, 5, "c", 2)])
     upsert(first, table, ["key"], "at", "period")
     untouched = {name for name in table.read().inputFiles() if "period=1" in name}
-    delivery = frame(schema, [(2, 9, "newer", 3), (3, 1, "older", 0), (4, 9, "new", 3)])
+    delivery = frame(schema, [(2, 9, "newer", 3), (1, 1, "older", 0), (4, 9, "new", 3)])
     for _ in range(2):
         upsert(delivery, table, ["key"], "at", "period")
     current = rows_of(table.read())
@@ -76,6 +79,14 @@ def test_an_upsert_rewrites_only_the_periods_of_its_keys(spark, space, frame):
     assert untouched and untouched <= set(table.read().inputFiles())
 
 
+def test_jobs_may_start_a_shared_lineage_table_at_the_same_moment(spark, space):
+    summary = summarize(spark.range(3), "numbers", "source", ["id"])
+    jobs = [Lineage(spark, space.table("lineage")) for _ in range(8)]
+    side_by_side(spark, [partial(job.append, summary) for job in jobs])
+    recorded = rows_of(spark.table(space.table("lineage")), "run_id", "row_count")
+    assert recorded == sorted((job.run_id, 3) for job in jobs)
+
+
 def test_a_cluster_must_name_its_shared_folder(spark):
     class OnCluster:
         conf = {}
