@@ -16,7 +16,7 @@ from labloom.operators.joins import fits_broadcast
 from labloom.operators.rows import drop_system_columns, stamp_load_time
 from labloom.sources.batches import Batch, process_batches
 from labloom.sources.files import require_columns
-from labloom.sources.lineage import Lineage
+from labloom.sources.lineage import Lineage, summarize_table
 from labloom.sources.tables import Table
 
 CLASSES, QUARANTINE = "classes", "quarantine"
@@ -101,9 +101,11 @@ def prepare_labels(
         target_table.replace(accepted(ingested))
     elif not process_batches(ingested, target_table, accepted, batch_size, max_batches, isolate):
         return False
-    lineage = lineage or Lineage.beside(target_table)
     inputs = [source_table.name, class_table.name]
-    lineage.record(target_table, "prepared_labels", keys, inputs=inputs)
+    (lineage or Lineage.beside(target_table)).append(
+        summarize_table(target_table, "prepared_labels", keys, inputs=inputs),
+        summarize_table(quarantine, "quarantined_labels", keys, inputs=inputs),
+    )
     return True
 
 

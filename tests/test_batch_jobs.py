@@ -182,12 +182,13 @@ def test_a_restarted_chain_repeats_no_stage_and_publishes_once(spark, space, lay
     run()
     assert rows_of(spark.table(layers.registry), "model_name", "version_no") == [("model", 1)]
     recorded = spark.table(layers.lineage).where("role NOT LIKE '%integrity'")
-    assert spark.table(layers.lineage).count() == 7
+    assert spark.table(layers.lineage).count() == 8
     assert rows_of(recorded, "role", "row_count") == [
         ("ingested_features", 100),
         ("ingested_labels", 90),
         ("prepared_features", 100),
         ("prepared_labels", 90),
+        ("quarantined_labels", 0),
         ("train_output", 90),
     ]
 

@@ -25,7 +25,8 @@ def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space,
     run("ingest", "--section", "ingest diagnoses")
     run("prepare-features")
     run("prepare-labels", "lineage=lab.label_lineage")
-    assert rows_of(spark.table("lab.label_lineage"), "table_name") == [("lab.labels",)]
+    recorded = rows_of(spark.table("lab.label_lineage"), "table_name")
+    assert recorded == [("lab.labels",), ("lab.labels_quarantine",)]
     one_trial = {**json.loads(Path(EXAMPLE).read_text())["train"]["search"], "trials": 1}
     assert run("train", f"search={json.dumps(one_trial)}") == "count_classifier version 1"
     run("serve")
