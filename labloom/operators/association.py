@@ -1,13 +1,15 @@
 """Checks for pairs of columns that nearly determine each other.
 
-Every measure is exact over all rows, and a column is read equally often however many there are.
+Every measure is exact over all rows, and all pairs share the same few passes over them.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -18,18 +20,19 @@ from labloom.functions.columns import (
     double_sql,
     number_sql,
     rows_sql,
-    sum_sql,
     text_sql,
     value_sql,
 )
-from labloom.operators.joins import fits_broadcast, lookup
-from labloom.operators.moments import moments
+from labloom.operators.joins import lookup
+from labloom.operators.moments import Moments, moments
 from labloom.operators.profiling import profile
 from labloom.operators.quantiles import cumulative, histograms
 from labloom.session import side_by_side
 from labloom.workspace import checkpoint
 
 MAX_ASSOCIATION = 0.9
+# A value and its rank take 16 bytes, so this is 32 MB for each task.
+MAX_SHARED_RANKS = 2_000_000
 
 
 def numeric_correlation(
@@ -41,8 +44,7 @@ def numeric_correlation(
     """
     columns, pairs = sorted(columns), []
     if len(columns) > 1:
-        ranks = _centred_ranks(df.where(all_present(columns)), columns)
-        summed = moments(ranks, ranks.columns)
+        summed = _rank_moments(df.where(all_present(columns)), columns)
         spread = np.sqrt(summed.mean_products.diagonal())
         for a, b in combinations(range(len(columns)), 2):
             scale = spread[a] * spread[b]
@@ -53,34 +55,40 @@ def numeric_correlation(
     return _with_verdict(literal_frame(df.sparkSession, pairs, schema), "correlation", limit)
 
 
-def _centred_ranks(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The columns' ranks as shares of the row count, with mean zero.
+def _rank_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
+    """The moments of the columns' ranks, scaled by the row count and centred on zero.
 
-    Only distinct values are sorted. Measured values are usually few enough to broadcast with
+    Only distinct values are sorted. Measured values are usually few enough to give every task
     their ranks; otherwise the rows are taken apart, ranked by a join and put together again.
     """
-    names = [f"x{position}" for position in range(len(columns))]
+    names = [str(position) for position in range(len(columns))]
     rows = df.selectExpr(*map(number_sql, columns)).toDF(*names)
-    rank = F.expr("max((2 * through - `rows` - total) / total)")
-    by_column = cumulative(histograms(rows, names)).groupBy("value").pivot("column_name", names)
-    ranks = checkpoint(
-        by_column.agg(rank.alias("rank"), F.sum("rows").alias("rows")).select(
-            "value",
-            F.array(*(f"{name}_rank" for name in names)).alias("ranks"),
-            F.expr(sum_sql([f"coalesce({name}_rows, 0)" for name in names])).alias("cells"),
-        )
+    ranks = cumulative(histograms(rows, names)).select(
+        F.col("column_name").cast("int").alias("position"),
+        "value",
+        F.expr("(2 * through - `rows` - total) / total").alias("rank"),
+        "rows",
     )
-    if fits_broadcast(ranks):
-        # All these joins share one broadcast.
-        for name in names:
-            rows = rows.join(F.broadcast(ranks.drop("cells").toDF(name, f"{name}_ranks")), name)
-        return rows.selectExpr(*(f"{name}_ranks[{i}] AS {name}" for i, name in enumerate(names)))
+    if ranks.count() <= MAX_SHARED_RANKS:
+        return moments(rows, names, _ranker(ranks.drop("rows").toArrow(), len(names)))
 
     numbered = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
     cells = numbered.select("row", F.posexplode(F.array(*names)).alias("position", "value"))
-    ranked = lookup(cells, ranks, ["value"], "cells", small=False)
-    rejoined = ranked.groupBy("row").pivot("position", list(range(len(names))))
-    return rejoined.agg(F.expr("max(ranks[position])")).drop("row").toDF(*names)
+    ranked = lookup(cells, checkpoint(ranks), ["position", "value"], "rows", small=False)
+    rejoined = ranked.groupBy("row").pivot("position", list(range(len(names)))).max("rank")
+    return moments(rejoined, names)
+
+
+def _ranker(ranks: pa.Table, width: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that replaces the values of the column at a position by their ranks."""
+    parts = (ranks.filter(pc.field("position") == i).sort_by("value") for i in range(width))
+    tables = [(part["value"].to_numpy(), part["rank"].to_numpy()) for part in parts]
+
+    def rank(position: int, values: np.ndarray) -> np.ndarray:
+        known, their_ranks = tables[position]
+        return their_ranks[np.searchsorted(known, values)]
+
+    return rank
 
 
 def categorical_association(

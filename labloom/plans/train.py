@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from labloom.frames import collect_bounded
 from labloom.models.logistic import MAX_CLASSES, LogisticParams, LogisticTrainer
@@ -61,43 +61,34 @@ def train(
 ) -> ModelVersion:
     """Fit the classifier, write its predictions for both splits and publish it.
 
-    With a ``search``, the best trial's parameters take the place of those in ``spec.params``. The
-    version records each split's metrics, the input tables, their extent and a few example rows.
+    With a ``search``, the best trial's parameters take the place of those in ``spec.params``; it
+    sees only the train split. The version records each split's metrics, the input tables, their
+    extent and a few example rows.
     """
     feature_table, label_table, output_table = (Table(spark, n) for n in (features, labels, output))
     lineage = lineage or Lineage.beside(output_table)
     holdout, classes = _examples(feature_table, label_table, spec)
-    label, params, details = code_column(spec.label), spec.params, {}
-    if search is None:
-        model = LogisticTrainer(holdout.train, spec.features, label, classes).fit(params)
-    else:
-        result = search_logistic(holdout, spec.features, label, search, params, classes)
-        model, params = result.best.model, replace(params, **result.best.params)
-        details["trials"] = [{**trial.params, **trial.metrics} for trial in result.trials]
-
+    label, params, trials = code_column(spec.label), spec.params, []
+    if search is not None:
+        inner = Holdout.of(holdout.train, spec.keys, spec.test_size, spec.seed)
+        result = search_logistic(inner, spec.features, label, classes, search, params)
+        params = replace(params, **result.best.params)
+        trials = [{**trial.params, **trial.metrics} for trial in result.trials]
+
+    model = LogisticTrainer(holdout.train, spec.features, label, classes).fit(params)
     predictions = model.score(assign_row_id(holdout.tagged, spec.keys))
     output_table.replace(stamp_load_time(predictions, at))
 
-    examples = holdout.train.orderBy(*spec.keys).select(*spec.features).limit(_EXAMPLE_ROWS)
-    summaries: list[DataFrame] = [
-        weighted_metrics(output_table.read(), label, by=[SPLIT_COLUMN]),
-        spec.feature_window.extent(feature_table.read()),
-        spec.label_window.extent(label_table.read()),
-        examples,
-    ]
-    splits, (feature_extent,), (label_extent,), example_rows = side_by_side(
-        spark, [summary.collect for summary in summaries]
-    )
-    details |= {
+    splits = weighted_metrics(output_table.read(), label, by=[SPLIT_COLUMN]).collect()
+    metrics = {f"{row[SPLIT_COLUMN]}_{name}": row[name] for row in splits for name in METRICS}
+    inputs = [feature_table.name, label_table.name]
+    details = {
         "label": spec.label,
         "params": asdict(params),
+        "trials": trials,
         "output_table": output_table.name,
-        "feature_extent": feature_extent.asDict(),
-        "label_extent": label_extent.asDict(),
-        "example_rows": [row.asDict() for row in example_rows],
+        **_input_details(feature_table, label_table, holdout, spec),
     }
-    metrics = {f"{row[SPLIT_COLUMN]}_{name}": row[name] for row in splits for name in METRICS}
-    inputs = [feature_table.name, label_table.name]
     provenance = Provenance(lineage.run_id, metrics, inputs, details)
     version = Registry(spark, registry).publish(model_name, model, provenance)
     published = {"model_name": version.name, "model_version": version.number}
@@ -116,7 +107,7 @@ def tune(
     """Search without publishing. Returns the best parameters, for ``train``, and the report."""
     holdout, classes = _examples(Table(spark, features), Table(spark, labels), spec)
     label = code_column(spec.label)
-    result = search_logistic(holdout, spec.features, label, search, spec.params, classes)
+    result = search_logistic(holdout, spec.features, label, classes, search, spec.params)
     return replace(spec.params, **result.best.params), report_search(spark, result, report_folder)
 
 
@@ -135,3 +126,19 @@ def _examples(features: Table, labels: Table, spec: TrainingSpec) -> tuple[Holdo
     codes = labels.companion(CLASSES).read().select("code", "class_name")
     classes = [name for _, name in sorted(collect_bounded(codes, MAX_CLASSES, "classes"))]
     return Holdout.of(examples, spec.keys, spec.test_size, spec.seed), classes
+
+
+def _input_details(features: Table, labels: Table, holdout: Holdout, spec: TrainingSpec) -> dict:
+    """The extent of both inputs within their windows, and what a model's input looks like."""
+    summaries = [
+        spec.feature_window.extent(features.read()),
+        spec.label_window.extent(labels.read()),
+        holdout.train.orderBy(*spec.keys).select(*spec.features).limit(_EXAMPLE_ROWS),
+    ]
+    collected = side_by_side(features.spark, [summary.collect for summary in summaries])
+    (feature_extent,), (label_extent,), example_rows = collected
+    return {
+        "feature_extent": feature_extent.asDict(),
+        "label_extent": label_extent.asDict(),
+        "example_rows": [row.asDict() for row in example_rows],
+    }

@@ -10,14 +10,14 @@ from labloom.queries import lab
 from labloom.workspace import checkpoint
 
 
-def _explain(cases: DataFrame, data_dir: str) -> DataFrame:
+def _explain(cases: DataFrame, data_dir: str, only: list[str] | None = None) -> DataFrame:
     """The cases' attributions against the train cases with the lowest keys."""
     spark = cases.sparkSession
     model = lab.screen(spark, data_dir)
     train = filter_split(lab.read(spark, data_dir, "scored_cases"), TRAIN)
     candidates = train.select(*lab.CASE_KEY, *model.features)
     background = first_rows(candidates, lab.CASE_KEY, shapley.BACKGROUND_ROWS)
-    explained = shapley.shap_values(cases, model, background)
+    explained = shapley.shap_values(cases, model, background, only)
     return explained.select(*lab.CASE_KEY, "probability", "base_value", "attributions")
 
 
@@ -38,7 +38,8 @@ def shap_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shap_corrected_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions with the sensitive features' attributions taken out."""
-    corrected = attributions.corrected_predictions(_explained(spark, data_dir), lab.SENSITIVE)
+    explained = _explain(lab.cases(spark, data_dir, TEST), data_dir, only=lab.SENSITIVE)
+    corrected = attributions.corrected_predictions(explained, lab.SENSITIVE)
     return corrected.drop("base_value", "attributions")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from labloom import session
 from labloom.frames import literal_frame
-from labloom.operators import joins, ordering, sampling
+from labloom.operators import association, joins, ordering, sampling
 from labloom.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
 from tests.support import data_dir
@@ -90,6 +90,7 @@ def as_if_large(monkeypatch) -> None:
     monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 60)
     monkeypatch.setattr(session, "slot_count", lambda _: 12)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(association, "MAX_SHARED_RANKS", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     monkeypatch.setattr(joins, "COPIES_PER_CHUNK", 7)
     monkeypatch.setattr(sampling, "CELL_BITS", 3)

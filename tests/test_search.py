@@ -73,7 +73,8 @@ def test_with_two_classes_a_search_judges_by_the_positive_one(spark):
         "id", "id % 30 + 9 * sin(id) AS x", "int(id % 30 > 22) AS label"
     )
     holdout = Holdout.of(rows, ["id"])
-    best = search_logistic(holdout, ["x"], "label", Search({"c": [0.5, 2.0]}, trials=1)).best
+    search = Search({"c": [0.5, 2.0]}, trials=1)
+    best = search_logistic(holdout, ["x"], "label", ["well", "ill"], search).best
     assert best.metrics == binary_scores(best.model.score(holdout.held_out))
     assert best.metrics["recall"] < best.metrics["accuracy"]
 
