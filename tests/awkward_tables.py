@@ -1,18 +1,18 @@
 """The smallest tables with awkward rows added. Every added value is made up for the tests."""
 
-import shutil
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from labloom.queries.lab import MEASURES
+from labloom.queries.lab import CLASSIFIER, MEASURES
 
 NAN, INFINITY = float("nan"), float("inf")
 MAY = datetime(2024, 5, 31, 23, 30, tzinfo=UTC)
 PERIOD_END = datetime(2024, 11, 1, tzinfo=UTC)
 READINGS = (7.0, 30.0, 61.0, 2.1, 4.2, 4.5, 12.8, 38.4, 87.8, 29.2, 33.1, 255.0, 12.7, 0.25)
+WITHOUT_COPIES = ("experiment_runs", "model_versions")
 
 DATES = (
     *("03-04-2024", "25-06-2024", "6-5-2024", "6/5/2024", "06/25/99", "25.06.2024", "2024-25-06"),
@@ -45,10 +45,10 @@ def write_awkward_tables(source: str, folder: Path) -> None:
         table = pq.read_table(f"{source}/{name}.parquet")
         rows = table.to_pylist()
         added = add_rows(rows[0])
-        rows += added + [added[0]] * (0 if name == "experiment_runs" else len(rows) // 2)
+        rows += added + [added[0]] * (0 if name in WITHOUT_COPIES else len(rows) // 2)
         pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / f"{name}.parquet")
-    for name in ("model_versions", "tree_nodes"):
-        shutil.copyfile(f"{source}/{name}.parquet", folder / f"{name}.parquet")
+    nodes = pq.read_table(f"{source}/tree_nodes.parquet")
+    pq.write_table(nodes.sort_by("leaf_value"), folder / "tree_nodes.parquet")
 
 
 def _numbered(key: str, base: dict, changes: list[dict]) -> list[dict]:
@@ -128,6 +128,18 @@ def _task_logs(_: dict) -> list[dict]:
     return [*lines, {"job_run_id": 2, "line_no": 0, "log_line": None}]
 
 
+def _model_versions(first: dict) -> list[dict]:
+    """A latest classifier that is older than the others and uses only two features."""
+    model = {
+        "feature_names": ["std_wbc_rbc", "hgb"],
+        "classes": ["iron_low", "it's ${unknown}", "unremarkable"],
+        "intercepts": [11.05, -9.0, 0.0],
+        "weights": [[0.0, -1.0], [1.0, 0.0], [0.0, 0.0]],
+    }
+    identity = {"version_id": 0, "model_name": CLASSIFIER, "version_no": 99, "kind": "logistic"}
+    return [{**first, **identity, **model, "created_at": datetime(2020, 1, 1, tzinfo=UTC)}]
+
+
 _ADDITIONS = {
     "blood_counts": _blood_counts,
     "diagnoses": _diagnoses,
@@ -135,4 +147,5 @@ _ADDITIONS = {
     "tuning_trials": _tuning_trials,
     "experiment_runs": _experiment_runs,
     "task_logs": _task_logs,
+    "model_versions": _model_versions,
 }
