@@ -54,6 +54,19 @@ JOBS: Mapping[str, Callable] = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    job, settings = read_command(argv)
+    spark = SparkSession.getActiveSession() or build_session(f"labloom {job.__name__}")
+    if "lineage" in settings:
+        settings["lineage"] = Lineage(spark, settings["lineage"])
+    result = job(spark, **settings)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif result is not None:
+        print(_describe(result))
+
+
+def read_command(argv: Sequence[str] | None) -> tuple[Callable, dict[str, Any]]:
+    """The job and its arguments, checked before any session is started."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     job = JOBS[arguments.job]
@@ -62,14 +75,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         inspect.signature(job).bind(None, **settings)
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"{arguments.job}: {error}")
-    spark = SparkSession.getActiveSession() or build_session(f"labloom {arguments.job}")
-    if "lineage" in settings:
-        settings["lineage"] = Lineage(spark, settings["lineage"])
-    result = job(spark, **settings)
-    if isinstance(result, StreamingQuery):
-        result.awaitTermination()
-    elif result is not None:
-        print(_describe(result))
+    return job, settings
 
 
 def _parser() -> argparse.ArgumentParser:

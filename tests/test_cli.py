@@ -3,12 +3,13 @@ from pathlib import Path
 
 import pytest
 
-from labloom.cli import JOBS, main
+from labloom.cli import JOBS, main, read_command
 from labloom.queries import lab
 from labloom.sources.tables import Table
 from tests.support import rows_of
 
 EXAMPLE = str(Path(__file__).parents[1] / "examples" / "laboratory.json")
+SECTIONS = json.loads(Path(EXAMPLE).read_text())
 
 
 def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space, small_dir, capsys):
@@ -27,7 +28,7 @@ def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space,
     run("prepare-labels", "lineage=lab.label_lineage")
     recorded = rows_of(spark.table("lab.label_lineage"), "table_name")
     assert recorded == [("lab.labels",), ("lab.labels_quarantine",)]
-    one_trial = {**json.loads(Path(EXAMPLE).read_text())["train"]["search"], "trials": 1}
+    one_trial = {**SECTIONS["train"]["search"], "trials": 1}
     assert run("train", f"search={json.dumps(one_trial)}") == "count_classifier version 1"
     run("serve")
     assert spark.table("lab.scores").count() == samples.dropna().count()
@@ -38,6 +39,13 @@ def test_the_example_leads_from_raw_tables_to_scores_and_an_audit(spark, space,
     assert set(rows_of(spark.read.parquet(f"{report}/verdicts"), "attribute")) == {("lab_id",)}
 
 
+@pytest.mark.parametrize("section", SECTIONS)
+def test_every_section_of_the_example_fits_its_job(section):
+    _, settings = read_command([section.split()[0], "--config", EXAMPLE, "--section", section])
+    assert settings.keys() == SECTIONS[section].keys()
+    assert not any(isinstance(value, dict) for value in settings.values())
+
+
 def test_a_stream_runs_until_its_input_is_used_up(spark, space):
     spark.range(3).selectExpr("id AS key").write.json(space.folder("inbox"))
     inbox = {"location": space.folder("inbox"), "schema": "key bigint", "file_format": "json"}
