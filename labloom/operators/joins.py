@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from labloom.functions.columns import quoted, sum_sql
+from labloom.session import slot_count
 
 BROADCAST_BYTES = 16 * 2**20
 HOT_KEYS = 10_000
@@ -129,11 +130,12 @@ def join_features_labels(features: DataFrame, labels: DataFrame, keys: Sequence[
     left = features.groupBy(*features.columns).agg(F.count("*").alias("_left"))
     right = labels.groupBy(*labels.columns).agg(F.count("*").alias("_right"))
     pairs = left.join(right, list(keys)).withColumn("_copies", F.expr("_left * _right"))
-    size = COPIES_PER_CHUNK
+    # Unless told how many tasks to use, Spark would give all chunks to one: they are still tiny.
+    size, tasks = COPIES_PER_CHUNK, 4 * slot_count(features.sparkSession)
     chunks = (
         pairs.where(f"_copies > {size}")
         .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {size}L))"))
-        .repartition(*keys, "_first")
+        .repartition(tasks, *keys, "_first")
         .withColumn("_copies", F.expr(f"least(_copies - _first, {size}L)"))
         .drop("_first")
     )

@@ -60,6 +60,13 @@ def test_repeats_multiply_in_the_join_and_null_keys_vanish(frame, as_if_large):
     assert rows_of(joined) == rows_of(features.join(labels, "key"))
 
 
+def test_the_copies_of_a_hot_pair_are_written_by_several_tasks(frame, as_if_large):
+    features, labels = frame("key int", [(1,)] * 40), frame("key int, y int", [(1, 7)] * 20)
+    joined = joins.join_features_labels(features, labels, ["key"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 800 and max(sizes) < 400
+
+
 def test_a_large_lookup_keeps_hot_and_null_keys_out_of_the_shuffle(frame, as_if_large):
     keys = [1] * 50 + [None] * 50 + [2, 2, 3, 4, 99]
     df = frame("key int", [(key,) for key in keys])
