@@ -53,11 +53,16 @@ class Ranges:
     bounds: Sequence[str]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], row_count: int) -> "Ranges":
-        """Take evenly spaced bounds from a sample of bounded size."""
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], row_count: int, tasks: int | None = None
+    ) -> "Ranges":
+        """Take evenly spaced bounds from a sample of bounded size.
+
+        The number of ranges suits narrow rows, unless ``tasks`` asks for another.
+        """
         key = F.expr(struct_sql({f"k{i}": quoted(name) for i, name in enumerate(columns)}))
         keys = df.select(key.alias("key"))
-        tasks = task_count(df.sparkSession, row_count, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
+        tasks = tasks or task_count(df.sparkSession, row_count, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
         count, bounds = min(tasks, MAX_RANGES), []
         if count > 1:
             share = min(_SAMPLES_PER_RANGE * count, _MAX_SAMPLES) / row_count

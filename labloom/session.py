@@ -43,7 +43,7 @@ def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
 
 
 def on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
 
 
 def slot_count(spark: SparkSession) -> int:

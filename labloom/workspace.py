@@ -1,6 +1,5 @@
 """Intermediate results, kept in the folder that all executors share."""
 
-import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -20,14 +19,14 @@ def unique_name() -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then uses one in the warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if not on_one_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="labloom-")
+        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/labloom-work"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
