@@ -5,7 +5,7 @@ Every measure is exact over all rows, and all pairs share the same few passes ov
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from itertools import combinations, combinations_with_replacement
+from itertools import accumulate, combinations, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +59,7 @@ def _rank_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
     """The moments of the columns' ranks, scaled by the row count and centred on zero.
 
     Only distinct values are sorted. Measured values are usually few enough to give every task
-    their ranks; otherwise the rows are taken apart, ranked by a join and put together again.
+    their ranks. Only the columns with the most values, beyond that bound, are ranked by a join.
     """
     names = [str(position) for position in range(len(columns))]
     rows = df.selectExpr(*map(number_sql, columns)).toDF(*names)
@@ -69,24 +69,28 @@ def _rank_moments(df: DataFrame, columns: Sequence[str]) -> Moments:
         F.expr("(2 * through - `rows` - total) / total").alias("rank"),
         "rows",
     )
-    if ranks.count() <= MAX_SHARED_RANKS:
-        return moments(rows, names, _ranker(ranks.drop("rows").toArrow(), len(names)))
-
-    numbered = checkpoint(rows.withColumn("row", F.monotonically_increasing_id()))
-    cells = numbered.select("row", F.posexplode(F.array(*names)).alias("position", "value"))
-    ranked = lookup(cells, checkpoint(ranks), ["position", "value"], "rows", small=False)
-    rejoined = ranked.groupBy("row").pivot("position", list(range(len(names)))).max("rank")
-    return moments(rejoined, names)
+    ranks = checkpoint(ranks)
+    counts = dict(ranks.groupBy("position").count().collect())
+    fewest_first = sorted(counts, key=counts.get)
+    totals = accumulate(map(counts.get, fewest_first))
+    joined = [at for at, total in zip(fewest_first, totals) if total > MAX_SHARED_RANKS]
+    for position in joined:
+        name = names[position]
+        own = ranks.where(F.col("position") == position).drop("position").toDF(name, "rank", "rows")
+        ranked = lookup(rows, own, [name], "rows", small=False)
+        rows = ranked.withColumn(name, F.col("rank")).drop("rank")
+    shared = ranks.where(~F.col("position").isin(joined)).drop("rows").toArrow()
+    return moments(rows, names, _ranker(shared, len(names)))
 
 
 def _ranker(ranks: pa.Table, width: int) -> Callable[[int, np.ndarray], np.ndarray]:
-    """A function that replaces the values of the column at a position by their ranks."""
+    """A function that replaces the values of the column at a position by their ranks, if given."""
     parts = (ranks.filter(pc.field("position") == i).sort_by("value") for i in range(width))
     tables = [(part["value"].to_numpy(), part["rank"].to_numpy()) for part in parts]
 
     def rank(position: int, values: np.ndarray) -> np.ndarray:
         known, their_ranks = tables[position]
-        return their_ranks[np.searchsorted(known, values)]
+        return their_ranks[np.searchsorted(known, values)] if len(known) else values
 
     return rank
 

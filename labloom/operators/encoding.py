@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labloom.functions.columns import quoted, text_sql
-from labloom.operators.joins import fits_broadcast, lookup
+from labloom.operators.joins import lookup, parts_that_fit
 from labloom.operators.ordering import ROW_NUMBER, running
 from labloom.operators.stacking import stack_cells
 from labloom.workspace import checkpoint
@@ -47,13 +47,16 @@ def apply_class_codes(
 def encode_ordinal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add ``<column>_code``: the value's position, from 0, among the column's sorted values.
 
-    The columns share a type. Null gives null. One scan finds the values of all columns.
+    The columns share a type. Null gives null. One scan finds the values of all columns, and one
+    more codes them. The rows are shuffled only for a column whose values do not fit a broadcast.
     """
     cells = [{"column_name": text_sql(name), "value": quoted(name)} for name in columns]
     present = stack_cells(df, cells).where("value IS NOT NULL")
     counts = checkpoint(present.groupBy("column_name", "value").agg(F.count("*").alias("_rows")))
-    small = fits_broadcast(counts)
+    small = parts_that_fit(counts, "column_name")
     ranked = running(counts, {"rank": ROW_NUMBER}, ["value"], ["column_name"])
+    if len(small) < len(columns):
+        ranked = checkpoint(ranked)
     encoded = df
     for name in columns:
         codes = ranked.where(F.col("column_name") == name).select(
@@ -61,7 +64,7 @@ def encode_ordinal(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             (F.col("rank") - 1).cast("int").alias(code_column(name)),
             "_rows",
         )
-        encoded = lookup(encoded, codes, [name], "_rows", small)
+        encoded = lookup(encoded, codes, [name], "_rows", name in small)
     return encoded.select(*df.columns, *map(code_column, columns))
 
 

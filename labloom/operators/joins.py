@@ -1,21 +1,28 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, IntegralType, StringType
 
 from labloom.functions.columns import quoted, sum_sql
-from labloom.session import slot_count
+from labloom.session import side_by_side, slot_count
 
 BROADCAST_BYTES = 16 * 2**20
 HOT_KEYS = 10_000
 COPIES_PER_CHUNK = 50_000
+KEY_RANGES = 64
+_KEY_CELLS = 1_024
+_MAX_SALTS = 4_096
 
 
-def _total_bytes(df: DataFrame) -> Column:
+def total_bytes(df: DataFrame) -> Column:
     """An aggregate that gives the size of ``df``'s rows in memory."""
     sizes = [f"{8 * (len(df.columns) + 1)}L"]
     for field in df.schema:
@@ -41,7 +48,13 @@ def one_per_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure ``df`` and say whether every executor may be given a copy."""
-    return df.agg(_total_bytes(df)).first()[0] <= BROADCAST_BYTES
+    return df.agg(total_bytes(df)).first()[0] <= BROADCAST_BYTES
+
+
+def parts_that_fit(df: DataFrame, column: str) -> set:
+    """Which of the few values of ``column`` have rows that :func:`fits_broadcast` would accept."""
+    sizes = df.groupBy(column).agg(total_bytes(df)).collect()
+    return {value for value, size in sizes if size <= BROADCAST_BYTES}
 
 
 def lookup(
@@ -50,19 +63,32 @@ def lookup(
     """Add the columns of ``table``, which has one row per key, to all rows of ``df``.
 
     A small table is broadcast; pass ``small`` if :func:`fits_broadcast` has been asked already.
-    Of a large one only the heaviest keys are, by the column ``weight`` that counts a key's rows.
-    The other rows are shuffled, and none of their keys holds more than ``1 / HOT_KEYS`` of all.
+    A large one takes one shuffled join. Its heaviest keys, by the column ``weight`` that counts a
+    key's rows, are salted, and none of the others holds more than ``1 / HOT_KEYS`` of all rows.
+    Only hashes of the heavy keys are broadcast, so the bytes are bounded however long the keys are.
     """
     keys = list(keys)
     if fits_broadcast(table) if small is None else small:
         return df.join(F.broadcast(table.drop(weight)), keys, "left")
-    hot = table.orderBy(F.desc(weight), *keys).limit(HOT_KEYS).drop(weight)
-    probed = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), keys, "left")
-    settled = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"{quoted(k)} IS NULL" for k in keys)]))
-    others = probed.where(~settled).select(*map(quoted, df.columns))
-    return probed.where(settled).drop("_hot").unionByName(
-        others.join(table.drop(weight), keys, "left")
-    )
+    hashed = F.xxhash64(*map(quoted, keys))
+    heavy = table.where(F.col(weight) > COPIES_PER_CHUNK).select(hashed.alias("_hash"), weight)
+    salts = F.least(F.ceil(F.max(weight) / COPIES_PER_CHUNK), F.lit(_MAX_SALTS)).alias("_salts")
+    hot = heavy.orderBy(F.desc(weight), "_hash").limit(HOT_KEYS).groupBy("_hash").agg(salts)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        alike = (F.col(quoted(key)).try_cast(table.schema[key].dataType) for key in keys)
+        probed = rows.withColumn("_hash", F.xxhash64(*alike)).join(
+            F.broadcast(hot), "_hash", "left"
+        )
+        return probed.withColumn("_salt", F.expr(salt)).drop("_hash", "_salts")
+
+    # A task's rows share a salt. Unlike a random one, it is the same when the task is run again.
+    rows = salted(df, "spark_partition_id() % coalesce(_salts, 1)")
+    copies = salted(table.drop(weight), "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    present = F.expr(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
+    # Null keys match nothing, so they may go anywhere.
+    spread = F.when(present, F.col("_salt")).otherwise(F.spark_partition_id())
+    return rows.withColumn("_salt", spread).join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
 @dataclass(frozen=True)
@@ -74,7 +100,8 @@ class KeySet:
     most_copies: int
     has_null: bool
     small: bool
-    in_range: Column
+    lowest: object
+    highest: object
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], copies: str | None = None) -> "KeySet":
@@ -84,16 +111,34 @@ class KeySet:
         any_null = F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
         most = F.max(copies or F.lit(1))
         count, most_copies, nulls, size, low, high = df.agg(
-            F.count("*"), most, F.count_if(any_null), _total_bytes(rows), F.min(first), F.max(first)
+            F.count("*"), most, F.count_if(any_null), total_bytes(rows), F.min(first), F.max(first)
         ).first()
-        prunable = isinstance(rows.schema[0].dataType, IntegralType | StringType)
-        in_range = first.between(low, high) if prunable else F.lit(True)
-        return cls(rows, count, most_copies or 0, nulls > 0, size <= BROADCAST_BYTES, in_range)
+        return cls(rows, count, most_copies or 0, nulls > 0, size <= BROADCAST_BYTES, low, high)
+
+    @cached_property
+    def in_range(self) -> Column:
+        """A condition on the first key column that a scan can use to skip files.
+
+        For whole numbers it leaves out the widest gaps between the keys, so that a late key does
+        not drag in all that lies between it and the others.
+        """
+        first, kind = F.col(self.rows.columns[0]), self.rows.schema[0].dataType
+        if not isinstance(kind, IntegralType | StringType):
+            return F.lit(True)
+        if isinstance(kind, StringType) or self.lowest == self.highest:
+            return first.between(self.lowest, self.highest)
+        cell = F.floor(first / ((self.highest - self.lowest) // _KEY_CELLS + 1))
+        spans = self.rows.where(first.isNotNull()).groupBy(cell).agg(F.min(first), F.max(first))
+        cells, lows, highs = zip(*sorted(spans.collect()), strict=True)
+        gaps = [at for at in range(1, len(cells)) if cells[at] > cells[at - 1] + 1]
+        cuts = sorted(sorted(gaps, key=lambda at: highs[at - 1] - lows[at])[: KEY_RANGES - 1])
+        ranges = (first.between(lows[a], highs[b - 1]) for a, b in pairwise([0, *cuts, len(cells)]))
+        return reduce(or_, ranges)
 
     def narrow(self, df: DataFrame) -> DataFrame:
         """All rows of ``df`` with one of the keys, and perhaps others. Never shuffles ``df``.
 
-        The keys' range lets the scan skip files. Keys that fit a broadcast filter exactly.
+        The keys' ranges let the scan skip files. Keys that fit a broadcast filter exactly.
         """
         df = df.where(self.in_range)
         return df.join(F.broadcast(self.rows), self.rows.columns, "left_semi") if self.small else df
@@ -103,13 +148,6 @@ class KeySet:
         df = self.narrow(df)
         return df if self.small else df.join(self.rows.distinct(), self.rows.columns, "left_semi")
 
-    def one_row_each(self, df: DataFrame) -> DataFrame:
-        """Like :meth:`select`, but keeping one row per key. Copies go before any shuffle."""
-        once = one_per_key(self.narrow(df), self.rows.columns)
-        if not self.small:
-            once = once.join(self.rows.distinct(), self.rows.columns, "left_semi")
-        return once.select(*map(quoted, df.columns))
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Each key's row with the highest ``time``; the other columns break ties.
@@ -124,26 +162,26 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
 def join_features_labels(features: DataFrame, labels: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The inner join of both sides, in which repeated rows multiply and null keys vanish.
 
-    Copies are counted before the shuffle and written out again afterwards. A pair with very many
-    copies is cut into chunks for several tasks to write.
+    The keys alone are counted first. Unless one of them is hot, each side is shuffled once.
+    Otherwise copies are counted before the join and written out again after it, and a pair with
+    very many copies is cut into chunks for several tasks to write.
     """
+    spark, size = features.sparkSession, COPIES_PER_CHUNK
+    counts = (side.groupBy(*keys).agg(F.count("*").alias("_rows")) for side in (features, labels))
+    most = side_by_side(spark, [rows.agg(F.max("_rows")).first for rows in counts])
+    if math.prod(count or 0 for (count,) in most) <= size:
+        return features.join(labels, list(keys))
     left = features.groupBy(*features.columns).agg(F.count("*").alias("_left"))
     right = labels.groupBy(*labels.columns).agg(F.count("*").alias("_right"))
-    pairs = left.join(right, list(keys)).withColumn("_copies", F.expr("_left * _right"))
+    copies = f"array_repeat(true, int(least(_left * _right - _first, {size}L)))"
     # Unless told how many tasks to use, Spark would give all chunks to one: they are still tiny.
-    size, tasks = COPIES_PER_CHUNK, 4 * slot_count(features.sparkSession)
-    chunks = (
-        pairs.where(f"_copies > {size}")
-        .withColumn("_first", F.expr(f"explode(sequence(0L, _copies - 1, {size}L))"))
-        .repartition(tasks, *keys, "_first")
-        .withColumn("_copies", F.expr(f"least(_copies - _first, {size}L)"))
-        .drop("_first")
-    )
+    tasks = max(4 * slot_count(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
-        pairs.where(f"_copies <= {size}")
-        .unionByName(chunks)
-        .withColumn("_copy", F.expr("explode(array_repeat(true, int(_copies)))"))
-        .drop("_left", "_right", "_copies", "_copy")
+        left.join(right, list(keys))
+        .withColumn("_first", F.expr(f"explode(sequence(0L, _left * _right - 1, {size}L))"))
+        .repartition(tasks, *keys, "_first")
+        .withColumn("_copy", F.expr(f"explode({copies})"))
+        .drop("_left", "_right", "_first", "_copy")
     )
 
 

@@ -111,22 +111,28 @@ def running(
     outline: DataFrame | None = None,
     row_count: int | None = None,
     drop_copies: bool = False,
+    sieve: Ranges | None = None,
 ) -> DataFrame:
     """Add ``aggregates`` within each ``by`` group, in ascending ``order_by`` order, nulls first.
 
     ``by`` and ``order_by`` together should identify a row. The columns involved are read three
     more times to size and link the ranges. If that is costly, pass a checkpoint as ``df``, or one
     of just those columns as ``outline``, and ``row_count`` if it is known. With ``drop_copies``,
-    ``df`` may repeat the rows of ``outline``, and keeps one of each at no further shuffle.
+    ``df`` may repeat the rows of ``outline``, and keeps one of each at no further shuffle. If it
+    also has rows that ``outline`` lacks, pass ranges fitted to all of it as ``sieve``; the same
+    shuffle then drops those too.
     """
     outline = df if outline is None else outline
     row_count = outline.count() if row_count is None else row_count
-    ranges = Ranges.fit(outline, [*by, *order_by], row_count)
+    ranges = sieve or Ranges.fit(outline, [*by, *order_by], row_count)
     group, order = [quoted(name) for name in by], [quoted(name) for name in order_by]
 
-    ranged = ranges.partition(df)
-    if drop_copies:
-        ranged = one_per_key(ranged, [RANGE, *by, *order_by])
+    if sieve:
+        ranged = _sifted(df, outline, [*by, *order_by], sieve)
+    elif drop_copies:
+        ranged = one_per_key(ranges.partition(df), [RANGE, *by, *order_by])
+    else:
+        ranged = ranges.partition(df)
     within = ranged.withColumns(
         {
             name: _over(spec.function, spec.value, [RANGE, *group], order, spec.span)
@@ -160,6 +166,17 @@ def assign_row_id(df: DataFrame, order_by: Sequence[str], offset: int = 0, **hin
     return running(df, {"id": ROW_NUMBER}, order_by, **hints).withColumn("id", F.col("id") + offset)
 
 
+def _sifted(df: DataFrame, wanted: DataFrame, keys: Sequence[str], ranges: Ranges) -> DataFrame:
+    """One row of ``df`` for each key of ``wanted``. Both meet in their ranges, without a join."""
+    rows = df.select(*keys, F.struct(*map(quoted, df.columns)).alias("_row"))
+    both = ranges.partition(rows.unionByName(wanted.select(*keys), allowMissingColumns=True))
+    met = both.groupBy(RANGE, *keys).agg(
+        F.first("_row", ignorenulls=True).alias("_row"),
+        F.bool_or(F.isnull("_row")).alias("_wanted"),
+    )
+    return met.where("_wanted AND _row IS NOT NULL").select("_row.*", RANGE)
+
+
 def _over(function: str, value: str, group: list[str], order: list[str], span: str) -> Column:
     partition = f"PARTITION BY {', '.join(group)}"
     frame = f"ORDER BY {', '.join(order)} ROWS BETWEEN {_FRAMES[span]}"

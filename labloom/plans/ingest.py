@@ -6,8 +6,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labloom.operators.joins import KeySet
-from labloom.operators.ordering import assign_row_id
+from labloom.operators.joins import KeySet, one_per_key
+from labloom.operators.ordering import Ranges, assign_row_id
 from labloom.operators.rows import drop_system_columns, stamp_load_time
 from labloom.sources.batches import Batch, declare_batched, read_cursor
 from labloom.sources.files import open_source, require_columns
@@ -50,21 +50,25 @@ def ingest_rows(rows: DataFrame, target: Table, keys: Sequence[str], at: datetim
     rows = drop_system_columns(rows)
     require_columns(rows, keys)
     cursor = read_cursor(target)
-    copies = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    unknown = copies = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
     if cursor:
         stored = KeySet.of(rows, keys).narrow(target.read().select(*keys))
-        copies = copies.join(stored, list(keys), "left_anti")
-    new = KeySet.of(checkpoint(copies), keys, copies="_copies")
+        unknown = copies.join(stored, list(keys), "left_anti")
+    passing = new = KeySet.of(checkpoint(unknown), keys, copies="_copies")
     if new.has_null:
         raise ValueError(f"Some rows have a null in the key {list(keys)}")
 
-    # Numbering shuffles the rows anyway and can drop copies as it goes. Only a key with many
-    # copies, or too many keys to filter by broadcast, calls for a shuffle before that.
-    if new.most_copies > FEW_COPIES or (cursor and not new.small):
-        rows = new.one_row_each(rows)
-    elif cursor:
-        rows = new.narrow(rows)
+    # Numbering shuffles the rows anyway. It drops copies as it goes, and also the rows loaded
+    # before, if the new keys are too many to filter by broadcast. Only a key with many copies
+    # calls for a shuffle before that.
     hints = {"outline": new.rows, "row_count": new.row_count, "drop_copies": True}
+    if cursor:
+        rows = new.narrow(rows)
+    if cursor and not new.small:
+        passing = KeySet.of(checkpoint(new.narrow(copies)), keys, copies="_copies")
+        hints["sieve"] = Ranges.fit(passing.rows, keys, passing.row_count)
+    if passing.most_copies > FEW_COPIES:
+        rows = one_per_key(rows, keys)
     numbered = assign_row_id(stamp_load_time(rows, at), keys, cursor, **hints)
     if new.row_count:
         Batch(cursor + 1, cursor + new.row_count).publish(numbered, target, every_id=True)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from labloom.operators import joins, rows
 from labloom.operators.examples import current_labels
 from labloom.operators.rows import TimeWindow
-from tests.support import final_plan, rows_of
+from labloom.session import setting
+from tests.support import rows_of
 
 
 @pytest.mark.parametrize("bounds", [("0", 1), (5, ""), (None, 1), (5, 0)])
@@ -67,13 +68,24 @@ def test_the_copies_of_a_hot_pair_are_written_by_several_tasks(frame, as_if_larg
     assert sum(sizes) == 800 and max(sizes) < 400
 
 
-def test_a_large_lookup_keeps_hot_and_null_keys_out_of_the_shuffle(frame, as_if_large):
-    keys = [1] * 50 + [None] * 50 + [2, 2, 3, 4, 99]
-    df = frame("key int", [(key,) for key in keys])
-    table = frame("key int, code int, n int", [(k, 10 * k, keys.count(k)) for k in range(1, 6)])
+def test_a_large_lookup_spreads_hot_and_null_keys_over_tasks(spark, frame, as_if_large):
+    keys = [1] * 200 + [None] * 200 + [2, 2, 3, 4, 99]
+    df = frame("key int", [(key,) for key in keys]).repartition(20)
+    table = frame("key long, code int, n int", [(k, 10 * k, keys.count(k)) for k in range(1, 6)])
     looked_up = joins.lookup(df, table, ["key"], "n")
     assert rows_of(looked_up) == rows_of(df.join(table.drop("n"), "key", "left"))
-    assert "Union" in final_plan(looked_up)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+        setting(spark, "spark.sql.adaptive.enabled", False),
+    ):
+        by_task = looked_up.groupBy("key", F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in by_task) <= 100
+
+
+def test_a_late_key_does_not_widen_the_scan_to_the_whole_history(spark, as_if_large):
+    delivery = spark.range(99_000, 100_000).union(spark.range(17, 18))
+    narrowed = joins.KeySet.of(delivery, ["id"]).narrow(spark.range(100_000))
+    assert narrowed.count() == 1_001
 
 
 @pytest.mark.parametrize("limit", [0, joins.BROADCAST_BYTES])
@@ -82,4 +94,3 @@ def test_a_key_set_selects_exactly_at_any_size(spark, frame, monkeypatch, limit)
     keys = joins.KeySet.of(frame("id bigint", [(3,), (3,), (7,)]), ["id"])
     stored = spark.range(10).union(spark.range(10)).withColumn("x", F.col("id") * 2)
     assert rows_of(keys.select(stored), "id") == [(3,), (3,), (7,), (7,)]
-    assert rows_of(keys.one_row_each(stored)) == [(3, 6), (7, 14)]
