@@ -4,6 +4,9 @@ Each batch is a partition named by its lowest and highest id, and a table's *cur
 id published in the catalog. Publishing a batch and moving the cursor are therefore one statement:
 a run that stops after writing its files has changed nothing, and the next run takes the same ids.
 A table has one writer at a time.
+
+Before a batch is published, the table notes its bounds and the cursor so far. Reading the cursor
+then means asking for that one partition, however long the history is.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,6 +21,7 @@ from labloom.sources.tables import Table
 
 DEFAULT_BATCH_SIZE = 500
 _BATCHES_PER_LOOK = 1_000
+_LATEST_BATCH = "labloom.latest_batch"
 
 
 class CursorError(RuntimeError):
@@ -31,6 +35,10 @@ class Batch:
     start: int
     end: int
 
+    @property
+    def partition(self) -> dict[str, int]:
+        return {"batch_start": self.start, "batch_end": self.end}
+
     def rows_of(self, source: DataFrame) -> DataFrame:
         if set(BATCH_COLUMNS) <= set(source.columns):
             source = source.where(f"batch_end >= {self.start} AND batch_start <= {self.end}")
@@ -41,8 +49,10 @@ class Batch:
 
         There may be fewer rows than ids, or none, unless ``every_id`` must have one.
         """
-        bounds = {"batch_start": self.start, "batch_end": self.end}
-        target.add_partition(rows, bounds, self.end - self.start + 1 if every_id else None)
+        if not target.exists():
+            declare_batched(rows, target)
+        target.set_note(_LATEST_BATCH, f"{read_cursor(target)} {self.start} {self.end}")
+        target.add_partition(rows, self.partition, self.end - self.start + 1 if every_id else None)
 
 
 def declare_batched(rows: DataFrame, target: Table) -> None:
@@ -56,10 +66,14 @@ def read_cursor(table: Table) -> int:
         return 0
     if table.partition_columns() != list(BATCH_COLUMNS):
         raise CursorError(f"{table.name} exists but was not written in batches")
+    latest = table.note(_LATEST_BATCH)
     try:
-        return max((int(partition["batch_end"]) for partition in table.partitions()), default=0)
+        if latest is None:
+            return max((int(part["batch_end"]) for part in table.partitions()), default=0)
+        before, start, end = map(int, latest.split())
     except ValueError as error:
         raise CursorError(f"{table.name} has a batch without a readable last id") from error
+    return end if table.has_partition(Batch(start, end).partition) else before
 
 
 def pending_batches(source: DataFrame, target: Table, batch_size: int) -> Iterator[Batch]:

@@ -1,42 +1,108 @@
-"""Merging deliveries into keyed tables. Repeating a merge changes nothing."""
+"""Merging deliveries into keyed tables, at a cost that follows the delivery.
 
+A delivery appends only what is new, as one part that is sorted by key, so that later deliveries can
+skip its files. Readers use a view over the live parts. When these get many, the newest are merged
+into one; a large old part joins them only once they have grown as large, so a row is written again
+a logarithmic number of times. Repeating a delivery changes nothing.
+"""
+
+import json
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labloom.functions.columns import quoted, text_sql
 from labloom.operators.joins import KeySet, latest_per_key, one_per_key
 from labloom.sources.tables import Table
 from labloom.workspace import checkpoint, unique_name
 
+MAX_LIVE_PARTS = 32
+ROWS_PER_FILE = 1_000_000
+_LIVE_PARTS = "labloom.live_parts"
+
 
-def insert_new(rows: DataFrame, table: Table, keys: Sequence[str], delivered: KeySet) -> None:
-    """Append one row for each key that the table lacks, as a partition ``delivery``.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A ``view`` with one row per key, over the table ``<view>_parts``. It has one writer.
 
-    ``delivered`` covers the keys of ``rows``, or their leading columns.
+    With a ``time`` column rows can be revised, and the view shows each key's latest.
     """
-    rows = one_per_key(rows, keys)
-    if table.exists():
-        rows = rows.join(delivered.narrow(table.read().select(*keys)), list(keys), "left_anti")
-    table.add_partition(rows, {"delivery": unique_name()})
 
+    view: Table
+    keys: Sequence[str]
+    time: str | None = None
 
-def upsert(rows: DataFrame, table: Table, keys: Sequence[str], time: str, period: str) -> None:
-    """Keep each key's row with the highest ``time``, whatever the order of arrival.
+    @property
+    def parts(self) -> Table:
+        return self.view.companion("parts")
 
-    ``period`` is a whole-number column with few values, such as a month, that partitions the table.
-    A key stays in the period in which it was first stored, and only the periods in which something
-    changes are written again.
-    """
-    changes = latest_per_key(rows.withColumn(period, F.col(period).cast("long")), keys, time)
-    stored = table.read() if table.exists() else changes.limit(0)
-    known = stored.select(*keys, F.col(time).alias("_stored_at"), F.col(period).alias("_home"))
-    changes = checkpoint(
-        changes.join(KeySet.of(rows, keys).narrow(known), list(keys), "left")
-        .where(F.col("_home").isNull() | (F.col(time) > F.col("_stored_at")))
-        .withColumn(period, F.coalesce("_home", period))
-        .drop("_stored_at", "_home")
-    )
-    touched = changes.agg(F.collect_set(period)).first()[0]
-    merged = changes.unionByName(stored.where(F.col(period).isin(touched)))
-    table.put_partitions(latest_per_key(merged, keys, time), period, touched)
+    def insert_new(self, rows: DataFrame, delivered: KeySet) -> DataFrame:
+        """Add one row for each key that the table lacks, reading the table once.
+
+        ``delivered`` covers the keys of ``rows``, or their leading columns. Returns all that the
+        table now holds under it.
+        """
+        stored = checkpoint(delivered.select(self._stored(rows)))
+        new = checkpoint(one_per_key(rows, self.keys).join(stored, list(self.keys), "left_anti"))
+        self._append(new)
+        return stored.unionByName(new)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Keep each key's row with the highest ``time``, whatever the order of arrival."""
+        stored = KeySet.of(rows, self.keys).narrow(self._stored(rows))
+        known = stored.groupBy(*self.keys).agg(F.max(self.time).alias("_stored_at"))
+        offered = latest_per_key(rows, self.keys, self.time).join(known, list(self.keys), "left")
+        is_newer = F.col("_stored_at").isNull() | (F.col(self.time) > F.col("_stored_at"))
+        self._append(checkpoint(offered.where(is_newer).drop("_stored_at")))
+
+    def _live_parts(self) -> dict[str, int]:
+        """The number of rows in each live part, oldest first."""
+        return json.loads(self.parts.note(_LIVE_PARTS) or "{}")
+
+    def _stored(self, like: DataFrame) -> DataFrame:
+        self.parts.prepare_partitioned(like, {"part": "STRING"})
+        return self._rows_of(list(self._live_parts()))
+
+    def _rows_of(self, parts: list[str]) -> DataFrame:
+        return self.parts.read().where(F.col("part").isin(parts)).drop("part")
+
+    def _append(self, rows: DataFrame) -> None:
+        """Noting the live parts commits. A stop before the view follows is mended by any repeat."""
+        live = self._live_parts()
+        if count := rows.count():
+            live[self._write(rows, count)] = count
+        if len(live) > MAX_LIVE_PARTS:
+            merged = dict([live.popitem(), live.popitem()])
+            while live and next(reversed(live.values())) <= sum(merged.values()):
+                merged.update([live.popitem()])
+            together = self._rows_of(list(merged))
+            if self.time:
+                together = checkpoint(latest_per_key(together, self.keys, self.time))
+            count = together.count()
+            live[self._write(together, count)] = count
+        self.parts.set_note(_LIVE_PARTS, json.dumps(live))
+        self.view.define_view(self._view_sql(list(live)))
+
+    def _write(self, rows: DataFrame, count: int) -> str:
+        part, ranged = unique_name(), rows.repartitionByRange(
+            -(-count // ROWS_PER_FILE), *self.keys
+        )
+        self.parts.add_partition(ranged.sortWithinPartitions(*self.keys), {"part": part})
+        return part
+
+    def _view_sql(self, live: list[str]) -> str:
+        columns = self.parts.read().drop("part").columns
+        source = f"{self.parts.identifier} WHERE part IN ({', '.join(map(text_sql, live or ['']))})"
+        if not self.time:
+            return f"SELECT {_listed(columns)} FROM {source}"
+        others = [name for name in columns if name not in (*self.keys, self.time)]
+        keys, latest = _listed(self.keys), f"max(struct({_listed([self.time, *others])}))"
+        shown = (quoted(c) if c in self.keys else f"_latest.{quoted(c)}" for c in columns)
+        reduced = f"SELECT {keys}, {latest} AS _latest FROM {source} GROUP BY {keys}"
+        return f"SELECT {', '.join(shown)} FROM ({reduced})"
+
+
+def _listed(names: Sequence[str]) -> str:
+    return ", ".join(map(quoted, names))

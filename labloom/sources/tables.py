@@ -2,11 +2,12 @@
 
 Jobs write first and publish afterwards: rows go to a new folder, then one catalog statement points
 the table, or a partition of it, at that folder. Readers never see half a write, a run that stops
-leaves the table as it was, and no data is ever deleted.
+leaves the table as it was, and no data is ever deleted. Only giving a table other columns takes two
+statements, between which it is absent.
 """
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.errors import PySparkException
@@ -57,6 +58,11 @@ class Table:
         """Where the table is stored. A view has no location."""
         return self._description().get("location")
 
+    def version(self) -> str | None:
+        """The name of the table's folder, which changes exactly when it is replaced."""
+        location = self.location()
+        return location and location.rstrip("/").rpartition("/")[2]
+
     def partition_columns(self) -> list[str]:
         return self._description().get("partition_columns", [])
 
@@ -68,6 +74,26 @@ class Table:
             for row in listed
         ]
 
+    def has_partition(self, partition: Partition) -> bool:
+        """Ask the catalog for this one partition, however many the table has."""
+        return bool(
+            self.spark.sql(f"SHOW PARTITIONS {self.identifier} {_clause(partition)}").take(1)
+        )
+
+    def note(self, name: str) -> str | None:
+        """A property that :meth:`set_note` has given the table."""
+        return self._description().get("table_properties", {}).get(name)
+
+    def set_note(self, name: str, value: str) -> None:
+        change = f"SET TBLPROPERTIES ({text_sql(name)} = {text_sql(value)})"
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+
+    def define_view(self, query: str) -> None:
+        """Make this name a view of a SQL query, in one statement."""
+        self.spark.sql(
+            f"{'ALTER' if self.exists() else 'CREATE'} VIEW {self.identifier} AS {query}"
+        )
+
     def create_database(self) -> None:
         """Create the table's database unless it exists."""
         if not self.spark.catalog.databaseExists(self._database()):
@@ -81,15 +107,16 @@ class Table:
         self.create_database()
         rows.write.saveAsTable(self.identifier, mode="append")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, version: str | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be derived from the table itself.
 
         The table is external, so that giving it other columns by dropping it removes no file.
+        ``version`` is a new name for this content, if other tables are to refer to it.
         """
         exists = self.exists()
         if exists and self._parquet_layout([]).get("type") != "EXTERNAL":
             raise ValueError(f"{self.name} exists and is not an external table")
-        folder = self._new_folder()
+        folder = self._new_folder(version)
         rows.write.parquet(folder)
         if exists and self.read().dtypes == rows.dtypes:
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION {text_sql(folder)}")
@@ -138,18 +165,16 @@ class Table:
                     f"Wrote {written} rows for {self.name} instead of {expected_rows}, so the "
                     "source has changed during the run. Nothing was published."
                 )
-        self._add([(partition, folder)])
+        self._add(partition, folder)
 
     def put_partition(self, rows: DataFrame, partition: Partition) -> None:
         """Publish ``rows`` as a partition, in place of any earlier content of it."""
-        self._point([(partition, self._write_partition(rows, partition))])
-
-    def put_partitions(self, rows: DataFrame, column: str, values: Iterable[int]) -> None:
-        """Like :meth:`put_partition` for several at once; ``values`` are those in ``rows``."""
-        self.prepare_partitioned(rows.drop(column), {column: "BIGINT"})
-        folder = self._new_folder()
-        rows.write.partitionBy(column).parquet(folder)
-        self._point([({column: value}, f"{folder}/{column}={value}") for value in values])
+        folder = self._write_partition(rows, partition)
+        if self.has_partition(partition):
+            change = f"{_clause(partition)} SET LOCATION {text_sql(folder)}"
+            self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
+        else:
+            self._add(partition, folder)
 
     def _description(self) -> dict:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.identifier} AS JSON")
@@ -158,10 +183,10 @@ class Table:
     def _database(self) -> str:
         return ".".join(map(quoted, self._namespace or [self.spark.catalog.currentDatabase()]))
 
-    def _new_folder(self) -> str:
+    def _new_folder(self, name: str | None = None) -> str:
         self.create_database()
-        database = self.spark.catalog.getDatabase(self._database())
-        return f"{database.locationUri.rstrip('/')}/{self._short_name.lower()}/{unique_name()}"
+        root = self.spark.catalog.getDatabase(self._database()).locationUri.rstrip("/")
+        return f"{root}/{self._short_name.lower()}/{name or unique_name()}"
 
     def _parquet_layout(self, partition_columns: list[str]) -> dict:
         """The table's description, provided that it is Parquet and partitioned like this."""
@@ -179,21 +204,9 @@ class Table:
         rows.write.parquet(folder)
         return folder
 
-    def _add(self, folders: list[tuple[Partition, str]]) -> None:
-        clauses = [f"{_clause(part)} LOCATION {text_sql(folder)}" for part, folder in folders]
-        self.spark.sql(f"ALTER TABLE {self.identifier} ADD {' '.join(clauses)}")
-
-    def _point(self, folders: list[tuple[Partition, str]]) -> None:
-        published = {_clause(partition) for partition in self.partitions()}
-        new = []
-        for partition, folder in folders:
-            if _clause(partition) in published:
-                change = f"{_clause(partition)} SET LOCATION {text_sql(folder)}"
-                self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
-            else:
-                new.append((partition, folder))
-        if new:
-            self._add(new)
+    def _add(self, partition: Partition, folder: str) -> None:
+        change = f"ADD {_clause(partition)} LOCATION {text_sql(folder)}"
+        self.spark.sql(f"ALTER TABLE {self.identifier} {change}")
 
 
 def _clause(partition: Partition) -> str:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from labloom.functions.dates import utc_date
 from labloom.operators.encoding import code_column
 from labloom.plans.ingest import ingest_rows
 from labloom.plans.prepare import QUARANTINE
 from labloom.sources.batches import Batch, read_cursor
-from labloom.sources.merge import upsert
+from labloom.sources.merge import KeyedTable
 from labloom.sources.tables import Table
 from labloom.streaming.arrivals import Inbox, Schedule
 
@@ -51,20 +50,17 @@ def stream_upsert_labels(
     """Keep each key's latest label by ``time``, even if an older one arrives after it.
 
     ``<label>_code`` is the label's position in ``classes``, or null. Rows without a label replace
-    nothing and go to ``<target>_quarantine``. The table is partitioned by the month of a key's
-    first label, so a delivery rewrites only the months that it changes.
+    nothing and go to ``<target>_quarantine``. The target is a :class:`KeyedTable`, so a delivery
+    writes only the labels that it changes.
     """
     position = F.array_position(F.lit(list(classes)).cast("array<string>"), F.col(label))
-    day = utc_date(time)
-    derived = {
-        code_column(label): F.when(position > 0, position - 1.0),
-        "first_month": F.year(day) * 100 + F.month(day),
-    }
+    code = F.when(position > 0, position - 1.0)
 
     def merge(rows: DataFrame, batch_id: int) -> None:
         table = Table(rows.sparkSession, target)
         usable = F.col(label).isNotNull() & F.col(time).isNotNull()
         table.companion(QUARANTINE).put_partition(rows.where(~usable), {"micro_batch": batch_id})
-        upsert(rows.where(usable).withColumns(derived), table, keys, time, "first_month")
+        coded = rows.where(usable).withColumn(code_column(label), code)
+        KeyedTable(table, keys, time).upsert(coded)
 
     return schedule.for_each_batch(inbox.read(spark), merge)

@@ -12,7 +12,7 @@ from labloom.operators.fairness import add_rates, group_confusion
 from labloom.operators.joins import KeySet, lookup
 from labloom.operators.outcomes import is_positive
 from labloom.session import setting, side_by_side
-from labloom.sources.merge import insert_new
+from labloom.sources.merge import KeyedTable
 from labloom.sources.tables import Table
 from labloom.streaming.arrivals import Inbox, Schedule
 from labloom.streaming.scoring import LiveModel
@@ -36,7 +36,7 @@ def stream_scores_with_labels(
     Either side may come first, by any length of time. Repeats add nothing, and a label revised at
     another ``time`` adds a row. ``keep`` names feature columns to carry along. Both sides are
     remembered in ``<target>_predictions`` and ``<target>_labels``, where a batch looks up only
-    its own keys.
+    its own keys, reading each table once.
     """
     scored = model.predictions(feature_inbox.read(spark))
     predictions = scored.select(*keys, *keep, "predicted_class")
@@ -49,23 +49,21 @@ def stream_scores_with_labels(
 
     def pair(rows: DataFrame, _: int) -> None:
         pairs = Table(rows.sparkSession, target)
-        known_predictions, known_labels = pairs.companion("predictions"), pairs.companion("labels")
         rows = checkpoint(rows)
         delivered = KeySet.of(rows, keys)
-        new_predictions = rows.where("NOT _is_label").select(*prediction_columns)
+
+        def remember(side: str, row_keys: Sequence[str], new: DataFrame) -> DataFrame:
+            return KeyedTable(pairs.companion(side), row_keys).insert_new(new, delivered)
+
         new_labels = rows.where("_is_label").select(*label_columns)
-        remember = [
-            partial(insert_new, new_predictions, known_predictions, keys, delivered),
-            partial(insert_new, new_labels, known_labels, label_keys, delivered),
+        new_predictions = rows.where("NOT _is_label").select(*prediction_columns)
+        sides = [
+            partial(remember, "labels", label_keys, new_labels),
+            partial(remember, "predictions", keys, new_predictions),
         ]
-        side_by_side(rows.sparkSession, remember)
-        met = _paired(
-            delivered.narrow(known_labels.read().drop("delivery")),
-            delivered.select(known_predictions.read().drop("delivery")),
-            keys,
-        )
+        met = _paired(*side_by_side(rows.sparkSession, sides), keys)
         compared = met.withColumn("agrees", F.col(label) == F.col("predicted_class"))
-        insert_new(compared, pairs, label_keys, delivered)
+        KeyedTable(pairs, label_keys).insert_new(compared, delivered)
 
     return schedule.for_each_batch(both, pair)
 

@@ -9,8 +9,9 @@ from labloom.models.logistic import LogisticModel
 from labloom.plans.usage import report_usage
 from labloom.queries import lab
 from labloom.session import side_by_side
+from labloom.sources import merge
 from labloom.sources.lineage import Lineage, summarize
-from labloom.sources.merge import upsert
+from labloom.sources.merge import KeyedTable
 from labloom.sources.registry import Provenance, Registry, load_model, save_model
 from labloom.sources.tables import Table, table_name
 from labloom.workspace import shared_folder, unique_name
@@ -66,17 +67,37 @@ def test_a_partition_is_published_whole_once_and_by_column_name(spark, space, fr
     assert rows_of(table.read()) == [(1, 10, 1), (2, 20, 1)]
 
 
-def test_an_upsert_rewrites_only_the_periods_that_change(spark, space, frame):
-    table, schema = Table(spark, space.table("t")), "key int, at int, value string, period int"
-    first = frame(schema, [(1, 5, "a", 1), (2, 5, "b", 2), (3, 5, "c", 2)])
-    upsert(first, table, ["key"], "at", "period")
-    untouched = {name for name in table.read().inputFiles() if "period=1" in name}
-    delivery = frame(schema, [(2, 9, "newer", 3), (1, 1, "older", 0), (4, 9, "new", 3)])
+def test_fifty_revisions_write_fifty_rows(spark, space):
+    table = KeyedTable(Table(spark, space.table("t")), ["key"], "at")
+    table.upsert(spark.range(100_000).selectExpr("'first' AS value", "id AS key", "5 AS at"))
+    scattered = spark.range(0, 100_000, 1_000)
+    delivery = scattered.selectExpr(
+        "'revised' AS value", "id AS key", "if(id % 2000 = 0, 9, 1) AS at"
+    )
     for _ in range(2):
-        upsert(delivery, table, ["key"], "at", "period")
-    current = rows_of(table.read())
-    assert current == [(1, 5, "a", 1), (2, 9, "newer", 2), (3, 5, "c", 2), (4, 9, "new", 3)]
-    assert untouched and untouched <= set(table.read().inputFiles())
+        table.upsert(delivery)
+    current = rows_of(table.view.read().groupBy("value", "at").count())
+    assert current == [("first", 5, 99_950), ("revised", 9, 50)]
+    assert table.parts.read().count() == 100_050
+
+
+def test_small_parts_are_merged_without_the_large_one_and_a_stop_loses_nothing(
+    spark, space, frame, monkeypatch
+):
+    monkeypatch.setattr(merge, "MAX_LIVE_PARTS", 3)
+    table = KeyedTable(Table(spark, space.table("t")), ["key"], "at")
+    table.upsert(frame("key int, at int", [(key, 0) for key in range(100)]))
+    large = set(table.view.read().inputFiles())
+    for at, step in enumerate(["set_note", "define_view", "set_note"], start=1):
+        delivery = frame("key int, at int", [(0, at), (100 + at, at)])
+        with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+            patch.setattr(Table, step, lambda *_: 1 / 0)
+            table.upsert(delivery)
+        assert table.view.read().count() == 99 + at
+        table.upsert(delivery)
+    assert rows_of(table.view.read().where("at > 0")) == [(0, 3), (101, 1), (102, 2), (103, 3)]
+    assert list(table._live_parts().values()) == [100, 4]
+    assert large <= set(table.view.read().inputFiles())
 
 
 def test_jobs_may_start_a_shared_lineage_table_at_the_same_moment(spark, space):
