@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labloom.functions.columns import all_present, double_sql, number_sql, quoted
-from labloom.operators.neighbours import curves_for, nearest_neighbours
+from labloom.operators.neighbours import nearest_neighbours
 from labloom.workspace import checkpoint
 
 # Abramowitz and Stegun's approximation 7.1.26 of the error function, good to 1.5e-7.
@@ -16,27 +16,34 @@ _ERF_COEFFICIENTS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061
 
 
 def outlier_probabilities(
-    df: DataFrame, key: str, columns: Sequence[str], k: int = 10, extent: float = 3.0
+    df: DataFrame,
+    key: str,
+    columns: Sequence[str],
+    k: int = 10,
+    extent: float = 3.0,
+    curves: int = 3,
+    reach: int = 192,
 ) -> DataFrame:
     """How much farther each row lies from its neighbours than they do from theirs, from 0 to 1.
 
     Returns the key, ``neighbours`` (nearest first), ``spread`` (the root mean square of their
     distances) and ``outlier_probability``. Distance is Gower's: the mean over columns of the
     absolute difference divided by the column's range. Copies of a row count once. Rows with a gap
-    are left out, and there is no result unless more than ``k`` remain.
+    are left out, and there is no result unless more than ``k`` remain. ``curves`` and ``reach``
+    set the accuracy of :func:`nearest_neighbours`.
     """
     names = [f"x{position}" for position in range(len(columns))]
     complete = df.where(all_present(columns)).selectExpr(quoted(key), *map(number_sql, columns))
     rows = complete.toDF("key", *names)
     extremes = (f"(min({x}), max({x}))" for x in names)
-    row_count, *ranges = rows.selectExpr("count(*)", *extremes).first()
+    ranges = rows.selectExpr(*extremes).first()
     scaled = [
         f"({x} - {double_sql(low)}) / {double_sql(high - low)}" if low != high else "0D"
         for x, (low, high) in zip(names, ranges, strict=True)
     ]
     points = rows.dropDuplicates(["key"]).selectExpr("key", f"array({', '.join(scaled)}) AS point")
     squares = "aggregate(distances, 0D, (total, distance) -> total + distance * distance)"
-    found = nearest_neighbours(points, k, curves_for(row_count))
+    found = nearest_neighbours(points, k, curves, reach)
     spreads = checkpoint(found.selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread"))
 
     # A row can only be chosen by those around it on a curve, so no key of this join is hot.

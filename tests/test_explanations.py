@@ -10,8 +10,10 @@ from labloom.models.shapley import shap_values
 from labloom.models.trees import BoostedModel, Node
 from labloom.operators import attributions
 from labloom.operators.embedding import neighbour_map
+from labloom.operators.sampling import sample_n
 from labloom.queries import explanations, lab, serving
-from tests.support import to_pandas
+from labloom.workspace import checkpoint
+from tests.support import data_dir, to_pandas
 
 FEATURES = ["a", "b", "c", "kind", "unused"]
 SCHEMA = "a double, b double, c double, kind string, unused double"
@@ -139,8 +141,9 @@ def test_the_projection_is_on_the_signed_principal_axes(result, matrix):
 
 def _neighbours_kept(original: np.ndarray, layout: np.ndarray) -> float:
     """The share of each row's ten nearest that are also among its ten nearest in the layout."""
+    probed = slice(None, None, 1 + len(original) // 300)
     nearest = [
-        np.linalg.norm(points[:, None] - points, axis=2).argsort(axis=1)[:, 1:11]
+        [np.linalg.norm(points - point, axis=1).argsort()[1:11] for point in points[probed]]
         for points in (original, layout)
     ]
     return np.mean([len(set(a) & set(b)) / 10 for a, b in zip(*nearest, strict=True)])
@@ -157,6 +160,21 @@ def test_the_map_keeps_more_neighbours_than_the_principal_axes(result, matrix):
     assert kept > _neighbours_kept(vectors, projected) + 0.05
 
 
+def test_a_map_of_many_blocks_keeps_far_more_neighbours_than_the_principal_axes(spark):
+    folder = data_dir("sf0.1")
+    cases = sample_n(lab.cases(spark, folder, "train"), lab.CASE_KEY, 9_500)
+    background = sample_n(cases, lab.CASE_KEY, 100, seed=1)
+    explained = checkpoint(shap_values(cases, lab.screen(spark, folder), background))
+    mapped = attributions.attribution_map(explained, lab.CASE_KEY, [])
+    rows = to_pandas(mapped.join(attributions.principal_projection(explained), "case_id"))
+    vectors = pd.DataFrame(rows.attributions.tolist()).to_numpy()
+    on_map, on_axes = (
+        _neighbours_kept(vectors, rows[axes].to_numpy())
+        for axes in (["map_x", "map_y"], ["axis_1", "axis_2"])
+    )
+    assert len(rows) == 9_500 and on_map > on_axes + 0.15
+
+
 def test_separate_blocks_agree_on_where_the_clusters_lie(frame):
     rng = np.random.default_rng(0)
     cluster = np.arange(900) % 9

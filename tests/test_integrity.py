@@ -5,11 +5,12 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from labloom.operators import association, integrity, profiling
+from labloom.operators import association, integrity, neighbours, profiling
 from labloom.operators.outliers import outlier_probabilities
 from labloom.plans.integrity import check_integrity
 from labloom.queries import integrity as queries
 from labloom.queries import integrity_sql, lab
+from labloom.session import setting
 from tests.support import rows_of, run_sql, to_pandas
 
 
@@ -161,3 +162,18 @@ def test_a_planted_outlier_scores_highest_among_many_identical_rows(frame, as_if
 def test_outliers_need_more_rows_than_neighbours(spark, rows, scored):
     df = spark.range(rows).selectExpr("id", "double(id) AS x")
     assert outlier_probabilities(df, "id", ["x"]).count() == scored
+
+
+def test_neighbours_do_not_depend_on_slots_blocks_or_batches(spark, request, monkeypatch):
+    columns = [f"hash(id DIV 2, {axis}) % 50 AS x{axis}" for axis in range(6)]
+    rows = spark.range(5_000).selectExpr("id", *columns)
+
+    def found() -> list[tuple]:
+        scored = outlier_probabilities(rows, "id", rows.columns[1:], curves=2, reach=20)
+        return rows_of(scored, "id", "neighbours", "spread")
+
+    first = found()
+    request.getfixturevalue("as_if_large")
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 333)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 100):
+        assert found() == first
