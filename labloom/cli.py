@@ -16,9 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 from labloom.plans.audit import audit_fairness
 from labloom.plans.chains import raw_to_model, serving_cycle
 from labloom.plans.clean import clean_features
+from labloom.plans.deploy import publish_best_run, score_with_best_run
 from labloom.plans.ingest import ingest
 from labloom.plans.integrity import check_integrity
-from labloom.plans.mitigate import mitigate_bias
+from labloom.plans.mitigate import mitigate_bias, train_mitigated_models
 from labloom.plans.prepare import prepare_features, prepare_labels
 from labloom.plans.score import score
 from labloom.plans.train import train, tune
@@ -42,6 +43,9 @@ JOBS: Mapping[str, Callable] = {
     "score": score,
     "audit": audit_fairness,
     "mitigate": mitigate_bias,
+    "train-mitigated": train_mitigated_models,
+    "score-run": score_with_best_run,
+    "publish-run": publish_best_run,
     "usage": report_usage,
     "raw-to-model": raw_to_model,
     "serve": serving_cycle,

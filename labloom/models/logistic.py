@@ -34,7 +34,7 @@ class LogisticParams:
     l1_ratio: float = 0.5
     fit_intercept: bool = True
     max_iter: int = 100
-    tol: float = 1e-3
+    tol: float = 1e-4
 
     def __post_init__(self):
         if self.penalty not in ("l2", "l1", "elasticnet", "none"):

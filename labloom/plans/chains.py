@@ -7,13 +7,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from labloom.models.search import Search
 from labloom.plans.ingest import ingest
 from labloom.plans.integrity import check_integrity
 from labloom.plans.prepare import prepare_features, prepare_labels
 from labloom.plans.score import score
-from labloom.plans.train import TRAIN_OUTPUT_ROLE, TrainingSpec, train
+from labloom.plans.train import TRAIN_OUTPUT_ROLE, TrainingSpec, train, tune
 from labloom.session import side_by_side
 from labloom.sources.batches import DEFAULT_BATCH_SIZE
+from labloom.sources.files import Report
 from labloom.sources.lineage import Lineage, summarize
 
 
@@ -53,6 +55,8 @@ def raw_to_model(
     run_id: str,
     at: datetime | None = None,
     *,
+    search: Search | None = None,
+    tuned: str | None = None,
     stop_before_training: bool = False,
 ) -> None:
     """Check, ingest and prepare both raw tables side by side, then train and publish.
@@ -60,9 +64,14 @@ def raw_to_model(
     Each stage reads what the one before wrote, and ends by recording its table in the lineage
     under ``run_id``. Started again with the same id, the chain skips the stages found there, and it
     publishes one version however often it is started.
+
+    A ``search`` is one more stage, whose report training reads its parameters from. Instead,
+    ``tuned`` may name the report of an earlier search.
     """
+    if search and tuned:
+        raise ValueError("Give either a search or the report of one")
     lineage = Lineage(spark, layers.lineage, run_id)
-    finished = lineage.recorded_roles()
+    finished = lineage.recorded_locations()
     at = at or datetime.now(UTC)
     keys = list(spec.keys)
     label_keys = [*keys, spec.label_time] if spec.label_time else keys
@@ -84,21 +93,28 @@ def raw_to_model(
         tables = layers.ingested_labels, layers.prepared_labels
         stage("prepared_labels", prepare_labels, *tables, label_keys, spec.label)
 
+    def record(role: str, report: Report, section: str, key: list[str], *inputs: str) -> None:
+        rows = report.read(section)
+        lineage.append(summarize(rows, role, role, key, location=report.location, inputs=inputs))
+
     def check(role: str, raw: str) -> None:
         if role not in finished:
             report = check_integrity(spark, raw, report_folder)
-            verdicts, key = report.read("verdicts"), ["check_name", "subject"]
-            summary = summarize(verdicts, role, role, key, location=report.location, inputs=[raw])
-            lineage.append(summary)
+            record(role, report, "verdicts", ["check_name", "subject"], raw)
 
     checks = [
         partial(check, "feature_integrity", layers.raw_features),
         partial(check, "label_integrity", layers.raw_labels),
     ]
     side_by_side(spark, [feature_branch, label_branch, *checks])
+    prepared = layers.prepared_features, layers.prepared_labels
+    if search and not (tuned := finished.get("search")):
+        _, report = tune(spark, *prepared, report_folder, spec, search)
+        record("search", report, "summary", ["trial"], *prepared)
+        tuned = report.location
     if not stop_before_training:
-        tables = layers.prepared_features, layers.prepared_labels, layers.train_output
-        stage(TRAIN_OUTPUT_ROLE, train, *tables, layers.registry, model_name, spec)
+        outputs = layers.train_output, layers.registry, model_name
+        stage(TRAIN_OUTPUT_ROLE, partial(train, tuned=tuned), *prepared, *outputs, spec)
 
 
 def serving_cycle(

@@ -18,8 +18,10 @@ from labloom.sources.batches import Batch, process_batches
 from labloom.sources.files import require_columns
 from labloom.sources.lineage import Lineage, summarize_table
 from labloom.sources.tables import Table
+from labloom.workspace import unique_name
 
 CLASSES, QUARANTINE = "classes", "quarantine"
+_ALL_BATCHES = "batches"
 
 
 def prepare_features(
@@ -61,26 +63,28 @@ def prepare_labels(
     label: str,
     at: datetime | None = None,
     *,
-    classes: str | None = None,
+    classes_of: str | None = None,
     batch_size: int | None = None,
     max_batches: int | None = 1,
     lineage: Lineage | None = None,
 ) -> bool:
     """Replace class names with ``<label>_code``, 0 for the commonest. Returns whether it wrote.
 
-    The codes are saved in the table ``classes``, by default ``<target>_classes``. A whole run fits
-    them anew. Batch runs fit them once and then keep them, so that a class has one code in all
-    batches; name the training table's classes to share those. Rows without a label, or with one
-    that has no code, go to ``<target>_quarantine``.
+    A whole run fits the codes anew. Batch runs fit them once and then keep them, so that a class
+    has one code in all batches. If ``classes_of`` names another label table, such as that for
+    training, its codes are copied instead of fitted. Either way they are saved as a version of
+    ``<target>_classes`` that never changes; :func:`class_codes` finds the one that a table uses.
+    Rows without a label, or with one that has no code, go to ``<target>_quarantine``.
     """
     source_table, target_table = Table(spark, source), Table(spark, target)
-    class_table = Table(spark, classes) if classes else target_table.companion(CLASSES)
+    class_table = target_table.companion(CLASSES)
     quarantine = target_table.companion(QUARANTINE)
     at = at or datetime.now(UTC)
     ingested = source_table.read()
     require_columns(ingested, [*keys, label, "id"])
 
-    codes = _class_codes(ingested, label, class_table, refit=batch_size is None)
+    version = unique_name() if batch_size is None else _ALL_BATCHES
+    codes = _saved_codes(ingested, label, class_table, version, classes_of)
     small, code = fits_broadcast(codes), code_column(label)
 
     def coded(rows: DataFrame) -> DataFrame:
@@ -98,7 +102,7 @@ def prepare_labels(
 
     if batch_size is None:
         quarantine.replace(set_aside(ingested))
-        target_table.replace(accepted(ingested))
+        target_table.replace(accepted(ingested), version)
     elif not process_batches(ingested, target_table, accepted, batch_size, max_batches, isolate):
         return False
     inputs = [source_table.name, class_table.name]
@@ -109,11 +113,29 @@ def prepare_labels(
     return True
 
 
-def _class_codes(labels: DataFrame, label: str, saved: Table, refit: bool) -> DataFrame:
-    """The saved codes, fitted first if need be. Lasting codes are not fixed on no labels at all."""
-    if refit or not saved.exists():
-        fitted = fit_class_codes(labels, label)
-        if not refit and labels.dropna(subset=[label]).isEmpty():
-            return fitted
-        saved.replace(fitted)
-    return saved.read()
+def class_codes(labels: Table) -> DataFrame:
+    """The class names and codes with which the present rows of a label table were written.
+
+    The version is named by the table's folder, so labels and codes change in one statement. Labels
+    that were prepared elsewhere may have codes without versions.
+    """
+    codes = labels.companion(CLASSES).read()
+    if "version" not in codes.columns:
+        return codes
+    version = _ALL_BATCHES if labels.partition_columns() else labels.version()
+    return codes.where(F.col("version") == version).drop("version")
+
+
+def _saved_codes(
+    labels: DataFrame, label: str, saved: Table, version: str, classes_of: str | None
+) -> DataFrame:
+    """A version of the codes, saved first if need be. Lasting ones are not fixed on no labels."""
+    if not (saved.exists() and saved.has_partition({"version": version})):
+        if classes_of:
+            codes = class_codes(Table(saved.spark, classes_of))
+        else:
+            codes = fit_class_codes(labels, label)
+        if version == _ALL_BATCHES and codes.isEmpty():
+            return codes
+        saved.add_partition(codes, {"version": version})
+    return saved.read().where(F.col("version") == version).drop("version")

@@ -14,8 +14,8 @@ from labloom.operators.examples import training_examples
 from labloom.operators.metrics import METRICS, weighted_metrics
 from labloom.operators.ordering import assign_row_id
 from labloom.operators.rows import SPLIT_COLUMN, TimeWindow, drop_incomplete_rows, stamp_load_time
-from labloom.plans.prepare import CLASSES
-from labloom.plans.tune import Holdout, report_search, search_logistic
+from labloom.plans.prepare import class_codes
+from labloom.plans.tune import Holdout, read_search, report_search, search_logistic
 from labloom.session import side_by_side
 from labloom.sources.files import Report, require_columns
 from labloom.sources.lineage import Lineage
@@ -57,19 +57,26 @@ def train(
     at: datetime | None = None,
     *,
     search: Search | None = None,
+    tuned: str | None = None,
     lineage: Lineage | None = None,
 ) -> ModelVersion:
     """Fit the classifier, write its predictions for both splits and publish it.
 
     With a ``search``, the best trial's parameters take the place of those in ``spec.params``; it
-    sees only the train split. The version records each split's metrics, the input tables, their
-    extent and a few example rows.
+    sees only the train split. Instead, ``tuned`` may name the report of an earlier ``tune``. The
+    version records the trials, each split's size and metrics, the input tables, their extent and a
+    few example rows.
     """
+    if search and tuned:
+        raise ValueError("Give either a search or the report of one")
     feature_table, label_table, output_table = (Table(spark, n) for n in (features, labels, output))
     lineage = lineage or Lineage.beside(output_table)
     holdout, classes = _examples(feature_table, label_table, spec)
     label, params, trials = code_column(spec.label), spec.params, []
-    if search is not None:
+    if tuned:
+        best, trials = read_search(spark, tuned)
+        params = replace(params, **best)
+    elif search:
         inner = Holdout.of(holdout.train, spec.keys, spec.test_size, spec.seed)
         result = search_logistic(inner, spec.features, label, classes, search, params)
         params = replace(params, **result.best.params)
@@ -86,6 +93,7 @@ def train(
         "label": spec.label,
         "params": asdict(params),
         "trials": trials,
+        "split_rows": {row[SPLIT_COLUMN]: row["row_count"] for row in splits},
         "output_table": output_table.name,
         **_input_details(feature_table, label_table, holdout, spec),
     }
@@ -123,7 +131,7 @@ def _examples(features: Table, labels: Table, spec: TrainingSpec) -> tuple[Holdo
     complete = drop_incomplete_rows(in_window, spec.features)
     given = spec.label_window.apply(label_rows)
     examples = training_examples(complete, given, spec.keys, label, spec.label_time)
-    codes = labels.companion(CLASSES).read().select("code", "class_name")
+    codes = class_codes(labels).select("code", "class_name")
     classes = [name for _, name in sorted(collect_bounded(codes, MAX_CLASSES, "classes"))]
     return Holdout.of(examples, spec.keys, spec.test_size, spec.seed), classes
 

@@ -1,5 +1,6 @@
 """Training, tuning and evaluating the diagnosis classifier."""
 
+import json
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,10 @@ SPEC = TrainingSpec(
 )
 SEARCH = Search({"c": LogRange(0.01, 10.0), "fit_intercept": (True, False)}, trials=8)
 # For coefficients that are themselves the result, the solver may run until it has converged.
-TO_CONVERGENCE = LogisticParams(max_iter=1_000, tol=1e-4)
+TO_CONVERGENCE = LogisticParams(max_iter=1_000)
+_PREPARATION_LAYERS = (
+    "ingested_features", "ingested_labels", "prepared_features", "prepared_labels"
+)
 
 
 def _prepared_views(space: Workspace, data_dir: str) -> tuple[str, str]:
@@ -106,18 +110,52 @@ def retrain_publish_score(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of each layer of the training chain, stopped after preparation and resumed."""
+def _run_chain_with_a_stop(
+    spark: SparkSession, data_dir: str, search: Search | None = None
+) -> chains.TrainingLayers:
     space = Workspace.create(spark, "chain")
-    written = ("ingested_features", "ingested_labels", "prepared_features", "prepared_labels")
+    own = (*_PREPARATION_LAYERS, "train_output", "registry", "lineage")
     layers = chains.TrainingLayers(
         raw_features=lab.register(space, data_dir, "blood_counts"),
         raw_labels=lab.register(space, data_dir, "diagnoses"),
-        **{name: space.table(name) for name in (*written, "train_output", "registry", "lineage")},
+        **{name: space.table(name) for name in own},
     )
     settings = (lab.CLASSIFIER, SPEC, lab.CELL_COUNTS, space.folder("reports"), space.database)
-    chains.raw_to_model(spark, layers, *settings, lab.LOAD_INSTANT, stop_before_training=True)
-    chains.raw_to_model(spark, layers, *settings, lab.LOAD_INSTANT)
+    for stop in (True, False):
+        chains.raw_to_model(
+            spark, layers, *settings, lab.LOAD_INSTANT, search=search, stop_before_training=stop
+        )
+    return layers
+
+
+def tuned_and_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trials and the model of a chain stopped after its search, from the published version."""
+    layers = _run_chain_with_a_stop(spark, data_dir, SEARCH)
+    (version,) = spark.table(layers.registry).collect()
+    details = json.loads(version.details)
+    rows = [
+        {**trial, "model": f"trial_{trial['trial']}", "test_rows": trial["holdout_rows"]}
+        for trial in details["trials"]
+    ]
+    published = {
+        **version.asDict(),
+        **details["params"],
+        **{f"{split}_rows": count for split, count in details["split_rows"].items()},
+        "model": "published",
+        "f1": version.metrics["test_f1"],
+        "correct": spark.table(layers.train_output).where("prediction = diagnosis_code").count(),
+    }
+    schema = """
+        model string, train_rows bigint, test_rows bigint, c double, fit_intercept boolean,
+        f1 double, classes array<string>, feature_names array<string>, intercepts array<double>,
+        weights array<array<double>>, correct bigint
+    """
+    return literal_frame(spark, [*rows, published], schema)
+
+
+def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of each layer of the training chain, stopped after preparation and resumed."""
+    layers = _run_chain_with_a_stop(spark, data_dir)
 
     def size(layer: str, rows: DataFrame, accuracy: str = "NULL") -> DataFrame:
         return rows.selectExpr(
@@ -128,7 +166,7 @@ def raw_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
         )
 
     output, right = spark.table(layers.train_output), "avg(int(prediction = diagnosis_code))"
-    sizes = [size(name, spark.table(space.table(name))) for name in written]
+    sizes = [size(name, spark.table(getattr(layers, name))) for name in _PREPARATION_LAYERS]
     sizes += [size(s, output.where(F.col(SPLIT_COLUMN) == s), right) for s in (TRAIN, TEST)]
     return reduce(DataFrame.unionByName, sizes)
 

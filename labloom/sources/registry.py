@@ -6,7 +6,7 @@ A version is a row of a versions table; the trees of a boosted one are rows of a
 import json
 import secrets
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, fields
 from datetime import UTC, datetime
 from typing import Any
 
@@ -16,11 +16,15 @@ from pyspark.sql.types import StructType
 
 from labloom.frames import collect_bounded, literal_frame
 from labloom.models.logistic import LogisticModel
+from labloom.models.mitigated import CorrectedModel, EqualizedModel
 from labloom.models.trees import BoostedModel, Node
 from labloom.sources.files import write_report
 from labloom.sources.tables import Table
 
 Model = LogisticModel | BoostedModel
+MitigatedModel = EqualizedModel | CorrectedModel
+# The fields of each are its trees, then a table, then plain settings.
+_MITIGATED_KINDS = {"equalized_odds": EqualizedModel, "attribution_corrected": CorrectedModel}
 
 MAX_VERSIONS = 10_000
 MAX_NODES = 5_000_000
@@ -78,19 +82,35 @@ def all_versions(
     return [_load(row, nodes) for row in sorted(rows, key=lambda row: row.version_no)]
 
 
-def save_model(spark: SparkSession, name: str, model: Model, folder: str) -> str:
-    """Save a model that is not to be published, such as a trial's. Returns its new location."""
-    sections = {"versions": _version_frame(spark, ModelVersion(name, 1, model), 1, Provenance())}
+def save_model(spark: SparkSession, name: str, model: Model | MitigatedModel, folder: str) -> str:
+    """Save a model outside the registry, such as a trial's. Returns its new location.
+
+    A mitigated model is saved whole and under its own kind, so it never loads as its bare trees.
+    """
+    sections, settings = {}, {}
+    kind = next((k for k, cls in _MITIGATED_KINDS.items() if isinstance(model, cls)), None)
+    if kind:
+        _, table, *others = (part.name for part in fields(model))
+        sections[table] = getattr(model, table)
+        settings, model = {other: getattr(model, other) for other in others}, model.trees
+    version = _version_frame(spark, ModelVersion(name, 1, model), 1, Provenance(details=settings))
+    sections["versions"] = version.withColumn("kind", F.lit(kind)) if kind else version
     if isinstance(model, BoostedModel):
         sections["nodes"] = _node_frame(spark, model, 1)
     return write_report(spark, folder, sections).location
 
 
-def load_model(spark: SparkSession, location: str) -> Model:
+def load_model(spark: SparkSession, location: str) -> Model | MitigatedModel:
     """Load what :func:`save_model` saved."""
     row = spark.read.schema(VERSION_SCHEMA).parquet(f"{location}/versions").first()
-    nodes = spark.read.parquet(f"{location}/nodes") if row.kind == "boosted" else None
-    return _load(row, nodes).model
+    if row.kind == "logistic":
+        return _load(row, None).model
+    trees = _load_trees(row, spark.read.schema(NODE_SCHEMA).parquet(f"{location}/nodes"))
+    if row.kind == "boosted":
+        return trees
+    kind = _MITIGATED_KINDS[row.kind]
+    table = spark.read.parquet(f"{location}/{fields(kind)[1].name}")
+    return kind(trees, table, **json.loads(row.details))
 
 
 class Registry:
@@ -121,6 +141,8 @@ class Registry:
         The version's row appears last and at once, so a half-written version is never found. Of
         two publishers that race, one fails and can try again.
         """
+        if not isinstance(model, Model):
+            raise ValueError("The registry holds no corrections; serve this model from its run")
         publication, last_number = self._next_publication(), None
         if publication > 0:
             stored = self.versions.read().where(F.col("model_name") == name)
@@ -132,7 +154,9 @@ class Registry:
         # A random id keeps the nodes of a publisher that stopped or lost from being adopted.
         version_id = secrets.randbits(63)
         if isinstance(model, BoostedModel):
-            nodes = _node_frame(self.spark, model, version_id)
+            earlier = self._node_rows()
+            last_id = None if earlier is None else earlier.agg(F.max("node_id")).first()[0]
+            nodes = _node_frame(self.spark, model, version_id, first_id=(last_id or 0) + 1)
             self.nodes.add_partition(nodes, {"upload": version_id})
         row = _version_frame(self.spark, version, version_id, provenance)
         self.versions.add_partition(row, {"publication": publication})
@@ -149,14 +173,24 @@ def _load(row: Row, nodes: DataFrame | None) -> ModelVersion:
     if row.kind == "logistic":
         model = LogisticModel(row.feature_names, row.classes, row.intercepts, row.weights)
     elif row.kind == "boosted" and nodes is not None:
-        own = nodes.where(F.col("version_id") == row.version_id).select(*Node._fields)
-        found = sorted(Node(*node) for node in collect_bounded(own, MAX_NODES, "tree nodes"))
-        model = BoostedModel(row.feature_names, row.classes, row.intercepts[0], found)
+        model = _load_trees(row, nodes)
     else:
         raise ValueError(f"Cannot load a model of kind {row.kind!r} from the tables given")
     return ModelVersion(row.model_name, row.version_no, model)
 
 
+def _load_trees(row: Row, nodes: DataFrame) -> BoostedModel:
+    own = nodes.where(F.col("version_id") == row.version_id).select(*Node._fields)
+    found = sorted(Node(*node) for node in collect_bounded(own, MAX_NODES, "tree nodes"))
+    return BoostedModel(row.feature_names, row.classes, row.intercepts[0], _renumbered(found, 0))
+
+
+def _renumbered(nodes: Sequence[Node], first_id: int) -> list[Node]:
+    ids = {node.node_id: number for number, node in enumerate(nodes, first_id)}
+    links = ("node_id", "left_id", "right_id")
+    return [node._replace(**{link: ids[getattr(node, link)] for link in links}) for node in nodes]
+
+
 def _version_frame(
     spark: SparkSession, version: ModelVersion, version_id: int, provenance: Provenance
 ) -> DataFrame:
@@ -180,6 +214,9 @@ def _version_frame(
     return literal_frame(spark, [row], VERSION_SCHEMA)
 
 
-def _node_frame(spark: SparkSession, model: BoostedModel, version_id: int) -> DataFrame:
-    rows = [{**node._asdict(), "version_id": version_id} for node in model.nodes]
+def _node_frame(
+    spark: SparkSession, model: BoostedModel, version_id: int, first_id: int = 0
+) -> DataFrame:
+    nodes = _renumbered(model.nodes, first_id)
+    rows = [{**node._asdict(), "version_id": version_id} for node in nodes]
     return literal_frame(spark, rows, NODE_SCHEMA)

@@ -12,7 +12,7 @@ from labloom.models.search import Search
 from labloom.operators.rows import TimeWindow
 from labloom.plans import chains
 from labloom.plans.ingest import ingest
-from labloom.plans.prepare import prepare_features, prepare_labels
+from labloom.plans.prepare import class_codes, prepare_features, prepare_labels
 from labloom.plans.score import score
 from labloom.plans.train import TrainingSpec, train
 from labloom.queries import lab, training
@@ -31,10 +31,10 @@ def stopping_before_publishing(table: str):
     """Let the job write its files for ``table`` and die before the catalog hears of them."""
     publish = Table._add
 
-    def stop(self, folders):
+    def stop(self, partition, folder):
         if self.name == table:
             raise KeyboardInterrupt
-        publish(self, folders)
+        publish(self, partition, folder)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "_add", stop)
@@ -119,6 +119,21 @@ def test_a_table_without_a_readable_cursor_is_an_error(spark, space, with_ids):
         run(batch_size=5)
 
 
+def test_the_cursor_is_read_without_listing_partitions(spark, space, with_ids, monkeypatch):
+    target = Table(spark, space.table("prepared"))
+    run = partial(prepare_features, spark, with_ids(9), target.name, ["key"], PAIR, batch_size=3)
+    run()
+    monkeypatch.delattr(Table, "partitions")
+    with stopping_before_publishing(target.name):
+        run()
+    assert read_cursor(target) == 3
+    assert run(max_batches=None) and read_cursor(target) == target.read().count() == 9
+    # A note that is corrupted for the test.
+    target.set_note("labloom.latest_batch", "6 7")
+    with pytest.raises(CursorError):
+        run()
+
+
 def test_a_table_that_the_catalog_has_forgotten_is_not_started_again(spark, space, with_ids):
     prepare_features(spark, with_ids(3), space.table("prepared"), ["key"], PAIR, batch_size=5)
     forgetful = f"{space.database}_again"
@@ -142,6 +157,34 @@ def test_label_batches_keep_their_codes_and_repeat_nothing_after_a_stop(spark, s
     assert rows_of(spark.table(f"{target}_quarantine"), "id", "grade") == [(3, None), (7, "unseen")]
 
 
+def test_a_class_keeps_one_code_in_each_table_when_frequencies_flip(
+    spark, space, frame, monkeypatch
+):
+    def run(grades: str, target: Table, **settings) -> None:
+        rows = frame(
+            "id bigint, key string, grade string", [(i, g, g) for i, g in enumerate(grades, 1)]
+        )
+        prepare_labels(spark, space.view("source", rows), target.name, ["key"], "grade", **settings)
+
+    def codes(table: Table) -> list[tuple]:
+        used = rows_of(table.read().select("key", "grade_code").distinct())
+        assert used == rows_of(class_codes(table), "class_name", "code")
+        return used
+
+    whole, serving = Table(spark, space.table("training")), Table(spark, space.table("serving"))
+    run("AAB", whole)
+    run("AAB", serving, classes_of=whole.name, batch_size=9)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "replace", lambda *_: 1 / 0)
+        run("AABBB", whole)
+    assert spark.table(f"{whole.name}_classes").count() == 4
+    assert codes(whole) == [("A", 0), ("B", 1)]
+    run("AABBB", whole)
+    run("AABBB", serving, classes_of=whole.name, batch_size=9)
+    assert codes(whole) == [("A", 1), ("B", 0)]
+    assert codes(serving) == [("A", 0), ("B", 1)] and serving.read().count() == 5
+
+
 def test_a_new_model_scores_only_new_rows(spark, space, with_ids):
     registry, target = Registry(spark, space.table("models")), space.table("scores")
     rising = LogisticModel(["a"], ["low", "high"], [0.0, 0.0], [[0.0], [1.0]])
@@ -193,6 +236,19 @@ def test_a_restarted_chain_repeats_no_stage_and_publishes_once(spark, space, lay
     ]
 
 
+def test_a_restarted_chain_does_not_search_again(spark, space, layers, monkeypatch):
+    search = Search({"c": [2.0, 3.0]}, trials=2)
+    run = partial(chains.raw_to_model, spark, layers, "model", SPEC, PAIR, space.root, "june")
+    run(search=search, stop_before_training=True)
+    monkeypatch.delattr(chains, "tune")
+    run(search=search)
+    details = json.loads(spark.table(layers.registry).first().details)
+    assert [trial["c"] for trial in details["trials"]] == [draw["c"] for draw in search.draws()]
+    assert [details["params"]["c"]] == [
+        trial["c"] for trial in details["trials"] if trial["is_best"]
+    ]
+
+
 def test_training_records_its_window_and_search_and_reloads_the_same(spark, space, layers):
     ingest(spark, layers.raw_features, layers.ingested_features, ["key"])
     ingest(spark, layers.raw_labels, layers.ingested_labels, ["key", "at"])
@@ -249,3 +305,17 @@ def test_the_laboratorys_chain_accounts_for_every_row(result, spark, small_dir):
         "test": -(-examples // 5),
     }
     assert (sizes.accuracy[["train", "test"]] > 0.8).all() and sizes.accuracy.count() == 2
+
+
+@pytest.mark.result_of(training.tuned_and_published, "small")
+def test_the_published_model_has_the_best_trials_parameters(result, spark, small_dir):
+    rows = {row["model"]: row for row in result.to_pylist()}
+    published = rows.pop("published")
+    best = max(rows.values(), key=lambda trial: trial["f1"])
+    assert list(rows) == [f"trial_{number}" for number in range(1, 9)] and best["weights"] is None
+    assert all(published[k] == best[k] for k in ("c", "fit_intercept", "train_rows", "test_rows"))
+    assert published["f1"] == pytest.approx(best["f1"], abs=0.01)
+    examples = to_pandas(lab.examples(spark, small_dir))
+    scores = examples[published["feature_names"]].to_numpy() @ np.transpose(published["weights"])
+    said = np.array(published["classes"])[(scores + published["intercepts"]).argmax(axis=1)]
+    assert (said == examples.diagnosis).sum() == published["correct"]

@@ -3,11 +3,15 @@ import pandas as pd
 import pytest
 
 from labloom.models.boosting import BoostingParams
+from labloom.models.trees import BoostedModel, Node
 from labloom.operators import equalized_odds, experiments, fairness
+from labloom.operators.metrics import binary_metrics
+from labloom.operators.quantiles import at_least, medians
 from labloom.plans.audit import audit_fairness
+from labloom.plans.deploy import publish_best_run, score_with_best_run
 from labloom.plans.mitigate import mitigate_bias
 from labloom.queries import lab, mitigation
-from labloom.sources.registry import load_model
+from labloom.workspace import checkpoint
 from tests.support import rows_of, to_pandas
 
 CONFUSION = "attribute string, group_value string, tp bigint, fp bigint, fn bigint, tn bigint"
@@ -145,6 +149,20 @@ def test_predictions_are_drawn_with_the_fitted_chances(result, spark, awkward_di
     assert abs(predicted.prediction.sum() - predicted.chance.sum()) <= 2.5 * has_rule.sum() ** 0.5
 
 
+def test_the_hull_has_every_corner_however_the_curve_is_cut(spark, monkeypatch):
+    df = spark.range(20_000).selectExpr(
+        "'a' AS g", "id / 2E4 AS score", "int(rand(1) > score) AS label"
+    )
+    whole = rows_of(equalized_odds.fit_rules(df, ["g"], "score", steps=4))
+    monkeypatch.setattr(equalized_odds, "PIECE_ROWS", 700)
+    (rule,) = equalized_odds.fit_rules(df, ["g"], "score", steps=4).collect()
+    assert [tuple(rule)] == whole and rule.fpr == 0.25
+    points = to_pandas(equalized_odds.roc_points(df, ["g"], "score")).set_index("cutoff")
+    low, high = points.loc[rule.cutoff_low], points.loc[rule.cutoff_high]
+    rise, run = high.tp - low.tp, high.fp - low.fp
+    assert ((points.tp - low.tp) * run <= rise * (points.fp - low.fp)).all()
+
+
 def test_a_useless_score_leaves_only_the_majority_guess(frame):
     rows = [(group, 0.5, label) for group in "ab" for label in (0, 1, 1)]
     df = frame("g string, score double, label int", rows)
@@ -196,7 +214,7 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
         "severity",
         task="regression",
         file_format="json",
-        fixed=BoostingParams(max_trees=2),
+        fixed=BoostingParams(max_trees=8),
         focus_group="site = 1",
         map_share=0.05,
     )
@@ -221,5 +239,54 @@ def test_mitigation_narrows_a_planted_gap_and_records_its_runs(spark, space):
     compared = to_pandas(experiments.compare_runs(runs))
     missed = (compared.group_fnr - compared.rest_fnr).abs().groupby(compared.variant).max()
     assert missed["equalized_odds"] < recall_gap["without_sensitive"] / 2
-    blind = runs.where("tags.data_experiment = 'without_sensitive'").first()
-    assert load_model(spark, blind.model_location).features == ["signal"]
+
+    test = checkpoint(spark.read.json(space.folder("scored")).where("dataset_type_9c = 'test'"))
+    median = medians(spark.read.json(space.folder("scored")), ["severity"])["severity"]
+    labels = test.select("id", at_least("severity", median).alias("label"))
+    unlabelled = space.view("unlabelled", test.select("id", "signal", "site"))
+    reported = report.read("groups").groupBy("variant").sum("tp", "fp", "fn", "tn")
+    for variant, *counts in reported.collect():
+        score_with_best_run(spark, space.table("runs"), variant, unlabelled, space.table(variant))
+        served = binary_metrics(spark.table(space.table(variant)).join(labels, "id"))
+        assert rows_of(served, "tp", "fp", "fn", "tn") == [tuple(counts)], variant
+    with pytest.raises(ValueError, match="no corrections"):
+        publish_best_run(
+            spark, space.table("runs"), "equalized_odds", space.table("models"), "fair"
+        )
+
+
+@pytest.mark.result_of(mitigation.served_mitigated_models, "awkward")
+def test_reloaded_mitigated_models_obey_their_corrections(result, spark, awkward_dir):
+    cases = to_pandas(
+        lab.outcomes(spark, awkward_dir).select("case_id", *GROUP, "label").distinct()
+    )
+    served = dict(list(result.to_pandas().merge(cases.fillna("(missing)")).groupby("variant")))
+    for rows in served.values():
+        test = rows[rows.dataset_type == "test"]
+        assert rows.case_id.is_unique and ((test.probability > 0.5) == test.label).mean() > 0.7
+
+    equalized = served["equalized_odds"].rename(columns={"score": "chance"})
+    train = equalized[equalized.dataset_type == "train"].eval("score = 1 - probability")
+    has_rule = train.groupby(GROUP).label.transform("nunique") == 2
+    assert len(equalized) == len(cases) and (train.prediction.notna() == has_rule).all()
+    _assert_equal_odds_at_best_accuracy(train[has_rule])
+
+    corrected = served["attribution_corrected"]
+    shares = np.stack(corrected.attributions)
+    np.testing.assert_allclose(
+        shares.sum(axis=1), corrected.eval("probability - base_value"), atol=1e-9
+    )
+    np.testing.assert_allclose(corrected.score, corrected.probability - shares[:, 14:].sum(axis=1))
+    assert (corrected.prediction == (corrected.score >= 0.5)).all()
+
+
+@pytest.mark.result_of(mitigation.published_best_run, "small")
+def test_the_published_trees_reproduce_their_confusion_counts(result, spark, small_dir):
+    rows = result.to_pandas()
+    earlier = to_pandas(lab.read(spark, small_dir, "tree_nodes"))
+    assert rows.node_id.is_unique and not rows.node_id.isin(earlier.node_id).any()
+    assert set(rows.node_kind) <= {"below", "equals", "leaf"} and rows.is_root.sum() > 10
+    nodes = [Node(**row) for row in result.select(Node._fields).to_pylist()]
+    model = BoostedModel(mitigation.FEATURES, [], rows.intercept[0], nodes)
+    counts = binary_metrics(model.score(lab.cases(spark, small_dir, "test"))).first()
+    assert (rows[["tp", "fp", "fn", "tn"]] == counts[:4]).all(axis=None) and counts.accuracy > 0.75

@@ -98,20 +98,39 @@ def by_category(spark):
     return checkpoint(rows.withColumn("label", F.expr(label)))
 
 
-def test_stored_trees_give_the_probabilities_of_the_fitted_ones(by_category):
-    trainer = BoostingTrainer(by_category, None, ["id"], ["x", "kind"])
-    params = BoostingParams(max_trees=3)
-    scored = to_pandas(trainer.fit(params).score(by_category))
-    native = trainer._grow(params, 3).transform(trainer._train).collect()
-    np.testing.assert_allclose(sorted(scored.probability), sorted(r.probability[1] for r in native))
-    assert (scored.prediction == scored.label).all()
+def _log_loss(model, rows) -> float:
+    scored = to_pandas(model.score(rows))
+    return -np.log(np.where(scored.label, scored.probability, 1 - scored.probability)).mean()
+
+
+def test_stored_trees_have_the_loss_measured_while_they_grew(by_category, monkeypatch):
+    monkeypatch.setattr(boosting, "_TREES_PER_CHECKPOINT", 4)
+    trainer = BoostingTrainer(by_category, by_category, ["id"], ["x", "kind"])
+    # The smallest group to tell apart has four rows, which weigh less than the default leaf.
+    params = BoostingParams(max_trees=14, max_depth=5, min_child_weight=0)
+    model, losses = trainer.fit_with_losses(params)
+    assert model.tree_count == len(losses) == 14 and losses == sorted(losses, reverse=True)
+    assert _log_loss(model, by_category) == pytest.approx(losses[-1], abs=1e-6)
+    assert losses[-1] < losses[0] / 3
+    assert model.score(by_category).where("prediction != label").isEmpty()
+
+
+def test_a_stump_takes_the_best_split_and_a_newton_step(frame):
+    rows = frame(
+        "id int, x int, label int", [(key, key // 10, int(key >= 60)) for key in range(80)]
+    )
+    params = BoostingParams(max_trees=1, max_depth=1, learning_rate=1.0)
+    root, left, right = BoostingTrainer(rows, None, ["id"], ["x"]).fit(params).nodes
+    # Both classes weigh 60, so each side has a gradient of 30 and a curvature of 15, plus 1.
+    assert (root.threshold, left.leaf_value, right.leaf_value) == (6, -30 / 16, 30 / 16)
 
 
-def test_trees_do_not_depend_on_how_the_rows_lie(by_category):
-    params = BoostingParams(max_trees=2, max_depth=2, row_share=0.5)
-    layouts = by_category, by_category.repartition(3, "kind")
-    models = [BoostingTrainer(rows, None, ["id"], ["x"]).fit(params) for rows in layouts]
-    assert models[0] == models[1]
+def test_trees_do_not_depend_on_how_the_rows_lie(by_category, monkeypatch):
+    params = BoostingParams(max_trees=4, max_depth=2, row_share=0.5)
+    in_one_task = BoostingTrainer(by_category, None, ["id"], ["x"]).fit(params)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 100)
+    scattered = by_category.repartition(3, "kind")
+    assert BoostingTrainer(scattered, None, ["id"], ["x"]).fit(params) == in_one_task
 
 
 @pytest.mark.parametrize("label", [0, 1])
@@ -121,11 +140,11 @@ def test_trees_learn_from_a_single_class(by_category, label):
     assert model.score(rows).select("prediction").distinct().collect() == [(label,)]
 
 
-def test_trees_stop_growing_when_the_validation_loss_stalls(by_category, monkeypatch):
-    monkeypatch.setattr(boosting, "FIRST_BUDGET", 2)
+def test_trees_stop_growing_when_the_validation_loss_stalls(by_category):
     contrary = by_category.withColumn("label", 1 - F.col("label"))
-    params = BoostingParams(max_trees=2_000, patience=3, max_depth=2)
-    assert BoostingTrainer(by_category, contrary, ["id"], ["x", "kind"]).fit(params).tree_count == 1
+    trainer = BoostingTrainer(by_category, contrary, ["id"], ["x", "kind"])
+    model, losses = trainer.fit_with_losses(BoostingParams(patience=3, max_depth=2))
+    assert model.tree_count == 1 and 4 <= len(losses) < 10
 
 
 def test_the_best_size_is_the_last_improvement_before_a_stall():
@@ -146,3 +165,4 @@ def test_a_fitted_screen_predicts_unseen_cases(result, spark, medium_dir):
     assert len(predicted) == lab.cases(spark, medium_dir, "test").count()
     assert (predicted.prediction == (predicted.probability > 0.5)).all()
     assert (predicted.prediction == predicted.label).mean() > 0.85
+    assert predicted.trees.between(30, BoostingParams().max_trees - 1).all()

@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from labloom.models import shapley
+from labloom.operators import association, joins
 from labloom.plans.ingest import ingest_rows
-from labloom.queries import fairness, features, integrity, sampling, serving, tables
+from labloom.queries import fairness, features, integrity, lab, sampling, serving, tables
 from labloom.session import setting
 from labloom.sources.batches import Batch
 from labloom.sources.tables import Table
@@ -90,3 +92,53 @@ def test_ingestion_shuffles_whole_rows_once_unless_a_key_is_hot(
     raw = spark.range(1_000).selectExpr(f"greatest(id, {hot_copies}) AS key", "'x' AS text")
     ingest_rows(raw, Table(spark, space.table("ingested")), ["key"], None)
     assert len(re.findall(r"\bExchange", plans[0])) == shuffles
+
+
+def test_a_large_second_load_shuffles_whole_rows_once(spark, space, monkeypatch, as_if_large):
+    raw, plans = spark.range(1_000).selectExpr("id AS key", "'x' AS text"), []
+    target = Table(spark, space.table("ingested"))
+    ingest_rows(raw.where("key % 2 = 0"), target, ["key"], None)
+    monkeypatch.setattr(Batch, "publish", lambda _, rows, *a, **k: plans.append(rows))
+    ingest_rows(raw, target, ["key"], None)
+    details = plans[0]._sc._jvm.PythonSQLUtils.explainString(
+        plans[0]._jdf.queryExecution(), "formatted"
+    )
+    shuffled = re.findall(r"\) Exchange\nInput.*", details)
+    assert sum(bool(re.search("_row#|text#", columns)) for columns in shuffled) == 1
+
+
+def test_large_code_tables_need_one_scan_of_the_rows(spark, small_dir, as_if_large):
+    assert final_plan(features.encode_ordinal(spark, small_dir)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(("chunk", "shuffles"), [(joins.COPIES_PER_CHUNK, 2), (1, 5)])
+def test_features_and_labels_are_joined_once(spark, small_dir, monkeypatch, chunk, shuffles):
+    monkeypatch.setattr(joins, "COPIES_PER_CHUNK", chunk)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        plan = final_plan(tables.join_features_labels(spark, small_dir))
+    assert (plan.count("SortMergeJoin"), plan.count("Exchange hashpartitioning")) == (1, shuffles)
+
+
+def test_only_the_column_with_many_values_is_ranked_by_a_join(spark, monkeypatch):
+    rows, joined = spark.range(500).selectExpr("id % 7 AS a", "id AS b", "id DIV 50 AS c"), []
+    expected = [row.correlation for row in association.numeric_correlation(rows, "abc").collect()]
+
+    def lookup(df, table, keys, *others, **options):
+        joined.extend(keys)
+        return joins.lookup(df, table, keys, *others, **options)
+
+    monkeypatch.setattr(association, "MAX_SHARED_RANKS", 100)
+    monkeypatch.setattr(association, "lookup", lookup)
+    found = [row.correlation for row in association.numeric_correlation(rows, "abc").collect()]
+    assert joined == ["1"] and found == pytest.approx(expected)
+
+
+def test_the_tasks_that_explain_rows_grow_with_them(spark, small_dir):
+    model = lab.screen(spark, small_dir)
+
+    def tasks(count: int) -> int:
+        rows = spark.range(count).selectExpr(*(f"1D AS {name}" for name in model.features))
+        plan = shapley.shap_values(rows, model, rows.limit(100))._jdf.queryExecution().toString()
+        return int(re.search(r"RoundRobinPartitioning\((\d+)", plan)[1])
+
+    assert tasks(10**9) == pytest.approx(10 * tasks(10**8), rel=0.05)
