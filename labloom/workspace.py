@@ -38,6 +38,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet files, which stay. Use it for loops that join.
+
+    A checkpoint keeps Spark's estimate of its size, and a join multiplies estimates. In a loop that
+    number soon has millions of digits and planning stalls, whereas files have their real size.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/step_{unique_name()}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 @dataclass(frozen=True)
 class Workspace:
     """A new database and folder inside the shared folder, for the outputs of a one-off run."""

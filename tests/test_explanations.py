@@ -175,7 +175,7 @@ def test_a_map_of_many_blocks_keeps_far_more_neighbours_than_the_principal_axes(
     assert len(rows) == 9_500 and on_map > on_axes + 0.15
 
 
-def test_separate_blocks_agree_on_where_the_clusters_lie(frame):
+def test_separate_blocks_agree_on_where_the_clusters_lie(frame, as_if_large):
     rng = np.random.default_rng(0)
     cluster = np.arange(900) % 9
     vectors = 4 * rng.normal(size=(9, 12))[cluster] + rng.normal(size=(900, 12))
