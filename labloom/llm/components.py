@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labloom.workspace import checkpoint
+from labloom.workspace import checkpoint, written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,7 +12,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     In the result ``root`` is the smallest node of the component. In each step every node takes its
     smallest neighbour as parent; the link to the parent moves to the grandparent, and every other
     link moves to the parents of its ends (Liu and Tarjan, 2019). Links never multiply, and a path
-    halves. Both joins read checkpoints, which lets adaptive execution split the hub of a star.
+    halves. Both joins read stored rows, which lets adaptive execution split the hub of a star.
     """
     edges = checkpoint(_downwards(links.withColumn("moved", F.lit(True))))
     while edges.agg(F.bool_or("moved")).first()[0]:
@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             F.coalesce("above", "root").alias("root"),
             (~to_parent | F.col("above").isNotNull()).alias("moved"),
         )
-        edges = checkpoint(_downwards(lifted))
+        edges = written(_downwards(lifted))
     return edges.select("node", "root")
 
 

@@ -43,11 +43,17 @@ def weighted_jaccard(left: Counter, right: Counter) -> float:
 
 
 def smallest_reachable(nodes, links) -> dict:
-    groups = {node: {node} for node in nodes}
+    around, smallest = {node: [] for node in nodes}, {}
     for a, b in links:
-        if groups[a] is not groups[b]:
-            groups.update(dict.fromkeys(united := groups[a] | groups[b], united))
-    return {node: min(group) for node, group in groups.items()}
+        around[a].append(b)
+        around[b].append(a)
+    for start in sorted(around):
+        waiting = [start]
+        while waiting:
+            if (node := waiting.pop()) not in smallest:
+                smallest[node] = start
+                waiting += around[node]
+    return smallest
 
 
 def classes_of_all_pairs(rows, threshold: float = 0.8) -> dict:

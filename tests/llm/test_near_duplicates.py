@@ -55,7 +55,7 @@ def test_verification_counts_repeated_shingles():
 
 
 def test_components_of_a_shuffled_path_a_star_and_a_ring(frame):
-    path = random.Random(0).sample(range(100), 100)
+    path = random.Random(0).sample(range(1000, 21_000), 20_000)
     links = [
         *zip(path, path[1:]), *((500, n) for n in range(400, 600)), (-1, -2), (-2, -3), (-3, -1)
     ]
