@@ -25,7 +25,7 @@ from labloom.llm.bag_minhash import Bags, signatures
 from labloom.llm.batches import append_columns, binaries, lists, map_groups, utf8
 from labloom.llm.components import connected_components
 from labloom.llm.expressions import column, or_empty
-from labloom.operators.joins import KeySet
+from labloom.operators.joins import KeySet, fits_broadcast
 from labloom.workspace import checkpoint
 
 # A tile holds two blocks. Each document weighs at least DOCUMENT_BYTES, which bounds their number.
@@ -69,6 +69,24 @@ def duplicate_classes(
     document, linked through any of its texts. A text shorter than a shingle matches only the same
     words; null, empty and blank texts are copies of each other. Other columns are ignored.
     """
+    signed, classes = _later_members(docs, similarity, key, text)
+    alone = signed.selectExpr("doc_id AS node", "doc_id AS root")
+    return classes.union(alone).groupBy("node").agg(F.min("root")).toDF("doc_id", "class_id")
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The rows of each class's smallest id, and the rows without an id, with all their columns."""
+    later = _later_members(docs, similarity, key, text)[1].select("node")
+    matches = docs[docs.columns.index(key)] == later["node"]
+    return docs.join(F.broadcast(later) if fits_broadcast(later) else later, matches, "left_anti")
+
+
+def _later_members(
+    docs: DataFrame, similarity: Similarity, key: str, text: str
+) -> tuple[DataFrame, DataFrame]:
+    """All signatures, and each ``node`` that has a smaller id as the ``root`` of its class."""
     texts = docs.select(
         column(key).cast("long").alias("doc_id"), or_empty(column(text)).alias("text")
     ).where("doc_id IS NOT NULL")
@@ -89,16 +107,7 @@ def duplicate_classes(
     missed = checkpoint(verified(_remaining_requests(members, classes, originals, similarity)))
     if missed.count():
         classes = connected_components(classes.union(missed))
-    alone = signed.selectExpr("doc_id AS node", "doc_id AS root")
-    return classes.union(alone).groupBy("node").agg(F.min("root")).toDF("doc_id", "class_id")
-
-
-def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The rows of each class's smallest id, and the rows without an id, with all their columns."""
-    later = duplicate_classes(docs, similarity, key, text).where("doc_id != class_id")
-    return docs.join(later, docs[docs.columns.index(key)] == later["doc_id"], "left_anti")
+    return signed, classes
 
 
 def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
