@@ -182,7 +182,7 @@ def test_both_ablation_variants_predict_unseen_cases(result, spark, medium_dir):
     assert by_variant.size().to_dict() == dict.fromkeys(
         ["with_sensitive", "without_sensitive"], lab.cases(spark, medium_dir, "test").count()
     )
-    assert (by_variant.mean() > 0.8).all()
+    assert (by_variant.mean() > 0.91).all()
 
 
 @pytest.mark.result_of(mitigation.mitigation_report, "awkward")

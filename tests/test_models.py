@@ -164,5 +164,5 @@ def test_a_fitted_screen_predicts_unseen_cases(result, spark, medium_dir):
     assert predicted.case_id.is_unique
     assert len(predicted) == lab.cases(spark, medium_dir, "test").count()
     assert (predicted.prediction == (predicted.probability > 0.5)).all()
-    assert (predicted.prediction == predicted.label).mean() > 0.85
+    assert (predicted.prediction == predicted.label).mean() > 0.91
     assert predicted.trees.between(30, BoostingParams().max_trees - 1).all()

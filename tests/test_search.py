@@ -98,4 +98,4 @@ def test_the_screens_search_marks_its_best_trial(result, spark, small_dir):
     assert set(trials.validation_rows) == {-(-lab.cases(spark, small_dir, "train").count() // 5)}
     assert trials.max_depth.between(2, 10).all() and trials.learning_rate.between(1e-4, 0.1).all()
     assert trials.index[trials.is_best].tolist() == [trials.f1.idxmax()]
-    assert trials.accuracy[trials.is_best].item() > 0.7
+    assert trials.accuracy[trials.is_best].item() > 0.85
