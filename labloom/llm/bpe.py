@@ -1,15 +1,16 @@
 """Encoding texts to token ids and back, with a byte-level BPE vocabulary in tokenizer JSON.
 
 The file's own normaliser and pre-tokeniser cut text into pieces; they come from the ``tokenizers``
-library so that its Unicode tables apply. The pieces are merged here, by tree concatenation, and
-each distinct word of a portion of rows only once. Nothing is shuffled.
+library so that its Unicode tables apply. A word of Latin letters alone needs neither. The pieces
+are merged here, by tree concatenation, and each distinct word of a portion of rows only once.
+Nothing is shuffled.
 """
 
 import hashlib
 import json
 import re
 from dataclasses import dataclass, replace
-from itertools import chain, pairwise
+from itertools import chain, pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from labloom.llm.arrays import bounds_of, portions
-from labloom.llm.batches import PORTION_BYTES, append_columns, binaries, lists, strings, utf8
+from labloom.llm.arrays import bounds_of
+from labloom.llm.batches import append_columns, binaries, lists, row_portions, strings, utf8
 from labloom.llm.merges import INSIDE, Merges
 
 # Byte-level vocabularies write these bytes as themselves, and the others as U+0100 onwards.
@@ -28,7 +29,11 @@ _HIDDEN_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
 _BYTE_OF = {chr(byte): byte for byte in _VISIBLE_BYTES} | {
     chr(0x100 + at): byte for at, byte in enumerate(_HIDDEN_BYTES)
 }
-_PROBE = "It's 12 o'clock,  isn't it? a \n b\t c \u0301d é. 3 4 - - "
+_POINT_OF = np.array([ord(character) for character in sorted(_BYTE_OF, key=_BYTE_OF.get)])
+# A space and then letters of ASCII or Latin-1, as UTF-8.
+_LATIN_WORD = r"^ (?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+$"
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PROBE = f"It's 12 o'clock,  isn't it? a \n b\t c \u0301d é.,\n 3.4 - x.y,z {_LATIN_LETTERS * 3} "
 _WORD_PORTION_BYTES = 8 * 2**20
 
 
@@ -38,6 +43,9 @@ class Codec:
 
     ``symbols`` has the token of each byte's character, inside a piece and at its end. An added
     token is a piece of one character beyond those. ``spellings`` has what each id decodes to.
+
+    ``by_word`` says that the pre-tokeniser never reaches across words. ``latin`` says, if it leaves
+    a Latin word in one piece, whether that piece keeps the space before it and its case.
     """
 
     splitter_json: str
@@ -46,7 +54,8 @@ class Codec:
     merges: Merges
     spellings: pa.Array
     separator: bytes
-    by_word: bool = True
+    by_word: bool = False
+    latin: tuple[bool, bool] | None = None
 
     @classmethod
     def load(cls, path: str | Path) -> "Codec":
@@ -74,19 +83,23 @@ class Codec:
             pa.array(spellings, pa.binary()),
             b"" if to_bytes else b" ",
         )
-        # Words can be encoded on their own only if the pre-tokeniser never reaches across them.
-        in_words = chain(*codec._pieces(strings(_words(pa.array([_PROBE]), by_word=True)[0])))
-        return replace(codec, by_word=[list(in_words)] == codec._pieces([_PROBE]))
+        # A short cut is taken only if it encodes a text full of awkward places like the long way.
+        probe = pa.array([_PROBE + " ".join(added)])
+        expected, forms = codec.encode(probe), [*product([True, False], repeat=2), None]
+        quicker = (replace(codec, by_word=True, latin=form) for form in forms)
+        return next((option for option in quicker if option.encode(probe).equals(expected)), codec)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
         words, word_bounds = _words(texts, self.by_word)
         words = words.dictionary_encode()
-        sizes = pc.binary_length(words.dictionary).to_numpy()
-        parts = [
-            self._encode_each(words.dictionary[at]) for at in portions(sizes, PORTION_BYTES // 4)
-        ]
-        encoded = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        is_latin = np.asarray(pc.match_substring_regex(words.dictionary, _LATIN_WORD))
+        is_latin, parts = is_latin & (self.latin is not None), []
+        for chosen, method in ((~is_latin, self._encode_any), (is_latin, self._encode_latin)):
+            group = words.dictionary.filter(chosen)
+            parts += [method(group[rows]) for rows in row_portions(group)]
+        places = is_latin.argsort(kind="stable").argsort(kind="stable")[words.indices.to_numpy()]
+        encoded = pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(places)
         return lists(encoded.values, np.diff(encoded.offsets.to_numpy()[word_bounds]))
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -118,15 +131,26 @@ class Codec:
                     pieces += [piece for piece, _ in split(normalise(part))]
         return result
 
-    def _encode_each(self, words: pa.Array) -> pa.Array:
+    def _encode_any(self, words: pa.Array) -> pa.Array:
         by_word = self._pieces(strings(words))
         pieces = list(chain.from_iterable(by_word))
-        piece_bounds = bounds_of(list(map(len, pieces)))
         points = np.frombuffer("".join(pieces).encode("utf-32-le"), "<u4")
+        piece_bounds = bounds_of(list(map(len, pieces)))
+        return self._merge(points, piece_bounds, piece_bounds[bounds_of(list(map(len, by_word)))])
+
+    def _encode_latin(self, words: pa.Array) -> pa.Array:
+        keeps_space, keeps_case = self.latin
+        pieces = pc.ascii_ltrim(words.cast(pa.large_string()), "" if keeps_space else " ")
+        data, bounds = utf8(pieces if keeps_case else pc.utf8_lower(pieces))
+        return self._merge(_POINT_OF[data], bounds, bounds)
+
+    def _merge(
+        self, points: np.ndarray, piece_bounds: np.ndarray, word_bounds: np.ndarray
+    ) -> pa.Array:
+        """The ids of each word, from the characters of its pieces."""
         symbols, lasts = self.symbols[0][points], piece_bounds[1:] - 1
         symbols[lasts] = self.symbols[1][points[lasts]]
         tokens = self.merges.encode(symbols, np.diff(piece_bounds))
-        word_bounds = piece_bounds[bounds_of(list(map(len, by_word)))]
         return lists(tokens[tokens != INSIDE], np.diff(bounds_of(tokens != INSIDE)[word_bounds]))
 
 
@@ -169,16 +193,19 @@ def _digests(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 def _words(texts: pa.Array, by_word: bool) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that follows a visible character; and each text's first word.
+    """The texts cut into words, and the number of each text's first word.
 
-    Visible here means printable ASCII or U+00C0 to U+07FF, among which there is no white space.
+    A word begins at a space that follows printable ASCII or U+00C0 to U+07FF, among which there is
+    no white space, and at a comma or full stop that follows an ASCII letter.
     """
     data, bounds = utf8(texts)
     cuts = np.zeros(len(data) + 1, bool)
     if by_word:
         cuts[1:] = (data > 0x20) & (data < 0x7F)
         cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF) & (data[1:] >> 6 == 2)
-        cuts[:-1] &= data == 0x20
+        cuts[:-1] &= data == ord(" ")
+        is_letter = (data[:-1] | 0x20) - ord("a") < 26
+        cuts[1:-1] |= is_letter & ((data[1:] == ord(",")) | (data[1:] == ord(".")))
     cuts[bounds] = True
     cuts = np.flatnonzero(cuts)
     return binaries(data, cuts), np.searchsorted(cuts, bounds)

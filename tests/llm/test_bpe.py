@@ -20,6 +20,7 @@ from tests.support import rows_of
 
 AWKWARD = [" ", "  ", "\n", "\xa0", "\u2029", "\x1c", "'s", "'", "é", "e\u0301", "\u0301", "Σ", "İ"]
 AWKWARD += ["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "a", "aaaa", "the", "7", "!", "😀"]
+AWKWARD += [",", ".", " Éßÿ", " ×", " The"]
 
 
 def path_of(name: str) -> Path:
@@ -57,7 +58,7 @@ def test_any_text_is_encoded_and_decoded_as_by_the_library(both, texts):
 
 
 def test_very_long_texts_without_a_break(both):
-    assert both[0].by_word
+    assert both[0].by_word and both[0].latin
     unbroken = prose(1, 40_000).replace(" ", "")
     assert_as_library(both, [unbroken, "b" + "a" * 100_000, "語" * 30_000, "=" * 50_001, *ODD_TEXTS])
 
@@ -77,6 +78,15 @@ def test_null_and_unknown_ids_are_skipped(both):
     assert decoded.to_pylist() == ["", "", library.decode([64, 65])]
 
 
+@pytest.mark.parametrize("change", [{"use_regex": False}, {"add_prefix_space": True}])
+def test_no_short_cut_is_taken_where_the_pre_tokeniser_forbids_it(tmp_path, change):
+    altered, path = json.loads(path_of("byte_bpe_50k.json").read_bytes()), tmp_path / "altered.json"
+    altered["pre_tokenizer"] |= change
+    path.write_text(json.dumps(altered))
+    codec = bpe.Codec.load(path)
+    assert_as_library((codec, Tokenizer.from_file(str(path))), ["a,b. The end.\nIt's e.g. 3 a"])
+
+
 def test_a_file_with_unsupported_settings_is_refused(tmp_path):
     altered = json.loads(path_of("byte_bpe_50k.json").read_text(encoding="utf-8"))
     altered["model"]["dropout"] = 0.1
