@@ -8,8 +8,8 @@ string inside them. So the suffixes are divided by anchor, and each part is sort
 1. Documents are dealt into shards. Each shard reports how many stretches it has of each anchor.
 2. An anchor with a single stretch in the whole corpus cannot repeat. The others are reported back.
 3. Shards send the text of those stretches to their anchor's part.
-4. Each part sorts its suffixes by bucket-pointer refinement. In each final bucket, all windows but
-   those of the smallest document id are repeats.
+4. Each part sorts the suffixes of its distinct stretches by bucket-pointer refinement. In each
+   final bucket, all windows but those of the smallest document id are repeats.
 5. Shards cut the repeats out.
 
 Hashes only route, and bytes decide, so the result is exact. The text is shuffled once, and that
@@ -265,15 +265,18 @@ class _Steps:
         self, records: np.ndarray, texts: pa.Array
     ) -> tuple[np.ndarray, np.ndarray]:
         """Runs of windows whose bucket holds a smaller id: their stretches, and the runs."""
-        data, bounds = utf8(texts)
+        distinct = texts.dictionary_encode()
+        data, bounds = utf8(distinct.dictionary)
         _, pointers = sort_suffixes(data, self.length)
-        stretch, places = owners(records["windows"]), spread(bounds[:-1], records["windows"])
+        windows = records["windows"]
+        buckets = pointers[spread(bounds[distinct.indices.to_numpy()], windows)]
+        stretch = owners(windows)
         ids = records["doc_id"][stretch]
-        repeated = ids > _smallest_of_kind(pointers[places], ids)
-        stretch, places = stretch[repeated], places[repeated]
-        runs = run_bounds(places - np.arange(len(places)))
-        stretch, places = stretch[runs[:-1]], places[runs[:-1]]
-        starts = records["start"][stretch] + places - bounds[stretch]
+        repeated = np.flatnonzero(ids > _smallest_of_kind(buckets, ids))
+        runs = run_bounds(repeated - np.arange(len(repeated)) + stretch[repeated])
+        firsts = repeated[runs[:-1]]
+        stretch = stretch[firsts]
+        starts = records["start"][stretch] + firsts - bounds_of(windows)[stretch]
         return stretch, np.rec.fromarrays([starts, np.diff(runs)], _REPEAT)
 
 
