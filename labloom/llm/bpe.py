@@ -220,20 +220,13 @@ def _spelling(token: str | None, to_bytes: bool) -> bytes | None:
 
 
 def _require_support(settings: dict) -> None:
-    model, steps = settings["model"], settings["pre_tokenizer"] or {}
-    last_step = steps.get("pretokenizers", [steps])[-1]
-    options = ("dropout", "continuing_subword_prefix", "ignore_merges")
-    matching = (
-        "single_word", "lstrip", "rstrip", *(["normalized"] if settings["normalizer"] else [])
-    )
-    unsupported = {
-        "a model other than BPE": model.get("type") != "BPE",
-        "pieces that are not byte-level": last_step.get("type") != "ByteLevel",
-        "a decoder that is not byte-level": (settings["decoder"] or last_step).get("type")
-        != "ByteLevel",
-        "added tokens that are not matched literally": any(
-            token[option] for token in settings["added_tokens"] for option in matching
-        ),
-    } | {option: model.get(option) for option in options}
-    if found := [name for name, present in unsupported.items() if present]:
+    model, splitter = settings["model"], settings["pre_tokenizer"] or {}
+    last_step = splitter.get("pretokenizers", [splitter])[-1]
+    kinds = [part.get("type") for part in (model, last_step, settings["decoder"] or last_step)]
+    if kinds != ["BPE", "ByteLevel", "ByteLevel"]:
+        raise ValueError("The tokenizer must be byte-level BPE, with a byte-level decoder or none")
+    options = ["dropout", "continuing_subword_prefix", "ignore_merges"]
+    options += ["single_word", "lstrip", "rstrip"] + ["normalized"] * bool(settings["normalizer"])
+    parts = [model, *settings["added_tokens"]]
+    if found := [option for option in options if any(part.get(option) for part in parts)]:
         raise ValueError(f"Cannot use a tokenizer with {', '.join(found)}")
