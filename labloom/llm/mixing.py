@@ -32,6 +32,7 @@ _BLANK = r"\x20\x09-\x0D"
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 _SOURCES = """source string, number int, source_size long, target double, words long, blocks long,
               stride long"""
+_PLACED = ("identity", "number", "start", "size", "source_size", "target", "words")
 
 Source = str | None
 
@@ -136,7 +137,7 @@ class Corpus:
         line = running(
             shuffled, {"end": Running("sum", "size")}, ["ticket", "identity"], ["number"]
         )
-        placed = line.withColumn("start", F.expr("end - size"))
+        placed = checkpoint(line.withColumn("start", F.expr("end - size")).select(*_PLACED))
         return Mix(self, sources, placed, [plan["blocks"] for plan in plans], block_words)
 
 
@@ -196,8 +197,7 @@ class Mix:
         """Cut each epoch of each document at the borders of blocks, and find the blocks' slots."""
         width = f"{int(self.block_words)}L"
         epochs = self.placed.where("size > 0 AND start < words").selectExpr(
-            *("identity", "number", "start", "size", "source_size", "target", "words"),
-            "posexplode(sequence(start, words - 1, source_size)) AS (epoch, begin)",
+            "*", "posexplode(sequence(start, words - 1, source_size)) AS (epoch, begin)"
         )
         last = "(least(begin + size, words) - 1)"
         cut = epochs.selectExpr(
