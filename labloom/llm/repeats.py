@@ -13,7 +13,7 @@ string inside them. So the suffixes are divided by anchor, and each part is sort
 5. Shards cut the repeats out.
 
 Hashes only route, and bytes decide, so the result is exact. The text is shuffled once, and that
-shuffle is read three times. A stretch that many documents share leaves each shard once. The windows
+shuffle is read three times. A stretch that occurs many times leaves each shard once. The windows
 of a very frequent anchor travel singly, by a hash of all their bytes, which spreads them evenly.
 """
 
@@ -43,7 +43,8 @@ _HASHED_AT_ONCE, _SORTED_AT_ONCE, _SENT_AT_ONCE = 2**16, 2**16, 2**24
 
 _ANCHOR = np.dtype([("tag", "<u4"), ("stretches", "<u4")])
 _STRETCH = np.dtype([("doc_id", "<i8"), ("start", "<i8"), ("windows", "u1"), ("section", "u1")])
-_REPEAT = np.dtype([("start", "<i8"), ("windows", "<i4")])
+# With a ``back`` above 0, the windows are repeats only where those so many bytes earlier are.
+_REPEAT = np.dtype([("start", "<i8"), ("windows", "<i4"), ("back", "<i4")])
 _ADDED = "n_bytes long, removed array<struct<start: long, length: long>>, kept binary"
 
 
@@ -171,10 +172,9 @@ class _Steps:
         return bundle([settled, pack(number, *map(np.concatenate, (senders, repeats)))])
 
     def cut_repeats(self, number: int, rows: pa.Table, parcels: pa.Table) -> pa.Table:
-        shard, (repeats, _) = self._shard(rows), unpack(parcels, _REPEAT)
-        repeats = repeats[repeats["start"].argsort()]
-        starts = repeats["start"].copy()
-        ends, row = starts + repeats["windows"] + self.length - 1, shard.rows_at(starts)
+        shard = self._shard(rows)
+        starts, ends = _window_runs(unpack(parcels, _REPEAT)[0], len(shard.data))
+        ends, row = ends + self.length - 1, shard.rows_at(starts)
         for _ in range(3 * self.whole_characters):
             starts -= (shard.data[starts] >> 6 == 2) & (starts > shard.bounds[row])
             ends += (shard.data.take(ends, mode="clip") >> 6 == 2) & (ends < shard.bounds[row + 1])
@@ -237,27 +237,30 @@ class _Steps:
     ) -> Iterator[pa.Table]:
         """Parcels of stretches. Without ``routes`` they are single windows, routed by their bytes.
 
-        A stretch that an earlier document of the shard has too is a repeat already. It goes to the
-        part with the shard's own number, which passes it back.
+        Of equal stretches only the first is sent. Those of later documents are repeats already, and
+        those of the same document share its fate. Their records go to the part with the shard's own
+        number, which passes them back.
         """
         sizes = windows + self.length - 1
         for at in portions(sizes, _SENT_AT_ONCE if routes is not None else _SENT_AT_ONCE // 8):
             start, width, is_hot = starts[at], windows[at], hot[at]
             texts, ids = shard.excerpts(start, sizes[at]), shard.ids[shard.rows_at(start)]
-            later = ids > _smallest_of_kind(texts.dictionary_encode().indices.to_numpy(), ids)
-            settled = _joined(start[later], width[later])
+            kinds = texts.dictionary_encode().indices.to_numpy()
+            back = start - _smallest_of_kind(kinds, start)
+            first, later = back == 0, ids > _smallest_of_kind(kinds, ids)
+            settled = _joined(start[~first], width[~first], np.where(later, 0, back)[~first])
             yield pack(number, np.full(len(settled), number), settled)
 
             if routes is None:
                 route = self._route(_hashes(utf8(texts)[0], self.length)[:: self.length])
             else:
                 route = routes[at]
-            sent = np.flatnonzero(~later & ~is_hot)
+            sent = np.flatnonzero(first & ~is_hot)
             sent = sent[start[sent].argsort()]
             records = np.rec.fromarrays([ids, start, width, route & 0xFF], _STRETCH)
             yield pack(number, route[sent] >> 32, records[sent], texts.take(sent))
 
-            singles = spread(start[~later & is_hot], width[~later & is_hot])
+            singles = spread(start[first & is_hot], width[first & is_hot])
             ones = np.ones_like(singles)
             yield from self._send(number, shard, singles, ones, None, ones == 0)
 
@@ -277,7 +280,7 @@ class _Steps:
         firsts = repeated[runs[:-1]]
         stretch = stretch[firsts]
         starts = records["start"][stretch] + firsts - bounds_of(windows)[stretch]
-        return stretch, np.rec.fromarrays([starts, np.diff(runs)], _REPEAT)
+        return stretch, np.rec.fromarrays([starts, np.diff(runs), np.zeros_like(starts)], _REPEAT)
 
 
 def _hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -307,9 +310,22 @@ def _smallest_of_kind(kinds: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return smallest[kinds]
 
 
-def _joined(starts: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Stretches as records of repeats, one for each series that follows without a gap."""
+def _joined(starts: np.ndarray, windows: np.ndarray, backs: np.ndarray) -> np.ndarray:
+    """Stretches as records of repeats, one for each like series that follows without a gap."""
     order = starts.argsort()
-    starts, before = starts[order], bounds_of(windows[order])
-    runs = run_bounds(starts - before[:-1])
-    return np.rec.fromarrays([starts[runs[:-1]], np.diff(before[runs])], _REPEAT)
+    starts, backs, before = starts[order], backs[order], bounds_of(windows[order])
+    runs = np.union1d(run_bounds(starts - before[:-1]), run_bounds(backs))
+    return np.rec.fromarrays([starts[runs[:-1]], np.diff(before[runs]), backs[runs[:-1]]], _REPEAT)
+
+
+def _window_runs(repeats: np.ndarray, size: int) -> np.ndarray:
+    """Where the runs of repeated windows in a shard of ``size`` bytes start, and where they end."""
+    repeated = np.zeros(size, bool)
+    certain, following = repeats[repeats["back"] == 0], repeats[repeats["back"] > 0]
+    for at in portions(certain["windows"], _HASHED_AT_ONCE):
+        repeated[spread(certain["start"][at], certain["windows"][at])] = True
+    places = spread(following["start"], following["windows"])
+    # A stretch may follow one whose windows travelled singly and follow others in turn.
+    for _ in range(2):
+        repeated[places] |= repeated[places - following["back"].repeat(following["windows"])]
+    return np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T

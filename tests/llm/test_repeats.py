@@ -58,6 +58,14 @@ def test_removed_bytes_are_those_of_all_windows(frame, monkeypatch, length, hot)
     assert_as_plain(frame, rows, length, shard_bytes=20_000)
 
 
+@pytest.mark.parametrize("hot", [3, 10**6])
+def test_a_stretch_that_recurs_in_a_document_shares_the_fate_of_its_first(frame, monkeypatch, hot):
+    monkeypatch.setattr(repeats, "HOT_STRETCHES", hot)
+    line = prose(1, 40)
+    rows = [(1, line[:90]), (2, line * 50), (3, "z" * 55), (4, "z" * 300_000 + "ab" * 9_000)]
+    assert_as_plain(frame, [*rows, (5, "ba" * 26)], shard_bytes=20_000)
+
+
 def test_fifty_bytes_count_but_not_forty_nine_or_across_documents(frame):
     text = "".join(map(chr, range(40, 120)))
     texts = [text[:40], text[40:], text, f"!{text[:49]}!", f"!{text[9:59]}!", "#" * 200]
