@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labloom.frames import collect_bounded
-from labloom.functions.columns import linear_sql, quoted, text_sql
+from labloom.functions.columns import linear_sql, quoted, sum_sql, text_sql
 
 MAX_CLASSES = 10_000
 # With fewer rows than this, starting a task costs more than its part of an iteration.
@@ -63,32 +63,28 @@ class LogisticModel:
         code order. All four are null for a row with a missing feature. Works on streams too.
         """
         inputs = [f"double({quoted(name)})" for name in self.features]
-        scores = [
-            linear_sql(weights, inputs, intercept)
-            for intercept, weights in zip(self.intercepts, self.weights, strict=True)
-        ]
-        # The lambda keeps this projection out of whole-stage code generation, where the long sums
-        # would become one method too large for the JVM to compile. Here Spark splits them up.
-        sums = {
-            "_scores": F.expr(f"array({', '.join(scores)})"),
-            "_complete": F.expr(f"forall(array({', '.join(inputs)}), x -> x != double('nan'))"),
-        }
+        terms = enumerate(zip(self.intercepts, self.weights, strict=True))
+        scores = {f"_score{code}": F.expr(linear_sql(w, inputs, b)) for code, (b, w) in terms}
+        # The lambda keeps the long sums out of whole-stage code generation, where they would become
+        # one method too large for the JVM to compile. Here Spark splits them up.
+        complete = F.expr(f"forall(array({', '.join(inputs)}), x -> x != double('nan'))")
         # Subtracting the top score keeps the exponentials finite, however extreme the readings.
-        odds = "transform(_scores, score -> if(score = _top, 1D, exp(score - _top)))"
-        names = ", ".join(map(text_sql, self.classes))
+        odds = {
+            f"{name}_odds": F.expr(f"if({name} = _top, 1D, exp({name} - _top))") for name in scores
+        }
         results = {
-            "prediction": "double(array_position(_scores, _top) - 1)",
-            "predicted_class": f"elt(int(array_position(_scores, _top)), {names})",
-            "probability": "transform(_odds, odds -> odds / _total)",
+            "prediction": "double(_place - 1)",
+            "predicted_class": f"elt(int(_place), {', '.join(map(text_sql, self.classes))})",
+            "probability": f"array({', '.join(f'{name} / _total' for name in odds)})",
             "top_probability": "1 / _total",
         }
         return (
-            df.withColumns(sums)
-            .withColumn("_top", F.array_max("_scores"))
-            .withColumn("_odds", F.expr(odds))
-            .withColumn("_total", F.expr("aggregate(_odds, 0D, (total, odds) -> total + odds)"))
+            df.withColumns({**scores, "_complete": complete})
+            .withColumn("_top", F.array_max(F.array(*scores)))
+            .withColumns({**odds, "_place": F.array_position(F.array(*scores), F.col("_top"))})
+            .withColumn("_total", F.expr(sum_sql(list(odds))))
             .withColumns({k: F.expr(f"if(_complete, {sql}, NULL)") for k, sql in results.items()})
-            .drop(*sums, "_top", "_odds", "_total")
+            .drop(*scores, *odds, "_complete", "_top", "_place", "_total")
         )
 
 
