@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from labloom.operators.rows import BATCH_COLUMNS, filter_id_range
 from labloom.sources.tables import Table
 
-DEFAULT_BATCH_SIZE = 500
+# A batch takes what is waiting, up to its size. Each is a job and a partition, so this is large.
+DEFAULT_BATCH_SIZE = 50_000_000
 _BATCHES_PER_LOOK = 1_000
 _LATEST_BATCH = "labloom.latest_batch"
 
