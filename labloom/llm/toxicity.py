@@ -30,7 +30,7 @@ PREFIX_LENGTHS = (3, 4, 5, 6, 7)
 SUFFIX_LENGTHS = (4, 6)
 # A cue is this many times more frequent in toxic documents, by a likelihood ratio of this many
 # nats. Each cue found in a document leaves this share of its weight for further cues.
-_CUE_LIFT, _CUE_EVIDENCE, _UNEXPLAINED_SHARE = 50, 8.0, 0.8
+_CUE_LIFT, _CUE_EVIDENCE, _UNEXPLAINED_SHARE = 50, 6.0, 0.9
 # The curve's weights for a constant, the number and the density, until the labels say otherwise.
 _PRIOR_CURVE = np.array([-3.0, 3.0, 2.0])
 _ADDED = """score double, predicted int, toxic_words double,
