@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from labloom.llm.arrays import bounds_of, portions, run_bounds
@@ -15,6 +15,7 @@ from labloom.sources.files import require_columns
 PORTION_BYTES = 2**20
 # What a row weighs besides its text, so that a portion of empty texts is bounded too.
 ROW_BYTES = 64
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
 
 
 def strings(texts: pa.Array) -> list[str]:
@@ -84,6 +85,7 @@ def append_columns(
     They replace columns of the same name. Memory follows ``portion`` plus the longest value.
     """
     require_columns(df, [source])
+    _limit_batches(df.sparkSession)
     passage = Passage.of(df, added)
     at, kept, names = df.columns.index(source), passage.kept, passage.schema.names
 
@@ -118,4 +120,14 @@ def map_groups(
         if held is not None:
             yield compute(held, np.array([0, len(held)]))
 
+    _limit_batches(df.sparkSession)
     return df.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python smaller batches, unless the session names a size. No result changes.
+
+    By default a batch of texts has up to 64 MiB, and several copies of it lie outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))

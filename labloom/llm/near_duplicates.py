@@ -122,8 +122,13 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return signed.withColumn("weight", weight).drop("text")
 
 
-def _blocks(weight: Column) -> Column:
-    return F.ceil(weight / BLOCK_BYTES)
+def _blocks(weight: Column, facing: Column) -> Column:
+    """How many blocks documents of this weight fill, if they are compared with ``facing`` bytes.
+
+    Every block needs a copy of what it faces. So the less that is, the smaller blocks can be.
+    """
+    size = F.least(F.greatest(facing, F.lit(BLOCK_BYTES // 8)), F.lit(BLOCK_BYTES))
+    return F.ceil(weight / size)
 
 
 def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
@@ -138,7 +143,7 @@ def _shared_buckets(originals: DataFrame, similarity: Similarity) -> DataFrame:
     )
     buckets = members.groupBy("bucket").agg(
         F.min("doc_id").alias("leader"),
-        _blocks(F.sum("weight")).alias("blocks"),
+        _blocks(F.sum("weight"), F.max("weight")).alias("blocks"),
         F.count("*").alias("size"),
     )
     shared = checkpoint(buckets.where("size > 1").drop("size"))
@@ -176,10 +181,11 @@ def _remaining_requests(
         )
     )
     weights = placed.groupBy("bucket", "class_id").agg(F.sum("weight").alias("weight"))
+    outside = F.sum("weight") - F.max("weight")
     mixed = weights.groupBy("bucket").agg(
         F.max(F.struct("weight", "class_id"))["class_id"].alias("largest"),
-        _blocks(F.sum("weight") - F.max("weight")).alias("outside"),
-        _blocks(F.max("weight")).alias("inside"),
+        _blocks(outside, F.sum("weight")).alias("outside"),
+        _blocks(F.max("weight"), outside).alias("inside"),
     )
     block = """CASE WHEN class_id = largest THEN outside + pmod(xxhash64(doc_id), inside)
                     ELSE pmod(xxhash64(doc_id), outside) END"""

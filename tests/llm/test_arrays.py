@@ -44,6 +44,14 @@ def test_added_columns_replace_their_namesakes_and_odd_names_pass(frame):
     assert rows_of(sized) == [("xy", 2, 3, 4, 7)]
 
 
+def test_long_texts_reach_python_in_batches_of_bounded_size(spark):
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat('x', 100000) AS text")
+    sized = append_columns(
+        texts, "text", lambda part: [np.full(len(part), len(part))], "n long", 2**30
+    )
+    assert max(rows_of(sized, "n")) < (100,)
+
+
 def test_groups_stay_whole_across_batches(spark):
     def sizes(rows, bounds):
         return pa.record_batch([rows["key"].take(bounds[:-1]), np.diff(bounds)], ["key", "size"])
