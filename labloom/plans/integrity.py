@@ -20,6 +20,7 @@ from labloom.operators.profiling import (
 from labloom.operators.sampling import sample_fraction
 from labloom.session import side_by_side
 from labloom.sources.files import Report, open_source, write_report
+from labloom.workspace import checkpoint
 
 _VERDICT_SCHEMA = "check_name string, subject string, passed boolean, figures map<string, double>"
 
@@ -46,8 +47,7 @@ def check_integrity(
     rows = source.read()
     categorical = categorical_columns(rows)
     if share is not None:
-        whole_row = rows.withColumn("_row", F.to_json(F.struct("*")))
-        rows = sample_fraction(whole_row, keys or ["_row"], share, seed).drop("_row")
+        rows = _drawn(rows, keys, share, seed)
     verdicts = integrity_verdicts(rows, categorical)
     sections = {"verdicts": verdicts.select(F.lit(source.name).alias("table_name"), "*")}
     if score_outliers:
@@ -82,6 +82,17 @@ def integrity_verdicts(df: DataFrame, categorical: Sequence[str]) -> DataFrame:
     return literal_frame(df.sparkSession, rows, _VERDICT_SCHEMA)
 
 
+def _drawn(rows: DataFrame, keys: Sequence[str] | None, share: float, seed: int) -> DataFrame:
+    """A seeded share of the rows. Without keys they are drawn by their JSON, once for all checks.
+
+    Spark's JSON writer keeps state, so checks that are planned at the same time must not share it.
+    """
+    if keys:
+        return sample_fraction(rows, keys, share, seed)
+    whole_row = rows.withColumn("_row", F.to_json(F.struct("*")))
+    return checkpoint(sample_fraction(whole_row, ["_row"], share, seed).drop("_row"))
+
+
 def _column_checks(df: DataFrame) -> DataFrame:
     """The checks that need only per-column aggregates, which they gather together."""
     checks = [

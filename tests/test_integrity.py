@@ -118,6 +118,20 @@ def test_files_with_nested_columns_and_no_key_can_be_checked_in_part(spark, spac
     assert 0 < checked < spark.read.parquet(location).count()
 
 
+@pytest.mark.parametrize("keys", [["key"], None])
+def test_checks_that_run_at_once_share_no_json_writer(spark, space, flawed, monkeypatch, keys):
+    plans = []
+
+    def note_plan(rows, _):
+        plans.append(rows._jdf.queryExecution().analyzed().toString())
+        return rows
+
+    monkeypatch.setattr("labloom.plans.integrity.integrity_verdicts", note_plan)
+    table = space.view("flawed", flawed.select("key", "twin"))
+    check_integrity(spark, table, space.folder("reports"), keys=keys, share=0.8)
+    assert len(plans) == 1 and "to_json" not in plans[0]
+
+
 def test_the_suite_runs_on_an_empty_table(spark, space, flawed):
     report = check_integrity(spark, space.view("empty", flawed.limit(0)), space.folder("reports"))
     failed = report.read("verdicts").where("NOT passed")
