@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from labloom.models import shapley
 from labloom.models.shapley import shap_values
 from labloom.models.trees import BoostedModel, Node
 from labloom.operators import attributions
@@ -190,3 +191,23 @@ def test_separate_blocks_agree_on_where_the_clusters_lie(frame, as_if_large):
 
     mapped = mapped.sort_values("key")
     assert purity(mapped[["x", "y"]]) < 0.8 and purity(mapped[["map_x", "map_y"]]) > 0.98
+
+
+def test_a_leaf_is_solved_for_kinds_of_cases_and_a_few_weightings(monkeypatch):
+    model, draw = _random_model(random.Random(0)), np.random.default_rng(0)
+    forest, shapes, solve = model.forest(), [], shapley._leaf_shares
+    owners = [FEATURES.index(signal.feature) for signal in forest.signals]
+    cases, backdrop = (draw.uniform(-1, 4, (len(owners), count)) for count in (20_000, 100))
+
+    def watched(*arguments):
+        shapes.append(arguments[-1].shape)
+        return solve(*arguments)
+
+    monkeypatch.setattr(shapley, "_leaf_shares", watched)
+    together = shapley._explain(forest, owners, list(range(5)), cases, backdrop)
+    assert max(map(math.prod, shapes)) <= 100 * 15
+    base_value = (1 / (1 + np.exp(-forest.margins(backdrop)))).mean()
+    np.testing.assert_allclose(together[:, 1:].sum(axis=1), together[:, 0] - base_value, atol=1e-12)
+    for at in (0, 1_024, 19_999):
+        alone = shapley._explain(forest, owners, list(range(5)), cases[:, [at]], backdrop)
+        np.testing.assert_allclose(together[at], alone[0], rtol=0, atol=1e-12)
