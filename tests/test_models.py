@@ -166,3 +166,13 @@ def test_a_fitted_screen_predicts_unseen_cases(result, spark, medium_dir):
     assert (predicted.prediction == (predicted.probability > 0.5)).all()
     assert (predicted.prediction == predicted.label).mean() > 0.91
     assert predicted.trees.between(30, BoostingParams().max_trees - 1).all()
+
+
+def test_small_histograms_need_no_shuffle_and_give_the_same_trees(by_category, monkeypatch):
+    trainer = BoostingTrainer(by_category, by_category, ["id"], ["x", "kind"])
+    params = BoostingParams(max_trees=4, max_depth=3)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(by_category.groupBy("x")), "applyInArrow", None)
+        unshuffled = trainer.fit_with_losses(params)
+    monkeypatch.setattr(boosting, "_COLLECTED_BYTES", -1)
+    assert trainer.fit_with_losses(params) == unshuffled
