@@ -3,6 +3,9 @@
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,17 +47,10 @@ def outlier_probabilities(
     points = rows.dropDuplicates(["key"]).selectExpr("key", f"array({', '.join(scaled)}) AS point")
     squares = "aggregate(distances, 0D, (total, distance) -> total + distance * distance)"
     found = nearest_neighbours(points, k, curves, reach)
-    spreads = checkpoint(found.selectExpr("key", "neighbours", f"sqrt({squares} / {k}) AS spread"))
-
-    # A row can only be chosen by those around it on a curve, so no key of this join is hot.
-    around = (
-        spreads.select("key", F.explode("neighbours").alias("neighbour"))
-        .join(spreads.selectExpr("key AS neighbour", "spread"), "neighbour")
-        .groupBy("key")
-        .agg(F.avg("spread").alias("around"))
-    )
+    spread = f"sqrt({squares} / {k}) AS spread"
+    spreads = found.selectExpr("spark_partition_id() AS part", "key", "neighbours", spread)
     factor = F.expr("coalesce(try_divide(spread, around) - 1, 0D)")
-    factors = checkpoint(spreads.join(around, "key").withColumn("factor", factor))
+    factors = checkpoint(_with_spread_around(checkpoint(spreads)).withColumn("factor", factor))
     mean_square = factors.selectExpr("avg(factor * factor)").first()[0]
     scale = extent * math.sqrt(2 * (mean_square or 1))
     probability = F.when(F.col("factor") > 0, _erf(F.col("factor") / scale)).otherwise(0.0)
@@ -63,6 +59,36 @@ def outlier_probabilities(
     )
 
 
+def _with_spread_around(spreads: DataFrame) -> DataFrame:
+    """Add ``around``, the mean spread of a row's neighbours.
+
+    A ``part`` is a bounded stretch of a curve, so its rows are mostly each other's neighbours. It
+    asks only for the rest, once each. Only the rows around a row choose it, so no key is hot.
+    """
+    spreads = spreads.where("key IS NOT NULL")
+    parts = (spreads.agg(F.max("part")).first()[0] or 0) + 1
+    dealt = spreads.repartitionById(parts, "part").groupBy("part")
+    asked = dealt.applyInArrow(_strangers, spreads.select("part", "key").schema.toNullable())
+    answers = asked.join(spreads.select("key", "spread"), "key").repartitionById(parts, "part")
+    schema = spreads.schema.toNullable().add("around", "double")
+    return dealt.cogroup(answers.groupBy("part")).applyInArrow(_add_around, schema)
+
+
+def _strangers(part: pa.Table) -> pa.Table:
+    named = pc.list_flatten(part["neighbours"]).unique()
+    keys = named.filter(pc.invert(pc.is_in(named, part["key"].combine_chunks())))
+    return pa.table({"part": pa.repeat(part["part"][0], len(keys)), "key": keys})
+
+
+def _add_around(part: pa.Table, answers: pa.Table) -> pa.Table:
+    keys, spreads = (
+        pa.concat_arrays(part[name].chunks + answers[name].chunks) for name in ("key", "spread")
+    )
+    listed = spreads.take(pc.index_in(pc.list_flatten(part["neighbours"]), keys))
+    around = np.nanmean(np.asarray(listed).reshape(len(part), -1), axis=1)
+    return part.append_column("around", pa.array(around))
+
+
 def _erf(positive: Column) -> Column:
     t = 1 / (1 + _ERF_SCALE * positive)
     polynomial = F.lit(0.0)

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from labloom.models import shapley
-from labloom.operators import association, joins
+from labloom.operators import association, joins, neighbours
 from labloom.plans.ingest import ingest_rows
 from labloom.queries import fairness, features, integrity, lab, sampling, serving, tables
 from labloom.session import setting
@@ -142,3 +142,11 @@ def test_the_tasks_that_explain_rows_grow_with_them(spark, small_dir):
         return int(re.search(r"RoundRobinPartitioning\((\d+)", plan)[1])
 
     assert tasks(10**9) == pytest.approx(10 * tasks(10**8), rel=0.05)
+
+
+def test_a_curve_is_searched_and_lends_its_ends_from_one_shuffle_without_places(spark):
+    points = spark.range(9_000).selectExpr("id AS key", "array(id / 9e3, id % 89 / 89D) AS point")
+    plan = final_plan(neighbours.nearest_neighbours(points, curves=3, reach=10))
+    reused = [line for line in plan.splitlines() if "ReusedExchange" in line and "point#" in line]
+    assert len(reused) == 3 and not any("place_" in line for line in reused)
+    assert "Window" not in plan
