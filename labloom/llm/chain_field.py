@@ -5,7 +5,7 @@ score of each token that it tags 1. The tag before a sequence's first token is 0
 forward or backward message is a single ratio, so sequences of any length stay within range.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +13,7 @@ import numpy as np
 from labloom.llm.arrays import portions, scan
 
 _LARGEST_SCORE = 50
-_TOKENS_AT_ONCE = 2**19
+_TOKENS_AT_ONCE = 2**17
 
 
 @dataclass(frozen=True)
@@ -52,6 +52,13 @@ class Posterior:
         return self.pairs()[:, 1].sum(axis=0)
 
 
+def stretches(bounds: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Whole sequences, a few at a time: the span of their tokens, and their bounds within it."""
+    for part in portions(np.diff(bounds), _TOKENS_AT_ONCE):
+        edges = bounds[part.start : part.stop + 1]
+        yield slice(edges[0], edges[-1]), edges - edges[0]
+
+
 def fit_field(
     features: np.ndarray,
     tokens: np.ndarray,
@@ -65,19 +72,19 @@ def fit_field(
     ``tokens`` point to rows of ``features``, which list feature numbers. Number 0 is no feature.
     """
     size = features.max(initial=0) + 1
-    previous = np.append(0, tags)
-    previous[bounds] = 0
-    seen_pairs = np.bincount(2 * previous[:-1] + tags, minlength=4)
+    previous = np.append(False, tags)
+    previous[bounds] = False
+    steps_taken = 2 * previous[:-1].astype(np.uint8) + tags
+    seen_pairs = np.array([np.count_nonzero(steps_taken == pair) for pair in range(4)])
     seen_tags = np.bincount(tokens[tags], minlength=len(features))
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         emissions = parameters[features].sum(axis=1)
         transitions = parameters[size:].reshape(2, 2)
         excess_tags, excess_pairs = -seen_tags.astype(float), -seen_pairs.astype(float)
-        for part in portions(np.diff(bounds), _TOKENS_AT_ONCE):
-            edges = bounds[part.start : part.stop + 1]
-            rows = tokens[edges[0] : edges[-1]]
-            pairs = Posterior.of(emissions[rows], edges - edges[0], transitions).pairs()
+        for span, edges in stretches(bounds):
+            rows = tokens[span]
+            pairs = Posterior.of(emissions[rows], edges, transitions).pairs()
             excess_tags += np.bincount(rows, pairs[:, 1].sum(axis=0), len(features))
             excess_pairs += pairs.sum(axis=2).ravel()
         excess = np.bincount(features.ravel(), excess_tags.repeat(features.shape[1]), size)

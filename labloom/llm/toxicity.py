@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from labloom.llm.arrays import bounds_of, owners, run_bounds
 from labloom.llm.bag_minhash import Bags
 from labloom.llm.batches import append_columns, lists, row_portions
-from labloom.llm.chain_field import Posterior, fit_field, minimise
+from labloom.llm.chain_field import Posterior, fit_field, minimise, stretches
 from labloom.llm.expressions import column
 from labloom.llm.samples import draw_bytes, draw_rows
 from labloom.llm.words import Words
@@ -33,6 +33,8 @@ SUFFIX_LENGTHS = (4, 6)
 _CUE_LIFT, _CUE_EVIDENCE, _UNEXPLAINED_SHARE = 50, 6.0, 0.9
 # The curve's weights for a constant, the number and the density, until the labels say otherwise.
 _PRIOR_CURVE = np.array([-3.0, 3.0, 2.0])
+# Fitting takes many times a text's bytes as working memory, so it reads this many at a time.
+_FIT_PORTION_BYTES = 2**18
 _ADDED = """score double, predicted int, toxic_words double,
             spans array<struct<start: long, end: long, probability: double>>"""
 
@@ -98,20 +100,20 @@ class ToxicityModel:
         cls, texts: pa.Array, toxic: np.ndarray, toxic_share: float, training: Training
     ) -> "ToxicityModel":
         hashes, tokens, lengths = _vocabulary(texts)
-        distinct, spellings = np.unique(hashes, return_counts=True)
-        repeated = hashes[np.bincount(tokens, minlength=len(hashes)) > 1]
-        features = pd.Index(np.setdiff1d(np.union1d(distinct[spellings > 1], repeated), [0]))
-        numbers, documents = _numbered(features, hashes), owners(lengths)
-        tags = _has_cue(numbers, tokens, documents, toxic)[tokens] & toxic[documents]
+        features, bounds = _recurring_features(hashes, tokens), bounds_of(lengths)
+        numbers = _numbered(features, hashes)
+        del hashes
+        tags = _has_cue(numbers, tokens, bounds, toxic)[tokens] & toxic.repeat(lengths)
         if not tags.any():
             return cls._finding_nothing()
-        bounds = bounds_of(lengths)
         weights, transitions = fit_field(
             numbers, tokens, tags, bounds, training.penalty, training.steps
         )
-        emissions = weights[numbers].sum(axis=1)[tokens]
-        marginals = Posterior.of(emissions, bounds, transitions).marginals()
-        evidence = _evidence(np.bincount(documents, marginals, len(toxic)), lengths)
+        emissions, expected = weights[numbers].sum(axis=1), []
+        for span, edges in stretches(bounds):
+            marginals = Posterior.of(emissions[tokens[span]], edges, transitions).marginals()
+            expected.append(np.bincount(owners(np.diff(edges)), marginals, len(edges) - 1))
+        evidence = _evidence(np.concatenate(expected), lengths)
         # The sample holds the labels in other proportions than the corpus does.
         shares = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean()))
 
@@ -156,8 +158,11 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
     if not len(sample):
         return sample
     sample = sample.sort_by([("label", "ascending"), ("text", "ascending")])
-    bags = Bags.of(sample["text"].combine_chunks(), shingle_words=5)
-    keys = 2 * bags.shingles[bags.bounds[:-1]].astype(np.int64) + sample["label"].to_numpy()
+    texts, smallest = sample["text"].combine_chunks(), []
+    for rows in row_portions(texts, _FIT_PORTION_BYTES):
+        bags = Bags.of(texts[rows], shingle_words=5)
+        smallest.append(bags.shingles[bags.bounds[:-1]])
+    keys = 2 * np.concatenate(smallest).astype(np.int64) + sample["label"].to_numpy()
     return sample.take(np.unique(keys, return_index=True)[1])
 
 
@@ -186,15 +191,25 @@ def _word_features(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 def _vocabulary(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """:func:`_word_features` of many texts, a portion at a time, and each text's word count."""
-    parts, rows_before = [], 0
-    for rows in row_portions(texts):
+    parts, known = [], np.zeros(0, np.uint64)
+    for rows in row_portions(texts, _FIT_PORTION_BYTES):
         words = Words.of(texts[rows], _in_word)
         hashes, tokens = _word_features(words)
-        parts.append((hashes, rows_before + tokens, np.diff(words.bounds)))
-        rows_before += len(hashes)
-    hashes, tokens, lengths = map(np.concatenate, zip(*parts, strict=True))
-    places, numbers = _distinct(hashes[:, 0])
-    return hashes[places], numbers[tokens], lengths
+        before = len(known)
+        numbers, known = pd.factorize(np.append(known, hashes[:, 0]))
+        numbers = numbers[before:].astype(np.int32)
+        parts.append((hashes[numbers >= before], numbers[tokens], np.diff(words.bounds)))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _recurring_features(hashes: np.ndarray, tokens: np.ndarray) -> pd.Index:
+    """The features of several distinct words, or of a word that comes more than once."""
+    uses = np.zeros(len(hashes), np.int64)
+    np.add.at(uses, tokens, 1)
+    listed = np.append(hashes, hashes[uses > 1])
+    listed.sort()
+    again = listed[1:][listed[1:] == listed[:-1]]
+    return pd.Index(again[np.diff(again, prepend=np.uint64(0)) > 0])
 
 
 def _numbered(features: pd.Index, hashes: np.ndarray) -> np.ndarray:
@@ -203,11 +218,17 @@ def _numbered(features: pd.Index, hashes: np.ndarray) -> np.ndarray:
 
 
 def _has_cue(
-    features: np.ndarray, tokens: np.ndarray, documents: np.ndarray, toxic: np.ndarray
+    features: np.ndarray, tokens: np.ndarray, bounds: np.ndarray, toxic: np.ndarray
 ) -> np.ndarray:
     """Which distinct words have a cue. Cues are picked greedily, and a word counts once a text."""
     words = max(len(features), 1)
-    used_in, used = np.divmod(np.unique(documents * words + tokens), words)
+    pairs, texts_before = [], 0
+    for span, edges in stretches(bounds):
+        codes = (texts_before + owners(np.diff(edges))) * words + tokens[span]
+        pairs.append(np.array(np.divmod(np.sort(pd.unique(codes)), words), np.int32))
+        texts_before += len(edges) - 1
+    used_in, used = np.hstack(pairs)
+    del pairs
     in_toxic, cued = toxic[used_in], np.zeros(len(features), bool)
     if not in_toxic.any():
         return cued

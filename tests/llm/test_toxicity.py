@@ -1,10 +1,12 @@
 """Marginals against a sum over all taggings, and scores and spans on held-out documents."""
 
 import random
+import tracemalloc
 import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -92,3 +94,16 @@ def test_without_examples_of_both_labels_nothing_is_toxic(frame, labels):
     docs = frame(DOCS, [(1, "snarf"), (2, ""), (3, "?")])
     scored = ToxicityModel.fit(docs, frame(LABELS, labels)).score(docs)
     assert rows_of(scored, "predicted", "spans") == [(0, [])] * 3
+
+
+def test_fitting_needs_few_bytes_for_each_word_of_the_sample():
+    toxic, words = np.arange(1_200) % 10 == 0, 1_000
+    texts = [f"{prose(at % 7, words)} {INSULTS[0] * int(bad)}" for at, bad in enumerate(toxic)]
+    tracemalloc.start()
+    try:
+        fitted = ToxicityModel._fit_sample(pa.array(texts), toxic, 0.1, Training(steps=2))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert fitted.weights.any()
+    assert peak < 40 * words * len(texts)
