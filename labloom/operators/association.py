@@ -3,7 +3,7 @@
 Every measure is exact over all rows, and all pairs share the same few passes over them.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial, reduce
 from itertools import accumulate, combinations, combinations_with_replacement
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from labloom.frames import literal_frame
+from labloom.frames import gathered, literal_frame
 from labloom.functions.columns import (
     all_present,
     double_sql,
@@ -33,6 +33,7 @@ from labloom.workspace import checkpoint
 MAX_ASSOCIATION = 0.9
 # A value and its rank take 16 bytes, so this is 32 MB for each task.
 MAX_SHARED_RANKS = 2_000_000
+COUNTED_BYTES = 64 * 2**20
 
 
 def numeric_correlation(
@@ -112,9 +113,12 @@ def categorical_association(
         pair: number
         for number, pair in enumerate(combinations_with_replacement(range(len(columns)), 2))
     }
-    cells = [{"pair": str(n), "a": f"c{a}", "b": f"c{b}"} for (a, b), n in number_of.items()]
-    texts = df.selectExpr(*_as_texts(df, columns))
-    counts = texts.selectExpr(rows_sql(cells)).groupBy("pair", "a", "b").count()
+    counts = (
+        df.selectExpr(*_as_texts(df, columns))
+        .mapInArrow(partial(_pair_counts, number_of), "pair bigint, a string, b string, n bigint")
+        .groupBy("pair", "a", "b")
+        .agg(F.sum("n").alias("count"))
+    )
     entropy = "if(count(*) = 1, 0D, ln(sum(count)) - sum(count * ln(count)) / sum(count))"
     entropies = (
         counts.groupBy("pair")
@@ -137,6 +141,30 @@ def categorical_association(
     return _with_verdict(measured, "association", limit)
 
 
+def _pair_counts(
+    number_of: Mapping[tuple[int, int], int], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How often the values of each pair of columns meet, within bounded stretches of a task's rows.
+
+    Each text is looked up once and then counted by its code, rather than once for every pair.
+    """
+    for stretch in gathered(batches, COUNTED_BYTES, lambda batch: batch.nbytes):
+        columns = pa.Table.from_batches(stretch).columns
+        coded = [texts.dictionary_encode("encode").combine_chunks() for texts in columns]
+        codes = [column.indices.to_numpy().astype(np.int64) for column in coded]
+        for (a, b), number in number_of.items():
+            width = len(coded[b].dictionary)
+            cells, counts = np.unique(codes[a] * width + codes[b], return_counts=True)
+            yield pa.record_batch(
+                {
+                    "pair": np.full(len(cells), number),
+                    "a": coded[a].dictionary.take(cells // width),
+                    "b": coded[b].dictionary.take(cells % width),
+                    "n": counts,
+                }
+            )
+
+
 def mixed_association(
     df: DataFrame, categories: Sequence[str], numbers: Sequence[str], limit: float = MAX_ASSOCIATION
 ) -> DataFrame:
